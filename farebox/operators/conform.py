@@ -93,12 +93,13 @@ FEEDS = {YELLOW.name: YELLOW, GREEN.name: GREEN}
 _CENTS = {"trip_distance": 14, "fare_amount": 12, "tip_amount": 12, "total_amount": 12}
 
 
-def conform(raw: DataFrame, feed: FeedShape) -> DataFrame:
+def conform(raw: DataFrame, feed: FeedShape, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rename and type one raw feed into the common trip shape, tagged with the feed name.
 
     One output row per input row; repeats are kept and nothing fails.  A feed
     column that happens to be called ``trip_type`` (the green hail kind) is never
-    used: the tag is always the feed name.
+    used: the tag is always the feed name.  ``carry`` lists raw columns (such as
+    the file ``year`` and ``month``) passed through after the trip columns.
     """
     sources = feed.source_columns()
     cols = [F.lit(feed.name).alias("trip_type")]
@@ -112,7 +113,7 @@ def conform(raw: DataFrame, feed: FeedShape) -> DataFrame:
         else:
             value = src.try_cast(fld.dataType)
         cols.append(value.alias(fld.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *[F.col(c) for c in carry])
 
 
 def union_feeds(*conformed: DataFrame) -> DataFrame:

@@ -33,8 +33,7 @@ class SilverRun:
     root: str
 
 
-def run_build_silver(spark: SparkSession, raws: dict[str, DataFrame], root: str, year: int = 2024,
-                     day_buckets: int = 1) -> SilverRun:
+def run_build_silver(spark: SparkSession, raws: dict[str, DataFrame], root: str, year: int = 2024) -> SilverRun:
     """Rebuild year ``year`` of Silver under ``root``; other years are left as they are.
 
     Fails with :class:`NoFeedData` when a feed has no rows for the year.  Rows
@@ -50,7 +49,7 @@ def run_build_silver(spark: SparkSession, raws: dict[str, DataFrame], root: str,
             raise NoFeedData(f"{feed} has no rows for {year}")
         rows_read[feed] = n
     obs = Observation(f"silver-{year}")
-    silver = build_silver(raws, year, day_buckets=day_buckets, for_layout=True)
+    silver = build_silver(raws, year, for_layout=True)
     write_silver_year(silver.observe(obs, F.count(F.lit(1)).alias("rows")), root, year)
     return SilverRun(year, rows_read, int(obs.get["rows"]), root)
 

@@ -7,9 +7,8 @@ Plan, all lazy until the write::
     duration rule -> dedup -> 13 Silver columns
 
 The rules run before deduplication on purpose: an invalid copy of a trip must
-never displace a valid one.  For the written layout the rows are shuffled once,
-on (feed, pickup day, key bucket); deduplication groups on the same columns, so
-it reuses that shuffle, and each day folder receives one file per bucket.
+never displace a valid one.  For the written layout the deduplicated rows are
+rebalanced on (feed, pickup day) so each day folder gets few, well-sized files.
 """
 
 from __future__ import annotations
@@ -54,43 +53,36 @@ def _pickup_range_hint(raw: DataFrame, feed: str, year: int) -> DataFrame:
     return raw.filter((col >= ntz_lit(dt.datetime(year, 1, 1))) & (col < ntz_lit(dt.datetime(year + 1, 1, 1))))
 
 
-def clean_trips(raws: dict[str, DataFrame], year: int) -> DataFrame:
-    """Conformed trips passing every rule, with duration and pickup date; repeats kept."""
+def clean_trips(raws: dict[str, DataFrame], year: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Conformed trips passing every rule, with duration and pickup date; repeats kept.
+
+    ``carry`` lists raw columns (such as the file ``year`` and ``month``) kept
+    after the trip columns.
+    """
     hinted = {
         name: _pickup_range_hint(file_year_rows(raw, year), name, year) for name, raw in raws.items()
     }
-    trips = union_feeds(*[conform(raw, FEEDS[name]) for name, raw in hinted.items()])
+    trips = union_feeds(*[conform(raw, FEEDS[name], carry) for name, raw in hinted.items()])
     pre = [n for n in RULE_NAMES if n != "duration"]
     trips = apply_rules(trips, year, pre)
     trips = with_pickup_date(with_duration(trips))
     return apply_rules(trips, year, ["duration"])
 
 
-def layout_bucket(buckets: int) -> F.Column:
-    """A bucket in [0, buckets) derived from the trip key, to split large days."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in TRIP_KEY]), F.lit(buckets)).cast("int")
-
-
-def build_silver(raws: dict[str, DataFrame], year: int = DEFAULT_YEAR, day_buckets: int = 1,
-                 for_layout: bool = False) -> DataFrame:
+def build_silver(raws: dict[str, DataFrame], year: int = DEFAULT_YEAR, for_layout: bool = False) -> DataFrame:
     """One year of Silver trips in the fixed 13-column shape.
 
-    ``for_layout=True`` shuffles once on (feed, pickup day[, key bucket]) so the
-    result can be written one file per bucket per day folder; deduplication
-    groups on the same columns and reuses that shuffle.  Otherwise the dedup
-    aggregation picks its own (partial, then final) shuffle on the trip key.
-    ``day_buckets`` above 1 splits each day over that many tasks, for days too
-    large (or too skewed) for one task.
+    Deduplication is an aggregation with a map-side partial step, so even a
+    group of copies holding a large share of all rows collapses before the
+    shuffle.  ``for_layout=True`` then asks adaptive execution to rebalance the
+    rows on (feed, pickup day): rows of one day folder meet in as few tasks as
+    their size allows (few files per folder), while a day that is too large is
+    split over several tasks instead of landing in one.
     """
-    trips = clean_trips(raws, year)
-    if not for_layout:
-        return silver_projection(dedup_trips(trips, TRIP_KEY))
-    layout = list(SILVER_PARTITIONS)
-    if day_buckets > 1:
-        trips = trips.withColumn("_bucket", layout_bucket(day_buckets))
-        layout.append("_bucket")
-    trips = trips.repartition(*[F.col(c) for c in layout])
-    return silver_projection(dedup_trips(trips, TRIP_KEY, extra_group=layout))
+    silver = silver_projection(dedup_trips(clean_trips(raws, year), TRIP_KEY))
+    if for_layout:
+        silver = silver.hint("rebalance", *SILVER_PARTITIONS)
+    return silver
 
 
 def silver_projection(df: DataFrame) -> DataFrame:
