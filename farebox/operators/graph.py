@@ -3,9 +3,9 @@
 Trips are first reduced to weighted edges (one row per zone pair, bounded by
 the zone ids), so the iterations below run on a graph whose size does not
 grow with the trip volume.  Each iteration is a join of the edges with the
-current node values and an aggregation; the plan is cut with ``checkpoint()``
-every few iterations so lineage stays short and a lost executor does not
-replay the whole loop.
+current node values and an aggregation; each iteration writes its values as a
+small table in the shared checkpoint folder, so lineage stays short and a lost
+executor does not replay the whole loop.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import work_dir
+from farebox.session import materialize, work_dir
 
 
 def flow_edges(silver: DataFrame) -> DataFrame:
@@ -86,15 +86,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     the minimum label over neighbours until no label changes.
     """
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("component")).checkpoint(eager=True)
+    both = materialize(both, "components-edges")
+    labels = materialize(nodes.select("id", F.col("id").alias("component")), "components")
     for _ in range(max_iter):
         offered = both.join(labels.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
             F.min("component").alias("_offer")
         )
-        nxt = labels.join(offered, "id", "left").select(
+        nxt = materialize(labels.join(offered, "id", "left").select(
             "id", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component")
-        ).checkpoint(eager=True)
+        ), "components")
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "id").filter(
             F.col("component") != F.col("_old")
         ).limit(1).count()

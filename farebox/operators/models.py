@@ -12,11 +12,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import timestamp_lit
+from farebox.session import materialize
 
 # ----------------------------------------------------------------- tipping
 
@@ -96,21 +98,55 @@ def demand_features(dense: DataFrame) -> DataFrame:
 DEMAND_FEATURES = ["lag_1", "lag_2", "lag_24", "lag_168", "lag_336", "lag_504", "mean_24", "mean_168"]
 
 
-def demand_forecast(dense: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Next-hour forecasts for every (zone, hour) from ``cutoff`` on, from a model fit before it."""
-    feats = demand_features(dense)
-    assembled = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features").transform(feats)
-    cut = timestamp_lit(cutoff)
+def weekly_median() -> F.Column:
+    """The median of the counts one, two and three weeks earlier."""
+    a, b, c = F.col("lag_168"), F.col("lag_336"), F.col("lag_504")
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
+def _mae(df: DataFrame, forecast: F.Column) -> float:
+    value = df.agg(F.avg(F.abs(F.col("label") - forecast))).first()[0]
+    return float("inf") if value is None else float(value)
+
+
+def demand_forecast(dense: DataFrame, cutoff: dt.datetime, validation: dt.timedelta = dt.timedelta(days=28)) -> DataFrame:
+    """Next-hour forecasts for every (zone, hour) from ``cutoff`` on, from a model chosen before it.
+
+    Every feature of an hour is known at the end of the hour before it.  Two
+    forecasters are compared on the ``validation`` weeks before the cutoff by
+    mean absolute error: a least-squares model on the lag features (fit on
+    the hours before the validation weeks) and the median of the same hour in
+    the three weeks before (robust to one odd week, and the better choice
+    when counts are sparse).  The winner, refit on every hour before the
+    cutoff when it is the model, forecasts the hours from the cutoff on.  The
+    features are written once; each fit is one distributed pass (normal
+    equations over eight features).
+    """
+    feats = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features").transform(demand_features(dense))
+    feats = feats.select("pu_location_id", "pickup_hour", F.col("trips").cast("double").alias("label"),
+                         "features", "lag_168", "lag_336", "lag_504")
+    feats = materialize(feats, "demand-features")
+    hour = F.col("pickup_hour")
     # Skip the first weeks of the series, whose lags reach before its start.
     warm = timestamp_lit(cutoff.replace(month=1, day=1) + dt.timedelta(days=21))
-    train = assembled.filter((F.col("pickup_hour") < cut) & (F.col("pickup_hour") >= warm))
-    model = LinearRegression(featuresCol="features", labelCol="trips", regParam=0.0, loss="huber").fit(
-        train.withColumn("trips", F.col("trips").cast("double"))
-    )
-    scored = model.transform(assembled.filter(F.col("pickup_hour") >= cut))
-    return scored.select(
-        "pu_location_id", "pickup_hour", F.col("trips").cast("bigint").alias("trips"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
+    cut, val_start = timestamp_lit(cutoff), timestamp_lit(cutoff - validation)
+    history = feats.filter((hour >= warm) & (hour < cut))
+    valid = feats.filter((hour >= val_start) & (hour < cut))
+
+    def fit(rows: DataFrame):
+        return LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0).fit(rows)
+
+    early = fit(history.filter(hour < val_start))
+    model_error = _mae(early.transform(valid), F.greatest(F.col("prediction"), F.lit(0.0)))
+    median_error = _mae(valid, weekly_median())
+    future = feats.filter(hour >= cut)
+    if model_error < median_error:
+        forecast = fit(history).transform(future).withColumn("forecast", F.greatest(F.col("prediction"), F.lit(0.0)))
+    else:
+        forecast = future.withColumn("forecast", weekly_median())
+    return forecast.select(
+        "pu_location_id", "pickup_hour", F.col("label").cast("bigint").alias("trips"),
+        F.col("forecast").cast("double").alias("forecast"),
     )
 
 
@@ -120,26 +156,29 @@ def demand_forecast(dense: DataFrame, cutoff: dt.datetime) -> DataFrame:
 def zone_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """Cluster pickup zones by the shape of their 168-slot weekly demand profile.
 
-    ``profile`` is hour_of_week_profile's rows.  Each zone's slots are pivoted
-    into one row (168 values, bounded), scaled to shares of the zone's week so
-    busy and quiet zones with the same rhythm group together, and clustered
-    with k-means.
+    ``profile`` is hour_of_week_profile's rows.  Each zone's slots are gathered
+    into one ordered array (168 values per zone, a fixed bound), scaled to
+    shares of the zone's week so busy and quiet zones with the same rhythm
+    group together, and clustered with k-means.  The feature table is
+    checkpointed first, so the k-means iterations read it instead of
+    recomputing the profile.
     """
     slot = ((F.col("day_of_week") - 1) * 24 + F.col("hour_of_day")).alias("slot")
-    wide = profile.select("pu_location_id", slot, "avg_trips").groupBy("pu_location_id").pivot(
-        "slot", list(range(168))
-    ).agg(F.first("avg_trips"))
-    cols = [str(i) for i in range(168)]
-    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in cols), F.lit(0.0))
-    shares = wide.select(
-        "pu_location_id", total.alias("weekly_trips"),
-        *[(F.coalesce(F.col(c), F.lit(0.0)) / F.greatest(total, F.lit(1e-12))).alias(f"s{c}") for c in cols],
+    per_zone = profile.select("pu_location_id", slot, F.col("avg_trips").cast("double").alias("v")).groupBy(
+        "pu_location_id"
+    ).agg(F.sort_array(F.collect_list(F.struct("slot", "v"))).alias("_slots"))
+    values = F.transform(F.col("_slots"), lambda e: e["v"])
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    shares = per_zone.select(
+        "pu_location_id",
+        total.alias("avg_weekly_trips"),
+        array_to_vector(F.transform(values, lambda x: x / F.greatest(total, F.lit(1e-12)))).alias("features"),
     )
-    vec = VectorAssembler(inputCols=[f"s{c}" for c in cols], outputCol="features").transform(shares)
-    n_zones = vec.count()
-    model = KMeans(k=max(1, min(k, n_zones)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    return model.transform(vec).select(
-        "pu_location_id", F.col("cluster").cast("int").alias("cluster"), F.col("weekly_trips").alias("avg_weekly_trips")
+    shares = materialize(shares, "zone-profiles")
+    n_zones = shares.count()
+    model = KMeans(k=max(1, min(k, n_zones)), seed=seed, featuresCol="features", predictionCol="cluster").fit(shares)
+    return model.transform(shares).select(
+        "pu_location_id", F.col("cluster").cast("int").alias("cluster"), "avg_weekly_trips"
     )
 
 

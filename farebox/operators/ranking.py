@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from farebox.session import materialize
 
 
 def with_group_rank(df: DataFrame, group: list[str], order: list[Column | str], rank: str = "_rank",
@@ -22,13 +23,13 @@ def with_group_rank(df: DataFrame, group: list[str], order: list[Column | str],
     """Add ``rank`` (1-based position inside the group in ``order``) and ``total`` (group size).
 
     Rows that tie on the order get distinct consecutive ranks.  The sorted rows
-    are checkpointed (in the shared checkpoint folder), so the counting pass
+    are written once to the shared checkpoint folder, so the counting pass
     and the numbering pass see the same partitions, and a lost executor does
     not send the job back to the sort.
     """
-    ordered = df.orderBy(*group, *order).select(
+    ordered = materialize(df.orderBy(*group, *order).select(
         "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
-    ).checkpoint(eager=True)
+    ), "ranked")
     per_task = ordered.groupBy(*group, "_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select(

@@ -33,9 +33,9 @@ def year_hours(year: int) -> F.Column:
 def dense_hourly_series(silver: DataFrame, year: int) -> DataFrame:
     """Trips per zone for every hour of ``year`` (zero when none), for zones with any trip.
 
-    The grid is generated per zone with ``explode(sequence(...))`` (one zone row
-    fans out to its hours inside one task), then joined to the sparse counts on
-    (zone, hour).
+    Each zone row fans out to its hours with ``explode(sequence(...))`` and the
+    grid is joined to the sparse counts on (zone, hour).  The grid is bounded
+    by zones x 8,784 hours whatever the trip volume.
     """
     counts = hourly_zone_trips(silver)
     zones = counts.select("pu_location_id").distinct()

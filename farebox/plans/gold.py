@@ -7,7 +7,7 @@ Plan::
 
 Rows failing a check are set aside with their reasons instead of failing the
 insert half-way (the strict variant fails the run and writes nothing).  The
-checked fact is materialised once with ``checkpoint()`` in the shared checkpoint
+checked fact is written once as a table in the shared checkpoint
 folder, so the write, the quarantine and the counts read it instead of
 recomputing Silver, and a lost executor does not send the job back to the scan.
 """

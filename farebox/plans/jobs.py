@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans.gold import CHECK_ORDER, checked_fact, set_aside_rows, valid_rows, violation_summary
 from farebox.plans.silver import build_silver
-from farebox.session import pin_utc
+from farebox.session import materialize, pin_utc
 from farebox.sinks.gold_store import GoldTarget, write_fact
 from farebox.sinks.ledger import Ledger, LedgerError, RunRecord
 from farebox.sinks.silver_store import write_silver_year
@@ -133,7 +133,7 @@ def run_build_gold(
     """Rebuild the hourly fact from Silver, check it, write it, and record the run.
 
     The run id is rejected before anything is read when it is already in the
-    ledger.  The checked fact is checkpointed once; then violating rows are set
+    ledger.  The checked fact is written once to the checkpoint folder; then violating rows are set
     aside (or, with ``strict``, the run fails and the old facts stay as they
     are), valid rows replace the fact table's rows, and one ledger row is
     appended for the attempt.
@@ -142,7 +142,7 @@ def run_build_gold(
     result = GoldRun(run_id, 0, 0, 0, "failed")
     try:
         with recorded_run(ledger, run_id, dag_id, task_id, job_name, clock=lambda: clock) as counts:
-            checked = checked_fact(silver, dim, run_id, clock).checkpoint(eager=True)
+            checked = materialize(checked_fact(silver, dim, run_id, clock), "gold-checked")
             totals = checked.agg(
                 F.coalesce(F.sum(F.col("trip_count").cast("bigint")), F.lit(0)).alias("rows_in"),
                 F.count(F.lit(1)).alias("facts"),

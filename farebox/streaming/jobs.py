@@ -34,6 +34,7 @@ from farebox.operators.derive import with_duration, with_pickup_date
 from farebox.operators.quality import RULE_NAMES, RULES, apply_rules, unpivot_rule_counts
 from farebox.schemas import FACT_GRAIN, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS, TRIP_KEY
 from farebox.sources import files
+from farebox.session import materialize
 
 
 def raw_feed_stream(spark: SparkSession, bronze_root: str, feed: str, schema: T.StructType,
@@ -93,7 +94,7 @@ def _merge_into_silver(spark: SparkSession, silver_root: str, year: int):
         else:
             merged = new
         # Materialise before replacing the days it was read from.
-        merged = merged.select(*SILVER_COLUMNS).checkpoint(eager=True)
+        merged = materialize(merged.select(*SILVER_COLUMNS), "silver-merge")
         (
             merged.hint("rebalance", *SILVER_PARTITIONS)
             .write.mode("overwrite")
