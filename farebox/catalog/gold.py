@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.catalog.common import CLOCK, RUN_ID, silver, stamped_fact, table
+from farebox.catalog.common import CLOCK, RUN_ID, SILVER_TRIPS_SQL, silver, stamped_fact, table
 from farebox.catalog.zones import refreshed_zones
 from farebox.operators import constraints as C
 from farebox.operators.aggregate import coerce_gold_types, hourly_rollup, stamp_created_at, stamp_run_id
@@ -152,3 +152,33 @@ def zone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         _gold_rows(spark, tables_dir), refreshed_zones(spark, tables_dir), HISTORY_ZONE,
         dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1),
     )
+
+
+# Reference SQL (DuckDB over the input tables) for the hourly fact and its stamps.
+HOURLY_FACTS_SQL = f"""
+SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, pu_location_id, vendor_id, trip_type,
+       TRY_CAST(count(*) AS INTEGER) AS trip_count,
+       TRY_CAST(sum(passenger_count) AS INTEGER) AS total_passengers,
+       sum(fare_amount) AS sum_fare_amount, sum(tip_amount) AS sum_tip_amount,
+       sum(trip_distance) AS sum_trip_distance, avg(trip_duration_s) AS avg_trip_duration_s
+FROM ({SILVER_TRIPS_SQL}) s
+GROUP BY ALL
+"""
+STAMPED_FACTS_SQL = f"SELECT *, '{RUN_ID}' AS source_run_id FROM ({HOURLY_FACTS_SQL}) h"
+COERCED_FACTS_SQL = f"""
+SELECT pickup_hour, pu_location_id, vendor_id, trip_type, trip_count, total_passengers,
+       TRY_CAST(sum_fare_amount AS DECIMAL(12,2)) AS sum_fare_amount,
+       TRY_CAST(sum_tip_amount AS DECIMAL(12,2)) AS sum_tip_amount,
+       TRY_CAST(sum_trip_distance AS DECIMAL(14,2)) AS sum_trip_distance,
+       TRY_CAST(CAST(avg_trip_duration_s AS VARCHAR) AS DECIMAL(10,2)) AS avg_trip_duration_s,
+       source_run_id
+FROM ({STAMPED_FACTS_SQL}) f
+"""
+FACTS_WITH_CREATED_AT_SQL = (
+    f"SELECT *, TIMESTAMP '{CLOCK:%Y-%m-%d %H:%M:%S}' AS created_at FROM ({COERCED_FACTS_SQL}) f"
+)
+FACTS_WITHOUT_ZONE_SQL = f"""
+SELECT pickup_hour, pu_location_id, vendor_id, trip_type FROM ({HOURLY_FACTS_SQL}) f
+WHERE pu_location_id IS NOT NULL
+  AND pu_location_id NOT IN (SELECT location_id FROM dim_location WHERE location_id IS NOT NULL)
+"""

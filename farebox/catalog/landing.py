@@ -137,3 +137,18 @@ def bronze_counts(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(path, unit, 3).cast("int").alias("month"),
     )
     return rows.groupBy("trip_type", "year", "month").agg(F.count(F.lit(1)).alias("rows_in_bronze"))
+
+
+# Reference SQL (DuckDB over the input tables): 2024 units of both feeds with no
+# object ending exactly in the zero-padded unit path.
+UNLANDED_UNITS_SQL = """
+WITH plan AS (
+  SELECT f.trip_type, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+  FROM (VALUES ('yellow'), ('green')) f(trip_type),
+       (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS m) ms)
+SELECT * FROM plan p WHERE NOT EXISTS (
+  SELECT 1 FROM bronze_files b WHERE ends_with(b.path,
+    '/' || p.trip_type || '/year=' || lpad(CAST(p.year AS VARCHAR), 4, '0') || '/month='
+    || lpad(CAST(p.month AS VARCHAR), 2, '0') || '/' || p.trip_type || '_tripdata_'
+    || lpad(CAST(p.year AS VARCHAR), 4, '0') || '-' || lpad(CAST(p.month AS VARCHAR), 2, '0') || '.parquet'))
+"""

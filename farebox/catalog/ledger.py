@@ -119,3 +119,27 @@ def run_history_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run of the quarterly aggregation DAG, newest first."""
     return history(table(spark, tables_dir, "pipeline_runs"), HISTORY_DAG)
 
+
+
+# Reference SQL (DuckDB over the input tables) for the ledger reports.  Ledger
+# times are UTC instants.
+RUN_OUTCOMES_SQL = """
+SELECT dag_id, CAST(date_trunc('month', started_at AT TIME ZONE 'UTC') AS DATE) AS month_start,
+       count(*) AS runs, count_if(status = 'failed') AS failed, count_if(status = 'success') AS succeeded,
+       count_if(status = 'running') AS running, count_if(status = 'failed') / count(*) AS failure_rate
+FROM pipeline_runs GROUP BY ALL
+"""
+LATEST_SUCCESS_SQL = """
+SELECT job_name, run_id, dag_id, finished_at, rows_out FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY finished_at DESC NULLS LAST, run_id DESC) AS k
+  FROM pipeline_runs WHERE status = 'success') WHERE k = 1
+"""
+RUN_SECONDS_SQL = """
+SELECT dag_id, status, count(*) AS runs,
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS avg_seconds,
+       max((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS max_seconds
+FROM pipeline_runs WHERE finished_at IS NOT NULL GROUP BY ALL
+"""
+LATEST_QUARTERLY_RUNS_SQL = f"""
+SELECT * FROM pipeline_runs WHERE dag_id = '{HISTORY_DAG}' ORDER BY started_at DESC, run_id ASC LIMIT {HISTORY_K}
+"""

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.catalog.common import YEAR, conformed, conformed_by_feed, raw_feeds, silver
+from farebox.catalog.common import (
+    CONFORMED_TRIPS_SQL,
+    DURATION_SQL,
+    RULES_SQL,
+    YEAR,
+    conformed,
+    conformed_by_feed,
+    raw_feeds,
+    silver,
+)
 from farebox.operators.aggregate import hourly_rollup
 from farebox.operators.conform import GREEN, YELLOW, conform, union_feeds
 from farebox.operators.dedup import dedup_trips
@@ -150,3 +159,43 @@ def rerun_silver_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
         pass
     jobs.run_build_silver(spark, raws, root, YEAR)
     return read_silver(spark, root)
+
+
+# Reference SQL (DuckDB over the input tables) for the Silver-side queries.
+_TRIP_COLUMNS_SQL = (
+    "trip_type, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+    "pu_location_id, do_location_id, fare_amount, tip_amount, total_amount"
+)
+CONFORMED_YELLOW_SQL = f"SELECT {_TRIP_COLUMNS_SQL} FROM ({CONFORMED_TRIPS_SQL}) c WHERE trip_type = 'yellow'"
+CONFORMED_GREEN_SQL = f"SELECT {_TRIP_COLUMNS_SQL} FROM ({CONFORMED_TRIPS_SQL}) c WHERE trip_type = 'green'"
+UNION_FEEDS_SQL = f"SELECT {_TRIP_COLUMNS_SQL} FROM ({CONFORMED_TRIPS_SQL}) c"
+TRIPS_WITH_DURATION_SQL = (
+    f"SELECT {_TRIP_COLUMNS_SQL}, {DURATION_SQL} AS trip_duration_s FROM ({CONFORMED_TRIPS_SQL}) c "
+    "WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
+)
+TRIPS_WITH_PICKUP_DATE_SQL = (
+    f"SELECT {_TRIP_COLUMNS_SQL}, CAST(pickup_datetime AS DATE) AS pickup_date FROM ({CONFORMED_TRIPS_SQL}) c "
+    "WHERE pickup_datetime IS NOT NULL"
+)
+# Conformed trips passing one rule, per rule name.
+TRIPS_PASSING_RULE_SQL = {
+    name: f"SELECT {_TRIP_COLUMNS_SQL} FROM ({CONFORMED_TRIPS_SQL}) c WHERE coalesce(({rule}), false)"
+    for name, rule in RULES_SQL.items() if name != "duration"
+}
+TRIPS_PASSING_RULE_SQL["duration"] = (
+    f"SELECT {_TRIP_COLUMNS_SQL}, {DURATION_SQL} AS trip_duration_s FROM ({CONFORMED_TRIPS_SQL}) c "
+    f"WHERE coalesce(({RULES_SQL['duration']}), false)"
+)
+REJECTS_PER_RULE_SQL = " UNION ALL ".join(
+    f"SELECT f.trip_type, '{name}' AS rule, "
+    f"CAST(count(c.trip_type) FILTER (WHERE NOT coalesce(({rule}), false)) AS BIGINT) AS failed_rows, "
+    f"CAST(count(c.trip_type) AS BIGINT) AS checked_rows "
+    f"FROM (VALUES ('yellow'), ('green')) f(trip_type) LEFT JOIN ({CONFORMED_TRIPS_SQL}) c ON c.trip_type = f.trip_type "
+    f"GROUP BY f.trip_type"
+    for name, rule in RULES_SQL.items()
+)
+RAW_YELLOW_2024_SQL = (
+    "SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
+    "PULocationID, DOLocationID, fare_amount, tip_amount, total_amount, year, month "
+    "FROM yellow_trips WHERE year = 2024"
+)
