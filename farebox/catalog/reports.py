@@ -185,8 +185,8 @@ FROM c a LEFT JOIN c b ON b.pu_location_id = a.pu_location_id AND b.pickup_hour
 DENSE_SERIES_SQL = f"""
 WITH c AS ({_HOURLY_ZONE_TRIPS_SQL})
 SELECT z.pu_location_id, h.pickup_hour, coalesce(c.trips, 0) AS trips
-FROM (SELECT DISTINCT pu_location_id FROM c) z,
-     (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31 23:00:00', INTERVAL 1 HOUR))
+FROM (SELECT DISTINCT pu_location_id FROM c) z
+CROSS JOIN (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31 23:00:00', INTERVAL 1 HOUR))
         AS pickup_hour) h
-LEFT JOIN c USING (pu_location_id, pickup_hour)
+LEFT JOIN c ON c.pu_location_id = z.pu_location_id AND c.pickup_hour = h.pickup_hour
 """
