@@ -56,21 +56,30 @@ def heavy_routes(silver: DataFrame, share: float = 0.01) -> DataFrame:
 def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 7, by: str = "pu_location_id") -> DataFrame:
     """``round(n * fraction)`` rows of every stratum of ``n`` rows, each at most once, unchanged.
 
-    Each trip draws a reproducible uniform number from a hash of its key.  A
-    cheap filter first keeps candidates drawing below ``3 * fraction`` (about
-    three times the rows needed); among them each stratum keeps its
-    ``round(n * fraction)`` smallest draws.  Ranking uses the distributed
-    group rank, so a stratum holding a large share of all trips is still split
-    over many tasks; stratum sizes are one row per stratum (zone ids are a
-    smallint), broadcast.
+    Each trip draws a reproducible uniform number from a hash of its key, and
+    each stratum keeps its ``round(n * fraction)`` smallest draws.  A cheap
+    filter first keeps candidates drawing below ``3 * fraction`` (about three
+    times the rows needed).  A stratum with at least its quota of candidates
+    has its smallest draws among them; the few strata left short (small ones,
+    by chance) keep all their rows as candidates, so the result is exact.
+    Ranking uses the distributed group rank, so a stratum holding a large share
+    of all trips is still split over many tasks; the per-stratum tables have
+    one row per stratum (zone ids are a smallint) and are broadcast.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in TRIP_KEY])
     draw = F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
-    sizes = silver.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    quota = sizes.select(F.col(by).alias("_s"), F.round(F.col("_n") * F.lit(fraction)).cast("bigint").alias("_k"))
-    candidates = silver.withColumn("_u", draw).filter(F.col("_u") < F.lit(min(1.0, 3.0 * fraction)))
-    ranked = with_group_rank(candidates, [by], ["_u", *TRIP_KEY])
-    kept = ranked.join(F.broadcast(quota), ranked[by].eqNullSafe(quota["_s"]), "inner").filter(
-        F.col("_rank") <= F.col("_k")
+    cut = F.lit(min(1.0, 3.0 * fraction))
+    drawn = silver.withColumn("_u", draw)
+    sizes = drawn.groupBy(by).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_u") < cut, 1)).alias("_c")
+    )
+    quota = sizes.select(
+        F.col(by).alias("_s"),
+        F.round(F.col("_n") * F.lit(fraction)).cast("bigint").alias("_k"),
+        (F.col("_c") < F.round(F.col("_n") * F.lit(fraction))).alias("_short"),
     )
-    return kept.select(*silver.columns)
+    quota = F.broadcast(quota)
+    with_quota = drawn.join(quota, drawn[by].eqNullSafe(quota["_s"]), "inner")
+    candidates = with_quota.filter((F.col("_u") < cut) | F.col("_short")).drop("_s", "_short")
+    ranked = with_group_rank(candidates, [by], ["_u", *TRIP_KEY])
+    return ranked.filter(F.col("_rank") <= F.col("_k")).select(*silver.columns)
