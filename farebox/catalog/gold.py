@@ -13,9 +13,8 @@ from farebox.operators import constraints as C
 from farebox.operators.aggregate import coerce_gold_types, hourly_rollup, stamp_created_at, stamp_run_id
 from farebox.operators.serving import recent_hours as recent, zone_history as history
 from farebox.plans import jobs
-from farebox.plans.gold import checked_fact
 from farebox.session import work_dir
-from farebox.sinks.gold_store import GoldTarget, read_fact, write_fact
+from farebox.sinks.gold_store import GoldTarget, read_fact
 from farebox.sinks.ledger import Ledger
 from farebox.sources.zones import read_zone_table_text
 from farebox.operators.dimension import parse_zones
@@ -107,18 +106,17 @@ def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact(spark, target)
 
 
-def write_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the fact table's earlier rows with the new build; returns the table afterwards."""
-    base = work_dir(spark, "gold")
-    target = GoldTarget(path=f"{base}/fact_trips_hourly")
-    fact = checked_fact(silver(spark, tables_dir), table(spark, tables_dir, "dim_location"), RUN_ID, CLOCK)
-    earlier = fact.select(*[c for c in fact.columns if c != "reasons"]).limit(1).withColumn(
-        "source_run_id", F.lit("earlier-run")
-    )
-    write_fact(earlier, target)
-    ledger = Ledger(spark, f"{base}/pipeline_run")
+def write_gold(spark: SparkSession, tables_dir: str, target_path: str, mode: str = "overwrite") -> DataFrame:
+    """Write build_gold's rows into the fact table at ``target_path``; returns the table afterwards.
+
+    ``overwrite`` replaces the table's rows and keeps its definition; ``append``
+    adds the new rows to the earlier ones.  A rejected write leaves the earlier
+    rows as they were.
+    """
+    target = GoldTarget(path=target_path)
+    ledger = Ledger(spark, work_dir(spark, "gold-ledger"))
     jobs.run_build_gold(spark, silver(spark, tables_dir), table(spark, tables_dir, "dim_location"), target,
-                        ledger, RUN_ID, CLOCK)
+                        ledger, RUN_ID, CLOCK, mode=mode)
     return read_fact(spark, target)
 
 

@@ -91,24 +91,13 @@ def monthly_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return units
 
 
-def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the 2024 range again after a run that landed only part of it.
+def resumed_units(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Run the 2024 landing over ``root`` and report every landed unit with its rows in Bronze.
 
-    Returns every unit landed after the second run with the rows now in Bronze
-    for it (null for units landed before either run).
+    ``root`` may hold units of an earlier run that stopped part-way; those are
+    skipped, never landed twice.  ``rows_in_bronze`` is null for units that
+    were landed before (listed in ``bronze_files``).
     """
-    root = work_dir(spark, "bronze")
-    raws = raw_feeds(spark, tables_dir)
-    listing = _listing(spark, tables_dir)
-    planned = plan_units(spark, START, END, FEEDS, TODAY)
-    missing = missing_units(planned, listing).orderBy("year", "month", "trip_type").collect()
-    # The first run stops after its first unit.
-    land_units(raws, [(r.trip_type, r.year, r.month) for r in missing[:1]], root)
-    return resumed_units(spark, tables_dir, root)
-
-
-def resumed_units(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Rerun the landing over ``root`` and report the landed units with their Bronze row counts."""
     raws = raw_feeds(spark, tables_dir)
     earlier = table(spark, tables_dir, "bronze_files").select("path")
     report = ingest(spark, raws, _listing(spark, tables_dir, root), root, START, END, FEEDS, TODAY)

@@ -21,10 +21,10 @@ from farebox.operators.dedup import dedup_trips
 from farebox.operators.derive import with_duration, with_pickup_date
 from farebox.operators.quality import filter_rule, quarantine, rejects_by_rule
 from farebox.plans import jobs
-from farebox.plans.silver import build_silver as build_silver_plan, clean_trips, file_year_rows, silver_projection
+from farebox.plans.silver import clean_trips, file_year_rows, silver_projection
 from farebox.schemas import TRIP_KEY
 from farebox.session import work_dir
-from farebox.sinks.silver_store import partition_counts, read_silver, write_silver_year
+from farebox.sinks.silver_store import partition_counts, read_silver
 from farebox.sources.bronze import scan_raw_feed as scan_feed
 
 
@@ -108,7 +108,16 @@ def scan_raw_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild Silver for 2024 on disk and return the written trips."""
-    root = work_dir(spark, "silver")
+    return build_silver_at(spark, tables_dir, work_dir(spark, "silver"))
+
+
+def build_silver_at(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Rebuild Silver for 2024 under ``root`` and return all Silver read back from it.
+
+    Other years under ``root`` are left as they are.  The same call repairs a
+    root where an earlier attempt stopped part-way: a stopped attempt never
+    committed, so nothing of it is visible and no cleanup is needed.
+    """
     jobs.run_build_silver(spark, raw_feeds(spark, tables_dir), root, YEAR)
     return read_silver(spark, root)
 
@@ -140,27 +149,6 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
 
-def rerun_silver_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 2024 Silver build whose first attempt dies part-way, then a plain rerun; returns Silver read back.
-
-    The first attempt writes through the same committer as a normal build, but
-    every task after the first one fails, the way an attempt dies when its
-    executors are lost for good: the tasks that finished have written files,
-    the job never commits.  The rerun needs no cleanup.
-    """
-    root = work_dir(spark, "silver")
-    raws = raw_feeds(spark, tables_dir)
-    dying = build_silver_plan(raws, YEAR, for_layout=True).filter(
-        F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("attempt stopped"))).otherwise(F.lit(True))
-    )
-    try:
-        write_silver_year(dying, root, YEAR)
-    except Exception:  # the stopped attempt is expected to fail
-        pass
-    jobs.run_build_silver(spark, raws, root, YEAR)
-    return read_silver(spark, root)
-
-
 # Reference SQL (DuckDB over the input tables) for the Silver-side queries.
 _TRIP_COLUMNS_SQL = (
     "trip_type, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "

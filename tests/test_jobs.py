@@ -8,11 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.catalog import common, gold, landing, ledger
+from farebox.catalog import common, gold, landing, ledger, trips
 from farebox.plans import jobs
+from farebox.plans.landing import land_units, missing_units, plan_units
+from farebox.plans.silver import build_silver as silver_plan
 from farebox.session import work_dir
 from farebox.sinks.ledger import ERROR_LIMIT, Ledger, LedgerError, RunRecord
-from farebox.sinks.silver_store import read_silver
+from farebox.sinks.silver_store import read_silver, write_silver_year
 from farebox.sources.tables import read_feed_table
 
 CLOCK = dt.datetime(2025, 2, 1, 7, 0, 0)
@@ -89,16 +91,26 @@ def test_silver_rebuild_replaces_only_its_year(spark, small_tables):
 
 
 def test_landing_rerun_lands_each_unit_once(spark, small_tables):
-    units = landing.resume_ingest_after_stop(spark, small_tables).collect()
+    root = work_dir(spark, "test-bronze")
+    feeds = common.raw_feeds(spark, small_tables)
+    planned = plan_units(spark, landing.START, landing.END, landing.FEEDS, landing.TODAY)
+    missing = missing_units(planned, common.table(spark, small_tables, "bronze_files").select("path"))
+    # An earlier run that stopped after landing two units.
+    first = [(r.trip_type, r.year, r.month) for r in missing.orderBy("year", "month", "trip_type").take(2)]
+    land_units(feeds, first, root)
+    units = landing.resumed_units(spark, small_tables, root).collect()
     keys = [(r["trip_type"], r["year"], r["month"]) for r in units]
     assert len(keys) == len(set(keys))
-    feeds = common.raw_feeds(spark, small_tables)
+    assert set(first) <= set(keys)
     for r in units:
         if r["rows_in_bronze"] is None:
             continue
         raw = feeds[r["trip_type"]]
         expected = raw.filter((F.col("year") == r["year"]) & (F.col("month") == r["month"])).count()
         assert r["rows_in_bronze"] == expected
+    # A third run lands nothing new.
+    again = landing.resumed_units(spark, small_tables, root).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, units))
 
 
 def test_strict_gold_run_records_one_row(spark, small_tables):
@@ -112,10 +124,31 @@ def test_strict_gold_run_records_one_row(spark, small_tables):
         assert row["rows_out"] == gold.hourly(spark, small_tables).count()
 
 
-def test_write_gold_replaces_earlier_rows(spark, small_tables):
-    table = gold.write_gold(spark, small_tables)
-    assert table.filter(F.col("source_run_id") == "earlier-run").isEmpty()
-    assert table.count() > 0
+def test_write_gold_replaces_or_appends(spark, small_tables):
+    target = f"{work_dir(spark, 'test-gold')}/fact"
+    first = gold.write_gold(spark, small_tables, target)
+    n = first.count()
+    assert n > 0
+    replaced = gold.write_gold(spark, small_tables, target)
+    assert replaced.count() == n
+    assert replaced.exceptAll(gold.stamp_created(spark, small_tables)).isEmpty()
+    appended = gold.write_gold(spark, small_tables, target, mode="append")
+    assert appended.count() == 2 * n
+
+
+def test_silver_rerun_after_stopped_attempt(spark, small_tables):
+    root = work_dir(spark, "test-silver")
+    stopped = silver_plan(common.raw_feeds(spark, small_tables), 2024, for_layout=True).filter(
+        F.when((F.spark_partition_id() > 0) | (F.month("pickup_date") >= 7), F.raise_error(F.lit("attempt stopped")))
+        .otherwise(F.lit(True))
+    )
+    with pytest.raises(Exception):
+        write_silver_year(stopped, root, 2024)
+    assert read_silver(spark, root).isEmpty()
+    rebuilt = trips.build_silver_at(spark, small_tables, root)
+    expected = common.silver(spark, small_tables)
+    assert rebuilt.count() == expected.count()
+    assert rebuilt.exceptAll(expected).isEmpty() and expected.exceptAll(rebuilt).isEmpty()
 
 
 @pytest.mark.parametrize("table_set", ["odd"])

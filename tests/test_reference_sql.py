@@ -34,7 +34,6 @@ CASES = {
     "silver_projection": (trips.silver_columns, common.SILVER_TRIPS_SQL),
     "build_silver": (trips.build_silver, common.SILVER_TRIPS_SQL),
     "scan_silver": (trips.scan_silver, common.SILVER_TRIPS_SQL),
-    "rerun_silver_after_stop": (trips.rerun_silver_after_stop, common.SILVER_TRIPS_SQL),
     "scan_raw_feed": (trips.scan_raw_yellow, trips.RAW_YELLOW_2024_SQL),
     "hourly_rollup": (gold.hourly, gold.HOURLY_FACTS_SQL),
     "stamp_run_id": (gold.stamp_run, gold.STAMPED_FACTS_SQL),
