@@ -38,6 +38,11 @@ def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_reports.borough_flow_matrix(silver(spark, tables_dir), refreshed_zones(spark, tables_dir))
 
 
+def zone_demand_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pickup zone's share of its borough's trips per month, for planning supply by area."""
+    return trip_reports.zone_share_of_borough(silver(spark, tables_dir), refreshed_zones(spark, tables_dir))
+
+
 def top_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest pickup zones of each day."""
     return trip_reports.top_pickup_zones_per_day(silver(spark, tables_dir), 10)

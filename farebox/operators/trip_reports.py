@@ -91,6 +91,26 @@ def vendor_share_monthly(silver: DataFrame) -> DataFrame:
     return monthly.withColumn("share", F.col("trips") / total)
 
 
+def zone_share_of_borough(silver: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each pickup zone's trips per pickup month and its share of its borough's trips that month.
+
+    Trips are counted per (month, zone) before the zone dimension is joined, so
+    the borough totals are a window over at most one row per zone and month.
+    Zones missing from the dimension share a null borough.
+    """
+    monthly = silver.groupBy(month_start(F.col("pickup_datetime")).alias("month_start"), "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    b = _boroughs(dim)
+    named = monthly.join(b, monthly["pu_location_id"] == b["_zone"], "left")
+    borough_trips = F.sum("trips").over(Window.partitionBy("month_start", "_borough"))
+    return named.select(
+        "month_start", F.col("_borough").alias("borough"), "pu_location_id",
+        F.col("trips").cast("bigint").alias("trips"), borough_trips.cast("bigint").alias("borough_trips"),
+        (F.col("trips") / borough_trips).alias("share"),
+    )
+
+
 def top_routes(silver: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most travelled (pickup, dropoff) pairs, ties by smaller pickup then dropoff.
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators import graph, sketches
+from farebox.operators import graph, sketches, trip_reports
 from farebox.operators.dedup import dedup_trips
 from farebox.operators.dimension import clean_zones, upsert_zones
 from farebox.operators.ranking import with_group_rank
@@ -250,3 +250,24 @@ def test_rank_filter_keeps_columns(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     out = with_group_rank(df, ["a"], [F.col("b")])
     assert out.columns == ["a", "b", "_rank", "_total"]
+
+
+def test_zone_share_of_borough_matches_counts(spark):
+    rng = random.Random(4)
+    # Zone 99 is missing from the dimension: it falls under a null borough.
+    rows = [silver_row(i, rng.choice([1, 2, 3, 99]), start=T0 + dt.timedelta(days=rng.randint(0, 60)))
+            for i in range(400)]
+    dim = spark.createDataFrame([(1, "North"), (2, "North"), (3, "South")], "location_id smallint, borough string")
+    got = {(r["month_start"], r["pu_location_id"]): r for r in
+           trip_reports.zone_share_of_borough(silver_df(spark, rows), dim).collect()}
+    borough_of = {1: "North", 2: "North", 3: "South", 99: None}
+    zone_trips = Counter((r[2].date().replace(day=1), r[6]) for r in rows)
+    borough_trips = Counter()
+    for (month, zone), n in zone_trips.items():
+        borough_trips[(month, borough_of[zone])] += n
+    assert set(got) == set(zone_trips)
+    for (month, zone), n in zone_trips.items():
+        row = got[(month, zone)]
+        total = borough_trips[(month, borough_of[zone])]
+        assert (row["borough"], row["trips"], row["borough_trips"]) == (borough_of[zone], n, total)
+        assert abs(row["share"] - n / total) < 1e-12
