@@ -24,7 +24,7 @@ from farebox.plans import jobs
 from farebox.plans.silver import clean_trips, file_year_rows, silver_projection
 from farebox.schemas import TRIP_KEY
 from farebox.session import work_dir
-from farebox.sinks.silver_store import partition_counts, read_silver
+from farebox.sinks.silver_store import partition_counts, partition_sizes, read_silver
 from farebox.sources.bronze import scan_raw_feed as scan_feed
 
 
@@ -129,6 +129,13 @@ def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_counts(spark, root, YEAR)
 
 
+def silver_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write Silver for 2024 and report rows, files and bytes per (feed, day) folder, empty days as zero."""
+    root = work_dir(spark, "silver")
+    jobs.run_build_silver(spark, raw_feeds(spark, tables_dir), root, YEAR)
+    return partition_sizes(spark, root, YEAR)
+
+
 def scan_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write Silver for 2024, then read all of it back in Silver order."""
     return build_silver(spark, tables_dir)

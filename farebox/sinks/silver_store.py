@@ -14,7 +14,7 @@ attempt leaves nothing a reader picks up, and a plain rerun repairs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,10 @@ from farebox.schemas import SILVER, SILVER_COLUMNS, SILVER_PARTITIONS
 from farebox.sources import files
 
 
+# Feeds of Silver, in report order.
+SILVER_FEEDS = ("yellow", "green")
+
+
 def year_path(root: str, year: int) -> str:
     return f"{root.rstrip('/')}/year={year:04d}"
 
@@ -62,3 +66,45 @@ def partition_counts(spark: SparkSession, root: str, year: int) -> DataFrame:
         .groupBy("trip_type", "pickup_date")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+
+
+
+
+def partition_sizes(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """Rows, files and bytes of every (feed, day) folder of one Silver year, empty days included.
+
+    Sizes come from the file source's ``_metadata`` column, so the scan reads
+    the partition values and the footers' row counts but no data column, and
+    no file listing passes through the driver.  Rows are counted per file
+    first (one row per file), then per folder.  Every day of the year appears
+    for both feeds; a day without a folder has zero rows, files and bytes.
+    ``share_of_feed`` is the day's part of its feed's rows in the year, so a
+    skewed day stands out with a large share.
+    """
+    filled = _feed_days(spark, year).join(_folder_sizes(spark, root, year), ["trip_type", "pickup_date"], "left")
+    filled = filled.select(
+        "trip_type", "pickup_date",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "files", "bytes")],
+    )
+    # At most 366 rows per feed meet in one window partition.
+    return filled.withColumn("share_of_feed", F.col("rows") / F.sum("rows").over(Window.partitionBy("trip_type")))
+
+
+def _folder_sizes(spark: SparkSession, root: str, year: int) -> DataFrame:
+    if not files.exists(spark, year_path(root, year)):
+        return spark.createDataFrame([], "trip_type string, pickup_date date, rows bigint, files bigint, bytes bigint")
+    on_disk = spark.read.schema(_ON_DISK).option("basePath", root).parquet(root).filter(F.col("year") == year)
+    per_file = on_disk.groupBy(
+        "trip_type", "pickup_date", F.col("_metadata.file_path").alias("_path")
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.max("_metadata.file_size").alias("_bytes"))
+    return per_file.groupBy("trip_type", "pickup_date").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("_bytes").alias("bytes")
+    )
+
+
+def _feed_days(spark: SparkSession, year: int) -> DataFrame:
+    """Every (feed, day) of ``year``: the folders a full year of Silver can have."""
+    first, last = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))
+    return spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in SILVER_FEEDS])).alias("trip_type")).select(
+        "trip_type", F.explode(F.sequence(first, last)).alias("pickup_date")
+    )

@@ -157,3 +157,32 @@ def test_odd_tables_build_silver_without_repeated_keys(spark, data_dir, table_se
     key = ["trip_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id",
            "total_amount"]
     assert silver.groupBy(*[F.col(k).cast("string") for k in key]).count().filter("count > 1").isEmpty()
+
+
+def test_silver_partition_sizes_match_folders_on_disk(spark):
+    from farebox.schemas import SILVER
+    from farebox.sinks.silver_store import partition_sizes, year_path
+
+    def trip(i, trip_type, day):
+        start = dt.datetime(2024, 1, day, 8, 0) + dt.timedelta(minutes=i)
+        return (trip_type, 1, start, start + dt.timedelta(minutes=10), 1, None, 5, 6, None, None, None, 600,
+                start.date())
+
+    # A heavy yellow day (3rd), light days, and green only on 1 February (2024 is a leap year).
+    rows = [trip(i, "yellow", 3) for i in range(300)] + [trip(i, "yellow", d) for i, d in enumerate([1, 1, 9])]
+    rows += [("green", 2, dt.datetime(2024, 2, 1, 9), dt.datetime(2024, 2, 1, 9, 30), 1, None, 7, 8, None, None,
+              None, 1800, dt.date(2024, 2, 1))]
+    root = work_dir(spark, "test-silver-sizes")
+    write_silver_year(spark.createDataFrame(rows, SILVER).repartition(3), root, 2024)
+    got = {(r["trip_type"], r["pickup_date"]): r for r in partition_sizes(spark, root, 2024).collect()}
+    assert len(got) == 2 * 366
+    expected_rows = {}
+    for r in rows:
+        expected_rows[(r[0], r[12])] = expected_rows.get((r[0], r[12]), 0) + 1
+    for key, row in got.items():
+        folder = f"{year_path(root, 2024)}/trip_type={key[0]}/pickup_date={key[1].isoformat()}"
+        parts = [f for f in os.listdir(folder) if f.endswith(".parquet")] if os.path.isdir(folder) else []
+        size = sum(os.path.getsize(os.path.join(folder, f)) for f in parts)
+        assert (row["rows"], row["files"], row["bytes"]) == (expected_rows.get(key, 0), len(parts), size)
+        feed_total = sum(n for (feed, _), n in expected_rows.items() if feed == key[0])
+        assert abs(row["share_of_feed"] - expected_rows.get(key, 0) / feed_total) < 1e-12
