@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from farebox.operators.ranking import with_group_rank
 
 
+def _middle(ranked: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """The mean of the one or two middle ranks of each group: its median."""
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.floor(F.col("_total") / 2) + 1
+    middle = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return middle.groupBy(F.col(group)).agg(F.avg(value).alias(name))
+
+
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """``(group, median)``: the middle value of each group, the mean of the two middle ones when even.
 
@@ -16,25 +24,35 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     group survive to the final aggregation.
     """
     pairs = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = with_group_rank(pairs, ["_g"], ["_v"])
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.floor(F.col("_total") / 2) + 1
-    middle = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(F.col("_g").alias(group)).agg(F.avg("_v").alias("median"))
+    return _middle(with_group_rank(pairs, ["_g"], ["_v"]), "_g", "_v", "median").withColumnRenamed("_g", group)
+
+
+def with_group_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+    """Rows of ``df`` with a non-null ``value``, each with its group's exact median of ``value``.
+
+    One ranking pass serves both sides: the ranked rows are written once to
+    the shared checkpoint folder, the medians come from their middle rows and
+    are joined back to the same written rows, so ``df`` is computed once.
+    The medians are one row per group; callers pass a bounded group key (such
+    as a zone id) so they broadcast.
+    """
+    ranked = with_group_rank(df.filter(F.col(value).isNotNull()), [group], [F.col(value).cast("double")])
+    medians = _middle(ranked, group, value, name).withColumnRenamed(group, "_median_group")
+    joined = ranked.join(F.broadcast(medians), ranked[group].eqNullSafe(F.col("_median_group")))
+    return joined.select(*df.columns, name)
 
 
 def fare_per_mile_outliers(silver: DataFrame, factor: float = 5.0) -> DataFrame:
     """Trips whose fare per mile exceeds ``factor`` times their pickup zone's median.
 
-    Silver distances are positive, so every trip has a ratio.
+    Silver distances are positive, so every trip has a ratio.  Only the
+    reported columns go through the ranking, and Silver is planned once.
     """
-    with_ratio = silver.withColumn("ratio", F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
-    medians = exact_median(with_ratio, "pu_location_id", "ratio").withColumnRenamed("median", "zone_median")
-    # One row per zone id (smallint): bounded, broadcast.
-    flagged = with_ratio.join(F.broadcast(medians), "pu_location_id").filter(
-        F.col("ratio") > F.lit(factor) * F.col("zone_median")
-    )
-    return flagged.select(
+    with_ratio = silver.select(
         "trip_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id",
-        "total_amount", "ratio", "zone_median",
+        "total_amount",
+        (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")).alias("ratio"),
     )
+    # The median's key is the zone id (smallint): a bounded broadcast.
+    ranked = with_group_median(with_ratio, "pu_location_id", "ratio", "zone_median")
+    return ranked.filter(F.col("ratio") > F.lit(factor) * F.col("zone_median"))

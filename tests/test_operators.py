@@ -271,3 +271,23 @@ def test_zone_share_of_borough_matches_counts(spark):
         total = borough_trips[(month, borough_of[zone])]
         assert (row["borough"], row["trips"], row["borough_trips"]) == (borough_of[zone], n, total)
         assert abs(row["share"] - n / total) < 1e-12
+
+
+def test_with_group_median_matches_brute_force(spark):
+    from farebox.operators.stats import with_group_median
+
+    rng = random.Random(11)
+    # Group 1 is large and even-sized, group 2 odd-sized, group None has its own median; null values drop out.
+    rows = [(1, i, float(rng.randint(0, 50))) for i in range(400)]
+    rows += [(2, 1000 + i, float(rng.randint(0, 9))) for i in range(7)]
+    rows += [(None, 2000 + i, float(i)) for i in range(4)] + [(2, 3000, None)]
+    df = spark.createDataFrame(rows, "g int, id int, v double")
+    got = {r["id"]: (r["g"], r["v"], r["median"]) for r in with_group_median(df, "g", "v").collect()}
+    by_group = {}
+    for g, _, v in rows:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    assert set(got) == {i for _, i, v in rows if v is not None}
+    for g, i, v in rows:
+        if v is not None:
+            assert got[i] == (g, v, float(np.median(by_group[g])))
