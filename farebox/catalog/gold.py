@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.catalog.common import CLOCK, RUN_ID, SILVER_TRIPS_SQL, silver, stamped_fact, table
+from farebox.catalog.common import CLOCK, RUN_ID, SILVER_TRIPS_SQL, YEAR, raw_feeds, silver, stamped_fact, table
 from farebox.catalog.zones import refreshed_zones
 from farebox.operators import constraints as C
-from farebox.operators.aggregate import coerce_gold_types, hourly_rollup, stamp_created_at, stamp_run_id
+from farebox.operators.aggregate import coerce_gold_types, hourly_diff, hourly_rollup, stamp_created_at, stamp_run_id
 from farebox.operators.serving import recent_hours as recent, zone_history as history
 from farebox.plans import jobs
+from farebox.plans.silver import build_silver
 from farebox.session import work_dir
 from farebox.sinks.gold_store import GoldTarget, read_fact
 from farebox.sinks.ledger import Ledger
@@ -30,6 +32,27 @@ def hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_rollup(silver(spark, tables_dir))
 
 
+def gold_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly facts that landing the latest file month of 2024 added, removed or changed.
+
+    The earlier build is Gold from the feed files of the months before the
+    latest one; the later build is Gold from every file of the year.  Late
+    rows in the newest files change hours of earlier months too, and this
+    report shows each such grain with its measures before and after.
+    """
+    raws = raw_feeds(spark, tables_dir)
+    latest = latest_file_month(raws, YEAR)
+    earlier = {feed: raw.filter(F.col("month") < latest) for feed, raw in raws.items()}
+    return hourly_diff(hourly_rollup(build_silver(earlier, YEAR)), hourly_rollup(build_silver(raws, YEAR)))
+
+
+def latest_file_month(raws: dict[str, DataFrame], year: int) -> int:
+    """The last file month of ``year`` across the feeds (0 when none): a one-row aggregate."""
+    months = [raw.filter(F.col("year") == year).select("month") for raw in raws.values()]
+    found = reduce(DataFrame.unionByName, months).agg(F.max("month")).first()[0]
+    return int(found) if found is not None else 0
+
+
 def stamp_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly facts with the producing run's id, in fact column order."""
     return stamp_run_id(hourly(spark, tables_dir), RUN_ID)

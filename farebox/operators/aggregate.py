@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,3 +77,40 @@ def stamp_created_at(coerced: DataFrame, clock: dt.datetime) -> DataFrame:
     """
     out = coerced.withColumn("created_at", timestamp_lit(clock))
     return out.select(*FACT_COLUMNS, *[c for c in out.columns if c not in FACT_COLUMNS])
+
+
+# The fact grain and the measures a rebuild can change.
+HOURLY_GRAIN = ["pickup_hour", "pu_location_id", "vendor_id", "trip_type"]
+HOURLY_MEASURES = [c for c in HOURLY.fieldNames() if c not in HOURLY_GRAIN]
+
+
+def hourly_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Grain rows of two hourly rollups that differ: ``added``, ``removed`` or ``changed``.
+
+    Each rollup holds at most one row per grain value.  Both are tagged with
+    their side, unioned and grouped on the grain once, so a null vendor is a
+    key like any other and the shuffle carries at most one row per grain value
+    and side per task.  Each measure appears as ``<measure>_before`` and
+    ``<measure>_after``; a side without the row has nulls.
+    """
+    tagged = before.select(*HOURLY_GRAIN, *HOURLY_MEASURES, F.lit(0).alias("_side")).unionByName(
+        after.select(*HOURLY_GRAIN, *HOURLY_MEASURES, F.lit(1).alias("_side"))
+    )
+    sides = []
+    for m in HOURLY_MEASURES:
+        sides += [F.max(F.when(F.col("_side") == 0, F.col(m))).alias(f"{m}_before"),
+                  F.max(F.when(F.col("_side") == 1, F.col(m))).alias(f"{m}_after")]
+    paired = tagged.groupBy(*HOURLY_GRAIN).agg(
+        F.count(F.when(F.col("_side") == 0, 1)).alias("_in_before"),
+        F.count(F.when(F.col("_side") == 1, 1)).alias("_in_after"),
+        *sides,
+    )
+    differs = reduce(lambda a, b: a | b,
+                     [~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after")) for m in HOURLY_MEASURES])
+    change = (
+        F.when(F.col("_in_before") == 0, F.lit("added"))
+        .when(F.col("_in_after") == 0, F.lit("removed"))
+        .when(differs, F.lit("changed"))
+    )
+    out = paired.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select(*HOURLY_GRAIN, "change", *[f"{m}_{s}" for m in HOURLY_MEASURES for s in ("before", "after")])

@@ -291,3 +291,36 @@ def test_with_group_median_matches_brute_force(spark):
     for g, i, v in rows:
         if v is not None:
             assert got[i] == (g, v, float(np.median(by_group[g])))
+
+
+def test_hourly_diff_reports_added_removed_and_changed_grains(spark):
+    from farebox.operators.aggregate import HOURLY_GRAIN, HOURLY_MEASURES, hourly_diff
+    from farebox.schemas import HOURLY
+
+    h = dt.datetime(2024, 3, 1, 8)
+
+    def fact(hour, zone, vendor, trips, passengers=1, fare="10.00", tip=None, dist="1.00", dur=600.0):
+        return (h + dt.timedelta(hours=hour), zone, vendor, "yellow", trips, passengers, dec(fare), dec(tip),
+                dec(dist), dur)
+
+    before = [fact(0, 1, 1, 3), fact(0, 1, None, 2, tip="1.00"), fact(1, 2, 2, 5), fact(2, 3, 1, 1),
+              fact(3, 4, None, 7, passengers=None)]
+    after = [fact(0, 1, 1, 3), fact(0, 1, None, 2, tip="1.50"), fact(1, 2, 2, 6), fact(4, 5, 2, 1),
+             fact(3, 4, None, 7, passengers=None)]
+    got = hourly_diff(spark.createDataFrame(before, HOURLY), spark.createDataFrame(after, HOURLY)).collect()
+    old = {r[:4]: r[4:] for r in before}
+    new = {r[:4]: r[4:] for r in after}
+    expected = {}
+    for key in set(old) | set(new):
+        if key not in old:
+            expected[key] = "added"
+        elif key not in new:
+            expected[key] = "removed"
+        elif old[key] != new[key]:
+            expected[key] = "changed"
+    assert {tuple(r[c] for c in HOURLY_GRAIN): r["change"] for r in got} == expected
+    for r in got:
+        key = tuple(r[c] for c in HOURLY_GRAIN)
+        for i, m in enumerate(HOURLY_MEASURES):
+            assert r[f"{m}_before"] == (old[key][i] if key in old else None)
+            assert r[f"{m}_after"] == (new[key][i] if key in new else None)
