@@ -176,15 +176,19 @@ def zone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB over the input tables) for the hourly fact and its stamps.
-HOURLY_FACTS_SQL = f"""
+def _hourly_sql(silver_sql: str) -> str:
+    return f"""
 SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, pu_location_id, vendor_id, trip_type,
        TRY_CAST(count(*) AS INTEGER) AS trip_count,
        TRY_CAST(sum(passenger_count) AS INTEGER) AS total_passengers,
        sum(fare_amount) AS sum_fare_amount, sum(tip_amount) AS sum_tip_amount,
        sum(trip_distance) AS sum_trip_distance, avg(trip_duration_s) AS avg_trip_duration_s
-FROM ({SILVER_TRIPS_SQL}) s
+FROM ({silver_sql}) s
 GROUP BY ALL
 """
+
+
+HOURLY_FACTS_SQL = _hourly_sql(SILVER_TRIPS_SQL)
 STAMPED_FACTS_SQL = f"SELECT *, '{RUN_ID}' AS source_run_id FROM ({HOURLY_FACTS_SQL}) h"
 COERCED_FACTS_SQL = f"""
 SELECT pickup_hour, pu_location_id, vendor_id, trip_type, trip_count, total_passengers,
@@ -203,3 +207,31 @@ SELECT pickup_hour, pu_location_id, vendor_id, trip_type FROM ({HOURLY_FACTS_SQL
 WHERE pu_location_id IS NOT NULL
   AND pu_location_id NOT IN (SELECT location_id FROM dim_location WHERE location_id IS NOT NULL)
 """
+
+# Silver from the feed files of the months before the latest 2024 file month.
+_LATEST_FILE_MONTH_SQL = (
+    "(SELECT max(month) FROM (SELECT year, month FROM yellow_trips UNION ALL SELECT year, month FROM green_trips) m "
+    "WHERE m.year = 2024)"
+)
+_EARLIER_SILVER_SQL = SILVER_TRIPS_SQL
+for _feed_table in ("yellow_trips", "green_trips"):
+    _EARLIER_SILVER_SQL = _EARLIER_SILVER_SQL.replace(
+        f"FROM {_feed_table} WHERE year = 2024", f"FROM {_feed_table} WHERE year = 2024 AND month < {_LATEST_FILE_MONTH_SQL}"
+    )
+_DIFF_MEASURES = ["trip_count", "total_passengers", "sum_fare_amount", "sum_tip_amount", "sum_trip_distance",
+                  "avg_trip_duration_s"]
+GOLD_REBUILD_DIFF_SQL = f"""
+WITH b AS (SELECT *, 1 AS _in FROM ({_hourly_sql(_EARLIER_SILVER_SQL)}) x),
+     a AS (SELECT *, 1 AS _in FROM ({HOURLY_FACTS_SQL}) y)
+SELECT coalesce(a.pickup_hour, b.pickup_hour) AS pickup_hour,
+       coalesce(a.pu_location_id, b.pu_location_id) AS pu_location_id,
+       CASE WHEN a._in IS NULL THEN b.vendor_id ELSE a.vendor_id END AS vendor_id,
+       coalesce(a.trip_type, b.trip_type) AS trip_type,
+       CASE WHEN b._in IS NULL THEN 'added' WHEN a._in IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       {", ".join(f"b.{m} AS {m}_before, a.{m} AS {m}_after" for m in _DIFF_MEASURES)}
+FROM b FULL OUTER JOIN a
+  ON a.pickup_hour = b.pickup_hour AND a.pu_location_id = b.pu_location_id
+ AND a.vendor_id IS NOT DISTINCT FROM b.vendor_id AND a.trip_type = b.trip_type
+WHERE b._in IS NULL OR a._in IS NULL
+   OR {" OR ".join(f"b.{m} IS DISTINCT FROM a.{m}" for m in _DIFF_MEASURES)}
+"""

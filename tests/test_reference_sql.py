@@ -36,6 +36,7 @@ CASES = {
     "scan_silver": (trips.scan_silver, common.SILVER_TRIPS_SQL),
     "scan_raw_feed": (trips.scan_raw_yellow, trips.RAW_YELLOW_2024_SQL),
     "hourly_rollup": (gold.hourly, gold.HOURLY_FACTS_SQL),
+    "gold_rebuild_diff": (gold.gold_rebuild_diff, gold.GOLD_REBUILD_DIFF_SQL),
     "stamp_run_id": (gold.stamp_run, gold.STAMPED_FACTS_SQL),
     "coerce_gold_types": (gold.coerce_types, gold.COERCED_FACTS_SQL),
     "stamp_created_at": (gold.stamp_created, gold.FACTS_WITH_CREATED_AT_SQL),
