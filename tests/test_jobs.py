@@ -186,3 +186,14 @@ def test_silver_partition_sizes_match_folders_on_disk(spark):
         assert (row["rows"], row["files"], row["bytes"]) == (expected_rows.get(key, 0), len(parts), size)
         feed_total = sum(n for (feed, _), n in expected_rows.items() if feed == key[0])
         assert abs(row["share_of_feed"] - expected_rows.get(key, 0) / feed_total) < 1e-12
+
+
+def test_fare_outliers_plan_reads_the_written_ranking_only(spark, small_tables, capsys):
+    from farebox.catalog import reports
+
+    # The ranking is written once while the plan is built; the returned plan
+    # must read that copy and not plan Silver from the raw feeds again.
+    reports.fare_per_mile_outliers(spark, small_tables).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan
+    assert "yellow_trips" not in plan and "green_trips" not in plan
