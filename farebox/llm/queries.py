@@ -13,7 +13,11 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, mixing, near_copies, token_codes, toxicity
+from farebox.llm import decontamination, mixing, near_copies, quality_votes, token_codes, toxicity
+from farebox.llm.license_rules import scan_licences
+from farebox.llm.main_text import main_texts
+from farebox.llm.personal_data import personal_data
+from farebox.llm.repeated_passages import without_repeats
 from farebox.llm.words import words
 from farebox.llm.workers import share_package
 from farebox.session import materialize, work_dir
@@ -86,3 +90,34 @@ def encoded_documents(documents: DataFrame) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's tokens, read back from the token files."""
     return encoded_documents(read_table(spark, tables_dir, "documents"))
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, with their places."""
+    share_package(spark)
+    return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it is kept as prose."""
+    judged = quality_votes.judge(read_table(spark, tables_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "prose_probability"
+    )
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, by known form and by context."""
+    share_package(spark)
+    return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    share_package(spark)
+    return main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return without_repeats(read_table(spark, tables_dir, "documents"))
