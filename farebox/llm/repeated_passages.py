@@ -3,8 +3,12 @@
 Documents are cut into chunks of lines at places that depend only on the lines
 around them, so the same passage is cut alike wherever it stands.  A rolling hash
 runs over the hashes of two neighbouring lines; a chunk ends where it is smaller
-than at the lines before and after.  Two cuts are thus never side by side.  A line
-of at least ``LONG_LINE`` words is a chunk by itself.
+than at the lines before and after, so two cuts are never side by side.  A second set
+of chunks ends where it is larger, which covers most lines at the rims of a passage.
+A line of at least ``LONG_LINE`` words is a chunk by itself.
+
+A line leaves a document only if an earlier place has the same line, so the first
+place of every line stays.
 
 A chunk counts if it has several lines or a long one.  Of all places with the same
 chunk the first one (by document id, then line) keeps it.  Equal hashes only name
@@ -31,7 +35,8 @@ def chunks_of(text: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         long = F.transform(lines, lambda line: F.size(words(line)) >= LONG_LINE)
         return let(F.struct(hashes.alias("h"), long.alias("long")), lambda x: let(
-            F.transform(x["h"], lambda h, i: F.xxhash64(F.get(x["h"], i - 1), h)), lambda rolled: ends(x["long"], rolled, lines)
+            F.transform(x["h"], lambda h, i: F.xxhash64(F.get(x["h"], i - 1), h)),
+            lambda rolled: F.array_union(ends(x["long"], rolled, lines), ends(x["long"], F.transform(rolled, F.bitwise_not), lines)),
         ))
 
     def ends(long: Column, rolled: Column, lines: Column) -> Column:
@@ -76,7 +81,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``text`` without repeated chunks, and how many lines it lost."""
     removed = repeated_chunks(documents).groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.sequence(F.col("first_line"), F.col("first_line") + F.col("n_lines") - 1))).alias("gone")
+        F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("first_line"), F.col("first_line") + F.col("n_lines") - 1)))).alias("gone")
     )
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("gone"), i))
