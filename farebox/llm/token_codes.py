@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -41,13 +42,22 @@ MAGIC = b"DACODES1"
 RANKED_BITS = 512
 TOKENS_PER_FILE = 1 << 24
 TOKENS_PER_READ = 1 << 20
-CACHED_WORDS = 400_000
-# A word that ends in ASCII marks after a letter or digit; tokenizers of word kind never join the two parts.
-MARKED = re.compile(rb"(.*[A-Za-z0-9])([!#$%&()*+,./:;<=>?@|-]+)", re.DOTALL)
+CACHED_WORDS = 200_000
+# ASCII marks after a letter or digit.  The encoder never joins the two, so they can be encoded apart.
+MARKS = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([!#$%&()*+,./:;<=>?@|-]+)")
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Parts of a text that are encoded apart, in lower case.
+
+    A text that may spell out a special token stays as it is.
+    """
+    raw = (text or "").encode("utf-8")
+    return raw.split() if b"<|" in raw else MARKS.sub(rb" \1", raw.lower()).split()
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a vocabulary file whose tokens never span white space.
+    """Encodes texts word by word with a vocabulary file that ignores case and never joins words.
 
     Words seen lately keep their ids, so the encoder runs only on new words.
     """
@@ -57,22 +67,21 @@ class WordTokenizer:
 
         self.encoder = Tokenizer.from_file(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
-        new = list(words - self.known.keys())
-        encoded = self.encoder.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-
-    def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        """The ids (little-endian, 32 bits) of each text given as its words."""
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids (little-endian, 32 bits) of each text."""
+        split = [words_of(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set().union(*texts) - self.known.keys()
-        parts = {w: m.groups() for w in new if (m := MARKED.fullmatch(w)) and b"<|" not in w}
-        self._learn((new - parts.keys()).union(*parts.values()))
-        for word, (head, marks) in parts.items():
-            self.known[word] = self.known[head] + self.known[marks]
-        for words in texts:
+            # Words in use come back from the older half; the others are forgotten at the next turn.
+            self.known, self.before = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        seen = new & self.before.keys()
+        self.known.update((word, self.before[word]) for word in seen)
+        unseen = list(new - seen)
+        encoded = self.encoder.encode_batch_fast([word.decode("utf-8") for word in unseen], add_special_tokens=False)
+        self.known.update((word, array("I", found.ids).tobytes()) for word, found in zip(unseen, encoded))
+        for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
@@ -199,8 +208,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.iloc[at : at + 256]
-                words = [(t or "").encode("utf-8").split() for t in some["text"]]
-                for doc_id, ids in zip(some["doc_id"], tokenizer.encode(words)):
+                for doc_id, ids in zip(some["doc_id"], tokenizer.encode(some["text"])):
                     doc_ids.append(int(doc_id) if doc_id else None)
                     encoded.append(ids + closing)
                     size += len(encoded[-1]) // 4
