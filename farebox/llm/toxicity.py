@@ -27,7 +27,7 @@ HASH_BITS = 20
 WORD = re.compile(r"\w+")
 # Odd 64-bit multipliers that spread and order the word hashes of a feature.
 SPREAD, PAIR, SKIP = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 class _WordHashes(dict):

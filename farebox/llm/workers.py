@@ -1,4 +1,4 @@
-"""Making this package importable in the Python workers of executors."""
+"""Preparing the Python workers of executors: the package at hand, and texts in small batches."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 import farebox
 
+# Texts go to a worker in batches of about this size, so that long ones don't pile up in memory.
+BATCH_BYTES = 8 << 20
+
 _shared: set[str] = set()
 
 
-def share_package(spark: SparkSession) -> None:
-    """Hand the package to the executors once per application; Spark copies it to them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand the package to the executors once per application, and bound this session's Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     application = spark.sparkContext.applicationId
     if application not in _shared:
         top = os.path.dirname(os.path.dirname(os.path.abspath(farebox.__file__)))
