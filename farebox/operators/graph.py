@@ -39,7 +39,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     table in the shared checkpoint folder, so each plan starts from a scan and
     a lost executor costs one iteration.  Stops when the L1 change over an
     iteration falls below ``tol``; the error left is then below
-    ``tol * d / (1 - d)``.
+    ``tol * d / (1 - d)``.  Raises if that takes more than ``max_iter`` iterations.
     """
     spark = edges.sparkSession
     base = work_dir(spark, "pagerank")
@@ -74,12 +74,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             change = ranks.join(prev.select("id", F.col("rank").alias("_old")), "id").agg(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))
             ).first()[0]
-            if change is not None and change < tol:
+            if change is None or change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")
     return ranks.select(F.col("id").alias("location_id"), "rank")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(location_id, component)``: the smallest node id reachable from each node over undirected edges.
 
     ``edges`` has ``(a, b)`` pairs (either direction); label propagation takes
@@ -88,7 +90,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = materialize(both, "components-edges")
     labels = materialize(nodes.select("id", F.col("id").alias("component")), "components")
-    for _ in range(max_iter):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
             F.min("component").alias("_offer")
         )

@@ -24,7 +24,7 @@ from farebox.session import materialize
 
 
 def tip_training_rows(yellow: DataFrame) -> DataFrame:
-    """Card and cash trips with a plausible fare, labelled ``tipped`` (tip > 0), with model features.
+    """Card and cash trips with a plausible fare, labelled ``tipped`` (tip > 0; a missing tip counts as none), with model features.
 
     The tip and the total (which includes the tip) are never features.
     """
@@ -33,7 +33,7 @@ def tip_training_rows(yellow: DataFrame) -> DataFrame:
     dropoff = F.col("tpep_dropoff_datetime").cast("timestamp")
     return rows.select(
         F.col("month").cast("int").alias("month"),
-        (F.col("tip_amount") > 0).cast("double").alias("label"),
+        F.coalesce(F.col("tip_amount") > 0, F.lit(False)).cast("double").alias("label"),
         F.col("payment_type").cast("double").alias("payment_type"),
         F.coalesce(F.col("VendorID").cast("double"), F.lit(0.0)).alias("vendor"),
         F.coalesce(F.col("passenger_count").cast("double"), F.lit(-1.0)).alias("passengers"),
@@ -200,10 +200,10 @@ def fare_model_rows(trips: DataFrame) -> DataFrame:
 def fare_anomaly_scores(conformed: DataFrame, clean: DataFrame) -> DataFrame:
     """Score conformed raw trips by how far their fare is from the fare expected for them.
 
-    An expected-fare model (miles, minutes, hour of day and pickup zone) is fit
-    on clean trips; each raw trip's residual is divided by the typical absolute
-    residual of its pickup zone on clean trips.  Trips without the inputs
-    (missing times, distance or zone) get no score.
+    An expected-fare model (miles, minutes and hour of day) is fit on clean trips
+    and shifted by the median residual of the pickup zone; each raw trip's residual
+    is divided by the zone's typical absolute residual.  Trips without the inputs
+    (missing times, distance, fare or zone) are returned with a null score.
     """
     feats = ["_miles", "_minutes", "_hour_vec"]
     prep = Pipeline(stages=[
@@ -214,21 +214,25 @@ def fare_anomaly_scores(conformed: DataFrame, clean: DataFrame) -> DataFrame:
     fitted_prep = prep.fit(train)
     lr = LinearRegression(featuresCol="_x", labelCol="_fare", loss="huber").fit(fitted_prep.transform(train))
     resid = lr.transform(fitted_prep.transform(train)).select(
-        "pu_location_id", F.abs(F.col("_fare") - F.col("prediction")).alias("_r")
+        "pu_location_id", (F.col("_fare") - F.col("prediction")).alias("_r")
     )
-    scale = resid.groupBy("pu_location_id").agg(F.percentile_approx("_r", 0.5, 1000).alias("_mad"))
-    usable = fare_model_rows(conformed).filter(
+    scale = resid.groupBy("pu_location_id").agg(
+        F.percentile_approx("_r", 0.5, 1000).alias("_shift"), F.percentile_approx(F.abs("_r"), 0.5, 1000).alias("_mad")
+    )
+    rows = fare_model_rows(conformed)
+    usable = (
         F.col("_miles").isNotNull() & F.col("_minutes").isNotNull() & F.col("_fare").isNotNull()
         & F.col("pu_location_id").isNotNull()
     )
-    scored = lr.transform(fitted_prep.transform(usable))
+    scored = lr.transform(fitted_prep.transform(rows.filter(usable)))
     # One row per zone id (smallint): bounded, broadcast.
     out = scored.join(F.broadcast(scale), "pu_location_id", "left")
     typical = F.greatest(F.coalesce(F.col("_mad"), F.lit(1.0)), F.lit(0.5))
-    return out.select(
-        "trip_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id",
-        "trip_distance", "fare_amount", "total_amount",
-        F.col("prediction").alias("expected_fare"),
-        ((F.col("_fare") - F.col("prediction")) / typical).alias("score"),
+    expected = F.col("prediction") + F.coalesce(F.col("_shift"), F.lit(0.0))
+    trip = ["trip_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id",
+            "trip_distance", "fare_amount", "total_amount"]
+    unscored = F.lit(None).cast("double")
+    return out.select(*trip, expected.alias("expected_fare"), ((F.col("_fare") - expected) / typical).alias("score")).union(
+        rows.filter(~usable).select(*trip, unscored.alias("expected_fare"), unscored.alias("score"))
     )
 

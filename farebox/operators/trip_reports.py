@@ -50,8 +50,8 @@ def borough_flow_matrix(silver: DataFrame, dim: DataFrame) -> DataFrame:
     )
     return flows.select(
         "pu_borough", "do_borough", F.col("trips").cast("bigint").alias("trips"),
-        (F.col("_dist") / F.col("trips")).cast("double").alias("avg_distance"),
-        (F.col("_fare") / F.col("trips")).cast("double").alias("avg_fare"),
+        (F.col("_dist").cast("double") / F.col("trips")).alias("avg_distance"),
+        (F.col("_fare").cast("double") / F.col("trips")).alias("avg_fare"),
     )
 
 

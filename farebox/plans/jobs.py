@@ -141,7 +141,7 @@ def run_build_gold(
     pin_utc(spark)
     result = GoldRun(run_id, 0, 0, 0, "failed")
     try:
-        with recorded_run(ledger, run_id, dag_id, task_id, job_name, clock=lambda: clock) as counts:
+        with recorded_run(ledger, run_id, dag_id, task_id, job_name) as counts:
             checked = materialize(checked_fact(silver, dim, run_id, clock), "gold-checked")
             totals = checked.agg(
                 F.coalesce(F.sum(F.col("trip_count").cast("bigint")), F.lit(0)).alias("rows_in"),

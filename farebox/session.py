@@ -38,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # The context appends a random child folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="farebox-")
     spark.sparkContext.setCheckpointDir(root)
     return root

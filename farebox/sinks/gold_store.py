@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.schemas import FACT, FACT_COLUMNS
+from farebox.schemas import FACT, FACT_COLUMNS, FACT_GRAIN
 from farebox.sources import files
 
 
@@ -33,10 +33,18 @@ class GoldTarget:
 
 
 def write_fact(fact: DataFrame, target: GoldTarget, mode: str = "overwrite") -> None:
-    """Replace (``overwrite``) or extend (``append``) the fact table's rows."""
+    """Replace (``overwrite``) or extend (``append``) the fact table's rows.
+
+    An append whose keys the table already holds is refused before anything is written.
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported save mode {mode!r}")
     rows = fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT.fields])
+    if mode == "append":
+        present = read_fact(rows.sparkSession, target).select(*FACT_GRAIN)
+        taken = rows.join(present, FACT_GRAIN, "left_semi").first()
+        if taken:
+            raise ValueError(f"the fact table already has a row for {[taken[c] for c in FACT_GRAIN]}")
     if target.is_jdbc:
         (
             rows.write.mode(mode)

@@ -44,7 +44,7 @@ def read_bronze_feed(spark: SparkSession, root: str, feed: str, year: int) -> Da
     frames = []
     for entry in sorted(months, key=lambda e: e.path):
         month = int(entry.path.rstrip("/").rsplit("month=", 1)[1])
-        df = canonical_raw(spark.read.parquet(entry.path), feed)
+        df = canonical_raw(spark.read.option("recursiveFileLookup", "true").parquet(entry.path), feed)
         frames.append(df.withColumn("year", F.lit(year)).withColumn("month", F.lit(month)))
     if not frames:
         raise NoFeedData(f"no {feed} files for {year} under {root}")

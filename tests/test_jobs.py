@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from farebox.catalog import common, gold, landing, ledger, trips
 from farebox.plans import jobs
+from farebox.plans.jobs import run_build_gold
 from farebox.plans.landing import land_units, missing_units, plan_units
 from farebox.plans.silver import build_silver as silver_plan
 from farebox.session import work_dir
+from farebox.sinks.gold_store import GoldTarget, read_fact
 from farebox.sinks.ledger import ERROR_LIMIT, Ledger, LedgerError, RunRecord
 from farebox.sinks.silver_store import read_silver, write_silver_year
+from farebox.sources.bronze import read_bronze_feed, scan_raw_feed
 from farebox.sources.tables import read_feed_table
 
 CLOCK = dt.datetime(2025, 2, 1, 7, 0, 0)
@@ -124,6 +127,28 @@ def test_strict_gold_run_records_one_row(spark, small_tables):
         assert row["rows_out"] == gold.hourly(spark, small_tables).count()
 
 
+def test_landed_months_read_back_as_published(spark, small_tables):
+    root = work_dir(spark, "test-bronze")
+    raws = common.raw_feeds(spark, small_tables)
+    land_units(raws, [("green", 2024, 1), ("green", 2024, 2)], root)
+    landed = read_bronze_feed(spark, root, "green", 2024)
+    published = scan_raw_feed(raws["green"].filter("month <= 2"), "green", 2024)
+    assert landed.count() > 0
+    assert landed.select(published.columns).exceptAll(published).isEmpty()
+    assert published.exceptAll(landed.select(published.columns)).isEmpty()
+
+
+def test_gold_run_takes_time(spark, small_tables):
+    book = Ledger(spark, work_dir(spark, "test-ledger"))
+    run = run_build_gold(
+        spark, common.silver(spark, small_tables), common.table(spark, small_tables, "dim_location"),
+        GoldTarget(path=f"{work_dir(spark, 'test-gold')}/fact"), book, "timed-run", CLOCK,
+    )
+    row = book.read().first()
+    assert run.status == row["status"] == "success"
+    assert row["started_at"] < row["finished_at"]
+
+
 def test_write_gold_replaces_or_appends(spark, small_tables):
     target = f"{work_dir(spark, 'test-gold')}/fact"
     first = gold.write_gold(spark, small_tables, target)
@@ -132,8 +157,9 @@ def test_write_gold_replaces_or_appends(spark, small_tables):
     replaced = gold.write_gold(spark, small_tables, target)
     assert replaced.count() == n
     assert replaced.exceptAll(gold.stamp_created(spark, small_tables)).isEmpty()
-    appended = gold.write_gold(spark, small_tables, target, mode="append")
-    assert appended.count() == 2 * n
+    with pytest.raises(ValueError, match="already has a row"):
+        gold.write_gold(spark, small_tables, target, mode="append")
+    assert read_fact(spark, GoldTarget(path=target)).count() == n
 
 
 def test_silver_rerun_after_stopped_attempt(spark, small_tables):

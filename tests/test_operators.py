@@ -13,10 +13,12 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators import graph, sketches, trip_reports
+from farebox.catalog import analytics, common
+from farebox.operators import graph, models, sketches, trip_reports
 from farebox.operators.dedup import dedup_trips
 from farebox.operators.dimension import clean_zones, upsert_zones
 from farebox.operators.ranking import with_group_rank
@@ -153,6 +155,26 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - v) <= 1e-6 * v
 
 
+def test_pagerank_reports_ranks_that_do_not_settle(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src smallint, dst smallint, w double")
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.pagerank(edges, max_iter=2)
+
+
+def test_missing_tip_counts_as_no_tip(spark, small_tables):
+    yellow = common.raw_feeds(spark, small_tables)["yellow"].withColumn("tip_amount", F.lit(None).cast("double"))
+    labels = {r["label"] for r in models.tip_training_rows(yellow).select("label").distinct().collect()}
+    assert labels == {0.0}
+
+
+def test_every_trip_gets_a_fare_score_row(spark, small_tables):
+    scored = analytics.fare_anomaly_scores(spark, small_tables)
+    trips = common.conformed(spark, small_tables)
+    assert scored.count() == trips.count()
+    without = trips.filter("pickup_datetime is null or dropoff_datetime is null or pu_location_id is null or trip_distance is null or fare_amount is null")
+    assert scored.filter("score is null").count() == without.count()
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(5)
     rows = [silver_row(i, rng.randint(1, 40), rng.randint(1, 40)) for i in range(60)]
