@@ -45,6 +45,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
+# Parts that the pages of one host are split into when they meet their host's path.
+HOST_PARTS = 64
 # Elements that usually hold the article count more.
 FAVOURED = {"article": 3.0, "main": 2.0}
 WORD = re.compile(r"[a-z]+")
@@ -154,6 +156,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     most = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "own_path"))
     winners = counts.withColumn("place", most).filter("place = 1").select("host", F.col("own_path").alias("host_path"))
     kinds = dict(pages.dtypes)
-    return hosted.join(winners, "host", "left").select("page_id", "url", "html", "host_path").mapInPandas(
+    # A host may have most of all pages, so its path is repeated for each part of them.
+    parted = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "host_path").mapInPandas(
         extract, f"page_id {kinds['page_id']}, url string, text string, n_chars long"
     )
