@@ -2,7 +2,8 @@
 
 Replacing the fact keeps the table's definition: over JDBC the rows are
 truncated, not the table dropped, so keys, constraints and indexes survive; a
-Parquet target is rewritten with the declared schema.  Parquet output is
+Parquet target gets a new version with the declared schema, which readers see
+once it is complete (:mod:`farebox.sinks.versions`).  Parquet output is
 range-partitioned and sorted by hour and zone, so min/max statistics let time
 and zone reads skip most files, the role indexes play in a database.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import FACT, FACT_COLUMNS, FACT_GRAIN
-from farebox.sources import files
+from farebox.sinks.versions import current_version, new_version
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ def write_fact(fact: DataFrame, target: GoldTarget, mode: str = "overwrite") ->
     """Replace (``overwrite``) or extend (``append``) the fact table's rows.
 
     An append whose keys the table already holds is refused before anything is written.
+    A Parquet write that stops part-way leaves the earlier rows readable.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported save mode {mode!r}")
@@ -56,13 +58,17 @@ def write_fact(fact: DataFrame, target: GoldTarget, mode: str = "overwrite") ->
     ordered = rows.repartitionByRange("pickup_hour", "pu_location_id").sortWithinPartitions(
         "pickup_hour", "pu_location_id"
     )
-    ordered.write.mode(mode).option("compression", "snappy").parquet(target.path)
+    spark = rows.sparkSession
+    folder = current_version(spark, target.path) if mode == "append" else None
+    save_mode = "append" if folder else "errorifexists"
+    ordered.write.mode(save_mode).option("compression", "snappy").parquet(folder or new_version(spark, target.path))
 
 
 def read_fact(spark: SparkSession, target: GoldTarget) -> DataFrame:
     """The fact table's rows in declared column order."""
     if target.is_jdbc:
         return spark.read.jdbc(target.url, target.table, properties=dict(target.properties)).select(*FACT_COLUMNS)
-    if not files.exists(spark, target.path):
+    folder = current_version(spark, target.path)
+    if folder is None:
         return spark.createDataFrame([], FACT)
-    return spark.read.schema(FACT).parquet(target.path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT).parquet(folder).select(*FACT_COLUMNS)

@@ -2,14 +2,13 @@
 
 Layout::
 
-    {root}/year=YYYY/trip_type=yellow/pickup_date=2024-03-05/part-*.snappy.parquet
-
-A rebuild replaces one year and nothing else: the year folder is written with
-Spark's overwrite save mode, so every day of that year is replaced (a day that
-no longer has trips disappears with it) while other years' folders are never
-touched.  Spark's file commit protocol stages task output under a hidden
-``_temporary`` folder and publishes it only when the job commits, so a stopped
-attempt leaves nothing a reader picks up, and a plain rerun repairs it.
+    {root}/year=YYYY/version=N/trip_type=yellow/pickup_date=2024-03-05/part-*.snappy.parquet
+
+A rebuild replaces one year and nothing else: it writes a new version of the
+year folder, and readers move to it once it is complete
+(:mod:`farebox.sinks.versions`).  A day that no longer has trips is absent from
+the new version, other years' folders are never touched, and a stopped attempt
+leaves the year's earlier trips readable until a plain rerun replaces them.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.schemas import SILVER, SILVER_COLUMNS, SILVER_PARTITIONS
+from farebox.sinks.versions import current_version, new_version
 from farebox.sources import files
 
-
 # Feeds of Silver, in report order.
 SILVER_FEEDS = ("yellow", "green")
 
@@ -33,10 +32,9 @@ def year_path(root: str, year: int) -> str:
 def write_silver_year(silver: DataFrame, root: str, year: int) -> None:
     """Replace year ``year`` of Silver with ``silver`` (rows already limited to that year)."""
     (
-        silver.write.mode("overwrite")
-        .option("compression", "snappy")
+        silver.write.option("compression", "snappy")
         .partitionBy(*SILVER_PARTITIONS)
-        .parquet(year_path(root, year))
+        .parquet(new_version(silver.sparkSession, year_path(root, year)))
     )
 
 
@@ -44,19 +42,25 @@ def write_silver_year(silver: DataFrame, root: str, year: int) -> None:
 # still reads with the fixed types.
 _ON_DISK = T.StructType(
     [f for f in SILVER.fields if f.name not in SILVER_PARTITIONS]
-    + [T.StructField("year", T.IntegerType())]
+    + [T.StructField("year", T.IntegerType()), T.StructField("version", T.IntegerType())]
     + [f for f in SILVER.fields if f.name in SILVER_PARTITIONS]
 )
 
 
+def _read_years(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame | None:
+    """The current version of the given years (default: all), None when none is written."""
+    if years is None:
+        found = files.glob(spark, f"{root.rstrip('/')}/year=*")
+        years = sorted(int(e.path.rstrip("/").rsplit("year=", 1)[1]) for e in found)
+    folders = [current_version(spark, year_path(root, y)) for y in years]
+    written = [f for f in folders if f]
+    return spark.read.schema(_ON_DISK).option("basePath", root).parquet(*written) if written else None
+
+
 def read_silver(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
     """All Silver trips (or the given years) in the fixed 13-column order."""
-    if not files.exists(spark, root) or not files.glob(spark, f"{root.rstrip('/')}/year=*"):
-        return spark.createDataFrame([], SILVER)
-    df = spark.read.schema(_ON_DISK).option("basePath", root).parquet(root)
-    if years is not None:
-        df = df.filter(F.col("year").isin(list(years)))
-    return df.select(*SILVER_COLUMNS)
+    stored = _read_years(spark, root, years)
+    return spark.createDataFrame([], SILVER) if stored is None else stored.select(*SILVER_COLUMNS)
 
 
 def partition_counts(spark: SparkSession, root: str, year: int) -> DataFrame:
@@ -68,8 +72,6 @@ def partition_counts(spark: SparkSession, root: str, year: int) -> DataFrame:
     )
 
 
-
-
 def partition_sizes(spark: SparkSession, root: str, year: int) -> DataFrame:
     """Rows, files and bytes of every (feed, day) folder of one Silver year, empty days included.
 
@@ -91,9 +93,9 @@ def partition_sizes(spark: SparkSession, root: str, year: int) -> DataFrame:
 
 
 def _folder_sizes(spark: SparkSession, root: str, year: int) -> DataFrame:
-    if not files.exists(spark, year_path(root, year)):
+    on_disk = _read_years(spark, root, [year])
+    if on_disk is None:
         return spark.createDataFrame([], "trip_type string, pickup_date date, rows bigint, files bigint, bytes bigint")
-    on_disk = spark.read.schema(_ON_DISK).option("basePath", root).parquet(root).filter(F.col("year") == year)
     per_file = on_disk.groupBy(
         "trip_type", "pickup_date", F.col("_metadata.file_path").alias("_path")
     ).agg(F.count(F.lit(1)).alias("_rows"), F.max("_metadata.file_size").alias("_bytes"))

@@ -14,7 +14,7 @@ from farebox.plans.jobs import run_build_gold
 from farebox.plans.landing import land_units, missing_units, plan_units
 from farebox.plans.silver import build_silver as silver_plan
 from farebox.session import work_dir
-from farebox.sinks.gold_store import GoldTarget, read_fact
+from farebox.sinks.gold_store import GoldTarget, read_fact, write_fact
 from farebox.sinks.ledger import ERROR_LIMIT, Ledger, LedgerError, RunRecord
 from farebox.sinks.silver_store import read_silver, write_silver_year
 from farebox.sources.bronze import read_bronze_feed, scan_raw_feed
@@ -177,6 +177,32 @@ def test_silver_rerun_after_stopped_attempt(spark, small_tables):
     assert rebuilt.exceptAll(expected).isEmpty() and expected.exceptAll(rebuilt).isEmpty()
 
 
+def dying_in_last_stage(df):
+    """The same rows, but every task fails while it writes."""
+    return df.filter(F.when(F.rand(1) >= 0, F.raise_error(F.lit("write stopped"))).otherwise(F.lit(True)))
+
+
+def test_stopped_rewrites_leave_the_earlier_rows(spark, small_tables):
+    root = work_dir(spark, "test-silver")
+    before = trips.build_silver_at(spark, small_tables, root).count()
+    with pytest.raises(Exception, match="write stopped"):
+        write_silver_year(dying_in_last_stage(common.silver(spark, small_tables)), root, 2024)
+    assert read_silver(spark, root).count() == before > 0
+
+    target = GoldTarget(path=f"{work_dir(spark, 'test-gold')}/fact")
+    facts = gold.write_gold(spark, small_tables, target.path)
+    before = facts.count()
+    with pytest.raises(Exception, match="write stopped"):
+        write_fact(dying_in_last_stage(facts), target)
+    assert read_fact(spark, target).count() == before > 0
+    # A later rewrite is not held up by the stopped one, and an append adds to it.
+    some, rest = facts.filter("trip_type = 'green'"), facts.filter("trip_type = 'yellow'")
+    write_fact(some, target)
+    write_fact(rest, target, mode="append")
+    assert read_fact(spark, target).exceptAll(facts).isEmpty()
+    assert read_fact(spark, target).count() == before
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_odd_tables_build_silver_without_repeated_keys(spark, data_dir, table_set):
     silver = common.silver(spark, os.path.join(data_dir, table_set))
@@ -188,6 +214,7 @@ def test_odd_tables_build_silver_without_repeated_keys(spark, data_dir, table_se
 def test_silver_partition_sizes_match_folders_on_disk(spark):
     from farebox.schemas import SILVER
     from farebox.sinks.silver_store import partition_sizes, year_path
+    from farebox.sinks.versions import current_version
 
     def trip(i, trip_type, day):
         start = dt.datetime(2024, 1, day, 8, 0) + dt.timedelta(minutes=i)
@@ -206,7 +233,8 @@ def test_silver_partition_sizes_match_folders_on_disk(spark):
     for r in rows:
         expected_rows[(r[0], r[12])] = expected_rows.get((r[0], r[12]), 0) + 1
     for key, row in got.items():
-        folder = f"{year_path(root, 2024)}/trip_type={key[0]}/pickup_date={key[1].isoformat()}"
+        year_folder = current_version(spark, year_path(root, 2024)).removeprefix("file:")
+        folder = f"{year_folder}/trip_type={key[0]}/pickup_date={key[1].isoformat()}"
         parts = [f for f in os.listdir(folder) if f.endswith(".parquet")] if os.path.isdir(folder) else []
         size = sum(os.path.getsize(os.path.join(folder, f)) for f in parts)
         assert (row["rows"], row["files"], row["bytes"]) == (expected_rows.get(key, 0), len(parts), size)
