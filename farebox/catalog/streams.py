@@ -1,29 +1,25 @@
 """Streaming jobs over the feed tables: Silver, the hourly fact and quality counts kept up to date.
 
-The feed tables are first landed into Bronze as monthly files by the landing
-job; the streams then read those files as they appear.  Each job lands part of
-the year, runs its query, stops it part-way, lands the rest and restarts the
-query from its checkpoint, the way a long-running stream meets new files,
-stops and restarts.  The results are then read back from the stream's sink.
+The feed tables are landed into Bronze as monthly files, half a year at a time.
+After each landing the jobs run again and go on from their checkpoints, as they
+would on a schedule.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.catalog.common import YEAR, raw_feeds
-from farebox.plans import jobs
 from farebox.plans.landing import land_units
-from farebox.schemas import SILVER, SILVER_COLUMNS
-from farebox.session import pin_utc, work_dir
+from farebox.session import work_dir
 from farebox.streaming import jobs as streams
 
-# Months landed before the first start of a stream; the rest arrive before the restart.
-FIRST_MONTHS = range(1, 7)
-LATER_MONTHS = range(7, 13)
-# Lateness bound of the watermarked rollup.
-LATENESS = "2 hours"
+LANDINGS = (range(1, 7), range(7, 13))
+
+log = logging.getLogger(__name__)
 
 
 def _raw_schema(raw: DataFrame) -> T.StructType:
@@ -31,7 +27,8 @@ def _raw_schema(raw: DataFrame) -> T.StructType:
 
 
 def _land(raws: dict[str, DataFrame], root: str, months) -> None:
-    results = land_units(raws, [(feed, YEAR, m) for feed in raws for m in months], root)
+    """Land the months one after the other, so that the streams meet them in this order."""
+    results = land_units(raws, [(feed, YEAR, m) for m in months for feed in raws], root, parallelism=1)
     failed = [r for r in results if r.status == "failed"]
     if failed:
         raise RuntimeError(f"landing failed for {len(failed)} units: {failed[0].error}")
@@ -42,54 +39,45 @@ def _raw_streams(spark: SparkSession, raws: dict[str, DataFrame], bronze: str) -
 
 
 def stream_silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver maintained by the streaming job after every 2024 file arrived, with a stop on the way."""
-    pin_utc(spark)
+    """Silver as the streaming job keeps it, after every 2024 file arrived."""
     base = work_dir(spark, "stream-silver")
     raws = raw_feeds(spark, tables_dir)
-    bronze, silver_root, checkpoint = f"{base}/bronze", f"{base}/silver", f"{base}/checkpoint"
-    _land(raws, bronze, FIRST_MONTHS)
-    streams.run_silver_stream(spark, _raw_streams(spark, raws, bronze), silver_root, checkpoint, YEAR,
-                              stop_after_batches=2)
-    _land(raws, bronze, LATER_MONTHS)
-    streams.run_silver_stream(spark, _raw_streams(spark, raws, bronze), silver_root, checkpoint, YEAR)
-    return spark.read.schema(SILVER).parquet(silver_root).select(*SILVER_COLUMNS)
-
-
-def _silver_on_disk(spark: SparkSession, tables_dir: str, base: str) -> str:
-    root = f"{base}/silver"
-    jobs.run_build_silver(spark, raw_feeds(spark, tables_dir), root, YEAR)
-    return root
+    for months in LANDINGS:
+        _land(raws, f"{base}/bronze", months)
+        streams.run_silver_stream(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/silver", f"{base}/checkpoint", YEAR)
+    return streams.read_streamed_silver(spark, f"{base}/silver")
 
 
 def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly fact maintained from the Silver file stream, stopped once and resumed."""
-    pin_utc(spark)
+    """The hourly fact as it follows streaming Silver, after every 2024 file arrived."""
     base = work_dir(spark, "stream-hourly")
-    root = _silver_on_disk(spark, tables_dir, base)
-    table, checkpoint = f"{base}/fact", f"{base}/checkpoint"
-    streams.run_hourly_stream(streams.silver_file_stream(spark, root), table, checkpoint, stop_after_batches=2)
-    streams.run_hourly_stream(streams.silver_file_stream(spark, root), table, checkpoint)
-    return streams.read_maintained(spark, table)
+    raws = raw_feeds(spark, tables_dir)
+    silver, fact = f"{base}/silver", f"{base}/fact"
+    for months in LANDINGS:
+        _land(raws, f"{base}/bronze", months)
+        streams.run_silver_stream(_raw_streams(spark, raws, f"{base}/bronze"), silver, f"{base}/silver-checkpoint", YEAR)
+        streams.run_hourly_stream(spark, silver, fact, f"{base}/fact-checkpoint")
+    return streams.read_maintained(spark, fact)
 
 
 def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours finalised by the watermarked rollup over the Silver file stream."""
-    pin_utc(spark)
-    base = work_dir(spark, "stream-watermark")
-    root = _silver_on_disk(spark, tables_dir, base)
-    out, checkpoint = f"{base}/hours", f"{base}/checkpoint"
-    streams.run_watermarked_stream(streams.silver_file_stream(spark, root), out, checkpoint, LATENESS)
-    return spark.read.parquet(out)
+    """Hours of 2024 that are final: no trip within the lateness bound can still change them."""
+    base = work_dir(spark, "stream-final-hours")
+    raws = raw_feeds(spark, tables_dir)
+    for months in LANDINGS:
+        _land(raws, f"{base}/bronze", months)
+        late = streams.run_final_hours(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/hours",
+                                       f"{base}/checkpoint", YEAR)
+        if late:
+            log.warning("%d trips came more than %s late and are in no hour", late, streams.LATENESS)
+    return spark.read.parquet(f"{base}/hours")
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-feed, per-rule rejection counts kept by the raw feed streams, stopped once and resumed."""
-    pin_utc(spark)
+    """Per-feed, per-rule rejection counts as the raw feed streams keep them."""
     base = work_dir(spark, "stream-quality")
     raws = raw_feeds(spark, tables_dir)
-    bronze, table, checkpoint = f"{base}/bronze", f"{base}/counts", f"{base}/checkpoint"
-    _land(raws, bronze, FIRST_MONTHS)
-    streams.run_quality_stream(_raw_streams(spark, raws, bronze), table, checkpoint, YEAR, stop_after_batches=2)
-    _land(raws, bronze, LATER_MONTHS)
-    streams.run_quality_stream(_raw_streams(spark, raws, bronze), table, checkpoint, YEAR)
-    return streams.read_latest_counts(spark, table)
+    for months in LANDINGS:
+        _land(raws, f"{base}/bronze", months)
+        streams.run_quality_stream(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/counts", f"{base}/checkpoint", YEAR)
+    return streams.read_latest_counts(spark, f"{base}/counts")

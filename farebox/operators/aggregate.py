@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,18 @@ from farebox.functions import hour_of, timestamp_lit
 from farebox.schemas import FACT_COLUMNS, HOURLY
 
 
+def hourly_measures() -> list[Column]:
+    """The six measures of the hourly fact, for a group of trips."""
+    return [
+        F.count(F.lit(1)).try_cast(T.IntegerType()).alias("trip_count"),
+        F.sum("passenger_count").try_cast(T.IntegerType()).alias("total_passengers"),
+        F.sum("fare_amount").alias("sum_fare_amount"),
+        F.sum("tip_amount").alias("sum_tip_amount"),
+        F.sum("trip_distance").alias("sum_trip_distance"),
+        F.avg("trip_duration_s").cast(T.DoubleType()).alias("avg_trip_duration_s"),
+    ]
+
+
 def hourly_rollup(silver: DataFrame) -> DataFrame:
     """One row per (pickup hour, pickup zone, vendor, feed) with six measures.
 
@@ -30,14 +42,7 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
         "pu_location_id",
         "vendor_id",
         "trip_type",
-    ).agg(
-        F.count(F.lit(1)).try_cast(T.IntegerType()).alias("trip_count"),
-        F.sum("passenger_count").try_cast(T.IntegerType()).alias("total_passengers"),
-        F.sum("fare_amount").alias("sum_fare_amount"),
-        F.sum("tip_amount").alias("sum_tip_amount"),
-        F.sum("trip_distance").alias("sum_trip_distance"),
-        F.avg("trip_duration_s").cast(T.DoubleType()).alias("avg_trip_duration_s"),
-    )
+    ).agg(*hourly_measures())
     return agg.select(*HOURLY.fieldNames())
 
 

@@ -1,40 +1,39 @@
 """Streaming versions of the Silver build, the hourly rollup and the quality counts.
 
-Sources are file streams over Bronze (monthly feed files) or Silver; every
-query keeps its progress in a checkpoint folder, so a stopped query restarts
-from its last committed batch without loss or doubling.
-
-* Silver: each micro-batch is conformed, filtered and de-duplicated, then
-  merged with the Silver days it touches (``foreachBatch``).  Because the
-  survivor is a minimum, merging batch by batch gives the same rows as one
-  build over all files, in any arrival order or batch size; re-running a batch
-  after a failure rewrites the same days with the same rows.
-* Hourly rollup: a stateful streaming aggregation in update mode; each batch
-  appends its changed groups to a change folder and the maintained fact is
-  the latest value per group.  No watermark, so no row is ever dropped for
-  lateness.
-* Hourly rollup with watermark: event-time windows finalised once the
-  watermark passes them; rows arriving later than the bound are dropped.
+The raw feeds are file streams over Bronze.  Every query processes what has
+arrived since its last run and stops; its checkpoint says where to go on, also
+after a run that failed part-way, so no file is lost or taken twice.
+
+* Silver: clean trips are appended as they arrive, repeats included, through
+  Spark's file sink, which shows readers only what a finished batch wrote.  The
+  survivor of repeated trips is chosen when Silver is read.  As it is a minimum,
+  the result equals one build over all files, in any arrival order.
+* Hourly fact: follows the appended trips.  Each batch works out the days it
+  touches from all trips stored so far, so a repeat never counts twice, and
+  appends their groups to a change folder; a group's latest value counts.
+* Finalised hours: event-time windows, written once no trip within the lateness
+  bound can change them; trips arriving later are dropped and counted.
 * Quality counts: a running aggregation of per-rule failures per feed.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from farebox.functions import count_where, hour_of, is_true
+from farebox.functions import count_where, is_true
+from farebox.operators.aggregate import hourly_measures, hourly_rollup
 from farebox.operators.conform import FEEDS, conform, union_feeds
 from farebox.operators.dedup import dedup_trips
 from farebox.operators.derive import with_duration, with_pickup_date
 from farebox.operators.quality import RULE_NAMES, RULES, apply_rules, unpivot_rule_counts
-from farebox.schemas import FACT_GRAIN, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS, TRIP_KEY
-from farebox.sources import files
-from farebox.session import materialize
+from farebox.schemas import FACT_GRAIN, HOURLY, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS, TRIP_KEY
+
+# How long a finalised hour waits for late trips.  Feeds arrive as monthly files, so a trip may
+# come a whole month after one that is in the same file.
+LATENESS = "32 days"
 
 
 def raw_feed_stream(spark: SparkSession, bronze_root: str, feed: str, schema: T.StructType,
@@ -52,61 +51,22 @@ def raw_feed_stream(spark: SparkSession, bronze_root: str, feed: str, schema: T.
     )
 
 
-def run_stream(writer: DataStreamWriter, stop_after_batches: int | None = None) -> None:
-    """Run a query until it has caught up (``availableNow``), or stop it early.
-
-    With ``stop_after_batches`` the query runs on a processing-time trigger and is
-    stopped once that many batches with input have completed (or once it is
-    idle), the way an operator or a failure stops a long-running stream;
-    starting it again from the same checkpoint resumes after the last
-    committed batch.
-    """
-    if stop_after_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    try:
-        while query.isActive:
-            progress = query.recentProgress
-            with_input = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-            idle = any(p.get("numInputRows", 0) == 0 for p in progress[1:])
-            if with_input >= stop_after_batches or idle:
-                break
-            time.sleep(0.2)
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        query.stop()
+def catch_up(writer: DataStreamWriter) -> int:
+    """Run a query over all input that has arrived, then stop; returns the rows it dropped as late."""
+    query = writer.trigger(availableNow=True).start()
+    late: dict[int, int] = {}
+    finished = False
+    while not finished:
+        # Spark keeps the progress of the last 100 batches only.
+        finished = query.awaitTermination(5)
+        for p in query.recentProgress:
+            late[p["batchId"]] = sum(s["numRowsDroppedByWatermark"] for s in p["stateOperators"])
+    return sum(late.values())
 
 
 # ------------------------------------------------------------------ Silver
 
 
-def _merge_into_silver(spark: SparkSession, silver_root: str, year: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = dedup_trips(batch, TRIP_KEY)
-        days = new.select(*SILVER_PARTITIONS).distinct()
-        if files.exists(spark, silver_root):
-            existing = spark.read.schema(SILVER).parquet(silver_root).select(*SILVER_COLUMNS)
-            # Only the days this batch touches are read and rewritten.
-            existing = existing.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
-            merged = dedup_trips(existing.unionByName(new), TRIP_KEY)
-        else:
-            merged = new
-        # Materialise before replacing the days it was read from.
-        merged = materialize(merged.select(*SILVER_COLUMNS), "silver-merge")
-        (
-            merged.hint("rebalance", *SILVER_PARTITIONS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy(*SILVER_PARTITIONS)
-            .parquet(silver_root)
-        )
-
-    return merge
-
-
 def clean_stream(raw_streams: dict[str, DataFrame], year: int) -> DataFrame:
     """Conformed, rule-checked trips with duration and pickup date, from raw feed streams."""
     feeds = [conform(s.filter(F.col("year") == year), FEEDS[name]) for name, s in raw_streams.items()]
@@ -116,54 +76,46 @@ def clean_stream(raw_streams: dict[str, DataFrame], year: int) -> DataFrame:
     return apply_rules(trips, year, ["duration"]).select(*SILVER_COLUMNS)
 
 
-def run_silver_stream(spark: SparkSession, raw_streams: dict[str, DataFrame], silver_root: str,
-                      checkpoint: str, year: int = 2024, stop_after_batches: int | None = None) -> None:
-    """Process the available feed files into Silver, then stop (see :func:`run_stream`)."""
-    writer = (
-        clean_stream(raw_streams, year).writeStream
-        .foreachBatch(_merge_into_silver(spark, silver_root, year))
+def run_silver_stream(raw_streams: dict[str, DataFrame], silver_root: str, checkpoint: str, year: int = 2024) -> None:
+    """Append the clean trips of newly arrived feed files to ``silver_root``."""
+    catch_up(
+        clean_stream(raw_streams, year).writeStream.format("parquet")
+        .partitionBy(*SILVER_PARTITIONS)
+        .option("compression", "snappy")
+        .option("path", silver_root)
         .option("checkpointLocation", checkpoint)
     )
-    run_stream(writer, stop_after_batches)
 
 
-# ------------------------------------------------------------------ hourly rollup
+def read_streamed_silver(spark: SparkSession, silver_root: str, days: list | None = None) -> DataFrame:
+    """Silver as appended so far: one survivor per trip, of all days or the given pickup days."""
+    arrived = spark.read.schema(SILVER).parquet(silver_root)
+    if days is not None:
+        arrived = arrived.filter(F.col("pickup_date").isin(days))
+    return dedup_trips(arrived.select(*SILVER_COLUMNS), TRIP_KEY)
 
 
-def hourly_stream(silver_stream: DataFrame) -> DataFrame:
-    """The hourly rollup as a streaming aggregation (same measures and types as the batch rollup)."""
-    agg = silver_stream.groupBy(
-        hour_of(F.col("pickup_datetime")).alias("pickup_hour"), "pu_location_id", "vendor_id", "trip_type"
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("passenger_count").alias("_p"),
-        F.sum("fare_amount").alias("sum_fare_amount"),
-        F.sum("tip_amount").alias("sum_tip_amount"),
-        F.sum("trip_distance").alias("sum_trip_distance"),
-        F.avg("trip_duration_s").cast("double").alias("avg_trip_duration_s"),
-    )
-    return agg.select(
-        *FACT_GRAIN,
-        F.col("_n").try_cast("int").alias("trip_count"),
-        F.col("_p").try_cast("int").alias("total_passengers"),
-        "sum_fare_amount", "sum_tip_amount", "sum_trip_distance", "avg_trip_duration_s",
-    )
+# ------------------------------------------------------------------ hourly rollup
 
 
-def _append_changes(table_path: str):
-    """Write each batch's changed groups to their own ``batch_id=N`` folder.
+def run_hourly_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
+                      files_per_batch: int = 1000) -> None:
+    """Bring the hourly fact at ``table_path`` up to date with the trips appended to ``silver_root``.
 
-    Rewriting one batch's folder is idempotent, so a batch replayed after a
-    failure replaces its own earlier output; nothing already published is ever
-    rewritten in place.
+    Each batch writes its own ``batch_id=N`` folder, so a batch that runs again
+    after a failure replaces only what it wrote itself.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("compression", "snappy").parquet(
+        # Partition values: at most one per day of the year.
+        days = [r["pickup_date"] for r in batch.select("pickup_date").distinct().collect()]
+        touched = read_streamed_silver(batch.sparkSession, silver_root, days)
+        hourly_rollup(touched).write.mode("overwrite").option("compression", "snappy").parquet(
             f"{table_path.rstrip('/')}/batch_id={batch_id}"
         )
 
-    return publish
+    arrivals = spark.readStream.schema(SILVER).option("maxFilesPerTrigger", files_per_batch).parquet(silver_root)
+    catch_up(arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def read_maintained(spark: SparkSession, table_path: str, grain: list[str] = FACT_GRAIN) -> DataFrame:
@@ -178,56 +130,31 @@ def read_maintained(spark: SparkSession, table_path: str, grain: list[str] = FAC
     return changes.groupBy(*grain).agg(latest).select(*grain, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def silver_file_stream(spark: SparkSession, silver_root: str, files_per_batch: int = 50) -> DataFrame:
-    """Silver files as a stream, in Silver column order."""
-    return (
-        spark.readStream.schema(SILVER)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(silver_root)
-        .select(*SILVER_COLUMNS)
-    )
-
-
-def run_hourly_stream(silver_stream: DataFrame, table_path: str, checkpoint: str,
-                      stop_after_batches: int | None = None) -> None:
-    """Maintain the hourly fact at ``table_path`` from a Silver stream (see :func:`run_stream`)."""
-    writer = (
-        hourly_stream(silver_stream).writeStream.outputMode("update")
-        .foreachBatch(_append_changes(table_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    run_stream(writer, stop_after_batches)
+def final_hours(trips: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Hourly rollup of a trip stream, each hour given out once ``lateness`` has passed.
 
-
-def hourly_watermarked(silver_stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Hourly rollup finalised after ``lateness``; rows later than that are dropped."""
-    agg = silver_stream.withWatermark("pickup_datetime", lateness).groupBy(
+    Of repeated trips the first to arrive counts.
+    """
+    once = trips.withWatermark("pickup_datetime", lateness).dropDuplicatesWithinWatermark(TRIP_KEY)
+    hours = once.groupBy(
         F.window("pickup_datetime", "1 hour").alias("_w"), "pu_location_id", "vendor_id", "trip_type"
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("passenger_count").alias("_p"),
-        F.sum("fare_amount").alias("sum_fare_amount"),
-        F.sum("tip_amount").alias("sum_tip_amount"),
-        F.sum("trip_distance").alias("sum_trip_distance"),
-        F.avg("trip_duration_s").cast("double").alias("avg_trip_duration_s"),
-    )
-    return agg.select(
-        F.col("_w.start").alias("pickup_hour"), "pu_location_id", "vendor_id", "trip_type",
-        F.col("_n").try_cast("int").alias("trip_count"), F.col("_p").try_cast("int").alias("total_passengers"),
-        "sum_fare_amount", "sum_tip_amount", "sum_trip_distance", "avg_trip_duration_s",
-    )
+    ).agg(*hourly_measures())
+    return hours.withColumn("pickup_hour", F.col("_w.start")).select(*HOURLY.fieldNames())
 
 
-def run_watermarked_stream(silver_stream: DataFrame, out_path: str, checkpoint: str,
-                           lateness: str = "2 hours") -> None:
-    """Append finalised hours to ``out_path`` (the exactly-once Parquet file sink), then stop when caught up."""
-    writer = (
-        hourly_watermarked(silver_stream, lateness).writeStream.outputMode("append")
+def run_final_hours(raw_streams: dict[str, DataFrame], out_path: str, checkpoint: str, year: int = 2024,
+                    lateness: str = LATENESS) -> int:
+    """Append newly final hours to ``out_path``; returns how many trips came too late to count.
+
+    Files must arrive in the order of their months: a later month moves the
+    bound on for all feeds.
+    """
+    return catch_up(
+        final_hours(clean_stream(raw_streams, year), lateness).writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
     )
-    run_stream(writer)
 
 
 # ------------------------------------------------------------------ quality counts
@@ -243,8 +170,8 @@ def quality_counts_stream(raw_streams: dict[str, DataFrame], year: int) -> DataF
     )
 
 
-def run_quality_stream(raw_streams: dict[str, DataFrame], table_path: str, checkpoint: str, year: int = 2024,
-                       stop_after_batches: int | None = None) -> None:
+def run_quality_stream(raw_streams: dict[str, DataFrame], table_path: str, checkpoint: str,
+                       year: int = 2024) -> None:
     """Publish the running per-rule counts after every batch (complete output, one row per rule).
 
     Each batch's counts go to their own ``batch_id=N`` folder, so a replayed
@@ -259,7 +186,7 @@ def run_quality_stream(raw_streams: dict[str, DataFrame], table_path: str, check
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    run_stream(writer, stop_after_batches)
+    catch_up(writer)
 
 
 def read_latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
