@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.catalog.common import CLOCK, YEAR, raw_feeds, table
 from farebox.operators import ledger_reports
+from farebox.operators.overlap import concurrent_runs
 from farebox.operators.serving import run_history as history
 from farebox.plans import jobs
 from farebox.plans.landing import bronze_listing, ingest_months
@@ -115,10 +116,9 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history(table(spark, tables_dir, "pipeline_runs"), HISTORY_DAG, HISTORY_K)
 
 
-def run_history_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every run of the quarterly aggregation DAG, newest first."""
-    return history(table(spark, tables_dir, "pipeline_runs"), HISTORY_DAG)
-
+def concurrent_runs_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of one DAG that were active at the same time, which its schedule forbids."""
+    return concurrent_runs(table(spark, tables_dir, "pipeline_runs"))
 
 
 # Reference SQL (DuckDB over the input tables) for the ledger reports.  Ledger
@@ -143,3 +143,15 @@ FROM pipeline_runs WHERE finished_at IS NOT NULL GROUP BY ALL
 LATEST_QUARTERLY_RUNS_SQL = f"""
 SELECT * FROM pipeline_runs WHERE dag_id = '{HISTORY_DAG}' ORDER BY started_at DESC, run_id ASC LIMIT {HISTORY_K}
 """
+CONCURRENT_RUNS_SQL = """
+WITH r AS (SELECT dag_id, started_at AS a, finished_at AS b FROM pipeline_runs WHERE finished_at > started_at),
+t AS (SELECT DISTINCT dag_id, unnest([a, b]) AS instant FROM r),
+steps AS (SELECT dag_id, instant, lead(instant) OVER (PARTITION BY dag_id ORDER BY instant) AS until FROM t),
+levels AS (SELECT s.dag_id, s.instant, s.until, count(r.a) AS n
+           FROM steps s LEFT JOIN r ON r.dag_id = s.dag_id AND r.a <= s.instant AND s.instant < r.b GROUP BY ALL),
+peaks AS (SELECT dag_id, max(n) AS peak, arg_min(instant, (-n, instant)) AS peak_from,
+                 coalesce(sum(epoch_us(until) - epoch_us(instant)) FILTER (n > 1), 0) / 1e6 AS secs FROM levels GROUP BY ALL)
+SELECT dag_id, count(*) AS runs, count_if(finished_at IS NULL) AS unfinished_runs, coalesce(any_value(peak), 0) AS peak_runs,
+       any_value(peak_from) AS peak_from, coalesce(any_value(secs), 0) AS overlap_seconds
+FROM pipeline_runs LEFT JOIN peaks USING (dag_id) GROUP BY dag_id
+"""

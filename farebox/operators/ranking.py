@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from farebox.session import materialize
 
 
@@ -22,12 +23,13 @@ def with_group_rank(df: DataFrame, group: list[str], order: list[Column | str],
                     total: str = "_total") -> DataFrame:
     """Add ``rank`` (1-based position inside the group in ``order``) and ``total`` (group size).
 
-    Rows that tie on the order get distinct consecutive ranks.  The sorted rows
+    Rows that tie on the order get distinct consecutive ranks; a hash of the
+    whole row spreads them over tasks.  The sorted rows
     are written once to the shared checkpoint folder, so the counting pass
     and the numbering pass see the same partitions, and a lost executor does
     not send the job back to the sort.
     """
-    ordered = materialize(df.orderBy(*group, *order).select(
+    ordered = materialize(df.orderBy(*group, *order, F.xxhash64(*df.columns)).select(
         "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
     ), "ranked")
     per_task = ordered.groupBy(*group, "_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_first"))
@@ -38,14 +40,14 @@ def with_group_rank(df: DataFrame, group: list[str], order: list[Column | str],
         F.sum("_n").over(Window.partitionBy(*group)).alias(total),
     )
     # One row per (group, task) pair.  The sort makes every task a contiguous
-    # range of groups, so there are at most groups + tasks pairs: callers rank
-    # inside a bounded set of groups (such as zones, a smallint key).
+    # range of groups, so there are at most groups + tasks pairs.  Spark
+    # broadcasts them when they are few enough.
     offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_p").alias("_o_p"), "_first",
                              "_offset", total)
     # Null group values form a group of their own, as in groupBy.
     cond = reduce(lambda a, b: a & b, [ordered[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group],
                   ordered["_p"] == offsets["_o_p"])
-    joined = ordered.join(F.broadcast(offsets), cond, "inner")
+    joined = ordered.join(offsets, cond, "inner")
     position = (F.col("_offset") + F.col("_m") - F.col("_first") + 1).cast("bigint")
     return joined.select(*[ordered[c] for c in df.columns], position.alias(rank),
                          F.col(total).cast("bigint").alias(total))

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.ranking import with_group_rank
 
 
-def _middle(ranked: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """The mean of the one or two middle ranks of each group: its median."""
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.floor(F.col("_total") / 2) + 1
-    middle = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(F.col(group)).agg(F.avg(value).alias(name))
+def _middle() -> Column:
+    """True for the one or two middle ranks of a group, whose mean is its median."""
+    return F.col("_rank").isin(F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1)
 
 
-def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, median)``: the middle value of each group, the mean of the two middle ones when even.
+def group_medians(df: DataFrame, group: list[str], value: str, name: str = "median") -> DataFrame:
+    """Per group: ``trips``, its rows with a non-null ``value``, and their exact median.
 
-    Null values are ignored.  Ranks come from :func:`with_group_rank`, which
-    splits a large group across tasks; only the one or two middle rows of each
-    group survive to the final aggregation.
+    Ranks come from :func:`with_group_rank`, which splits a large group across
+    tasks; only its one or two middle rows reach the final aggregation.
     """
-    pairs = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    return _middle(with_group_rank(pairs, ["_g"], ["_v"]), "_g", "_v", "median").withColumnRenamed("_g", group)
+    ranked = with_group_rank(df.filter(F.col(value).isNotNull()), group, [value])
+    return ranked.filter(_middle()).groupBy(*group).agg(F.first("_total").alias("trips"), F.avg(value).alias(name))
 
 
 def with_group_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
@@ -37,7 +33,7 @@ def with_group_median(df: DataFrame, group: str, value: str, name: str = "median
     as a zone id) so they broadcast.
     """
     ranked = with_group_rank(df.filter(F.col(value).isNotNull()), [group], [F.col(value).cast("double")])
-    medians = _middle(ranked, group, value, name).withColumnRenamed(group, "_median_group")
+    medians = ranked.filter(_middle()).groupBy(F.col(group).alias("_median_group")).agg(F.avg(value).alias(name))
     joined = ranked.join(F.broadcast(medians), ranked[group].eqNullSafe(F.col("_median_group")))
     return joined.select(*df.columns, name)
 

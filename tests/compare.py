@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("yellow_trips", "green_trips", "taxi_zones", "dim_location", "bronze_files", "pipeline_runs")
+TABLES = ("yellow_trips", "green_trips", "taxi_zones", "dim_location", "bronze_files", "pipeline_runs",
+          "yellow_trips_2023", "green_trips_2023")
 
 
 def _norm(value):
@@ -21,6 +22,8 @@ def _norm(value):
         return round(float(value), 6)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from farebox.catalog import common, gold, landing, ledger, reports, trips
+from farebox.catalog import common, gold, landing, ledger, planning, reports, trips
 
 CASES = {
     "conform_yellow": (trips.conform_yellow, trips.CONFORMED_YELLOW_SQL),
@@ -57,6 +57,12 @@ CASES = {
     "avg_speed_by_zone_hour": (reports.avg_speed_by_zone_hour, reports.SPEED_SQL),
     "fare_per_mile_outliers": (reports.fare_per_mile_outliers, reports.FARE_PER_MILE_OUTLIERS_SQL),
     "rolling_zone_features": (reports.rolling_zone_features, reports.ROLLING_FEATURES_SQL),
+    "route_fare_drift_monthly": (planning.route_fare_drift_monthly, planning.ROUTE_FARE_DRIFT_SQL),
+    "zone_idle_hours": (planning.zone_idle_hours, planning.ZONE_IDLE_HOURS_SQL),
+    "zone_year_over_year": (planning.zone_year_over_year, planning.ZONE_YEAR_OVER_YEAR_SQL),
+    "vehicle_balance_by_zone_hour": (planning.vehicle_balance_by_zone_hour, planning.VEHICLE_BALANCE_SQL),
+    "peak_trips_under_way": (planning.peak_trips_under_way, planning.PEAK_TRIPS_SQL),
+    "concurrent_runs_audit": (ledger.concurrent_runs_audit, ledger.CONCURRENT_RUNS_SQL),
     "dense_hourly_series": (reports.dense_hourly_series, reports.DENSE_SERIES_SQL),
 }
 
