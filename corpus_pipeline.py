@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
         F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")
     ).agg(copies.alias("copies"))
     same = docs["doc_id"].eqNullSafe(mixed["mixed_id"]) & docs["source"].eqNullSafe(mixed["mixed_source"])
-    repeated = F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy")
+    repeated = F.explode(F.array_repeat(F.lit(True), mixed["copies"])).alias("copy")
     return docs.join(mixed, same).select(*(docs[c] for c in docs.columns), repeated).select(*(docs[c] for c in docs.columns))
 
 
