@@ -19,7 +19,9 @@ from farebox.plans.landing import (
     unit_results_frame,
 )
 from farebox.plans.zones import publish_refresh
-from farebox.session import work_dir
+from farebox.session import materialize, work_dir
+from farebox.sinks.versions import new_version
+from farebox.sources import files
 from farebox.sources.tables import table_path
 from farebox.sources.zones import read_zone_table_text
 
@@ -72,22 +74,26 @@ def previous_month(logical: dt.date) -> tuple[int, int]:
 
 
 def monthly_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled monthly run for the catalogue's logical date; returns the landing rows.
+    """Scheduled monthly run for the catalogue's logical date; returns the landing rows."""
+    return ingest_previous_month(spark, tables_dir, work_dir(spark, "monthly"), LOGICAL_DATE)
 
-    Lands the previous month for both feeds, refreshes the zone dimension, and
-    once both succeeded rebuilds Silver for the landed month's year.
+
+def ingest_previous_month(spark: SparkSession, tables_dir: str, root: str, logical: dt.date) -> DataFrame:
+    """Land the month before ``logical`` under ``root``, refresh the zones, then rebuild Silver for its year.
+
+    Silver starts only once both succeeded, and only one run at a time may use ``root``.
     """
-    base = work_dir(spark, "monthly")
-    year, month = previous_month(LOGICAL_DATE)
+    year, month = previous_month(logical)
     ym = f"{year:04d}-{month:02d}"
     raws = raw_feeds(spark, tables_dir)
-    report = ingest(spark, raws, _listing(spark, tables_dir), f"{base}/bronze", ym, ym, FEEDS, TODAY)
-    units = report.units.cache()
-    units.count()
-    zone_text = read_zone_table_text(spark, table_path(tables_dir, "taxi_zones"))
-    publish_refresh(zone_text, table(spark, tables_dir, "dim_location"), CLOCK, f"{base}/dim_location")
-    report.raise_on_failure()
-    jobs.run_build_silver(spark, raws, f"{base}/silver", year)
+    with files.only_run(spark, root):
+        listing = _listing(spark, tables_dir, f"{root}/bronze")
+        report = ingest(spark, raws, listing, f"{root}/bronze", ym, ym, FEEDS, TODAY)
+        units = materialize(report.units, "landed-units")
+        zone_text = read_zone_table_text(spark, table_path(tables_dir, "taxi_zones"))
+        publish_refresh(zone_text, table(spark, tables_dir, "dim_location"), CLOCK, new_version(spark, f"{root}/dim_location"))
+        report.raise_on_failure()
+        jobs.run_build_silver(spark, raws, f"{root}/silver", year)
     return units
 
 

@@ -106,10 +106,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return labels.select(F.col("id").alias("location_id"), F.col("component").cast("smallint").alias("component"))
 
 
-def undirected_strong_edges(silver: DataFrame, min_trips: int = 1) -> DataFrame:
+def undirected_strong_edges(edges: DataFrame, min_trips: int = 1) -> DataFrame:
     """Pairs ``(a, b)`` of distinct zones with at least ``min_trips`` trips between them, both directions added."""
-    pairs = silver.filter(F.col("pu_location_id") != F.col("do_location_id")).select(
-        F.least("pu_location_id", "do_location_id").alias("a"), F.greatest("pu_location_id", "do_location_id").alias("b")
-    )
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("trips"))
-    return counted.filter(F.col("trips") >= min_trips).select("a", "b")
+    pairs = edges.filter("src <> dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    return pairs.agg(F.sum("w").alias("trips")).filter(F.col("trips") >= min_trips).select("a", "b")

@@ -210,7 +210,9 @@ def fare_anomaly_scores(conformed: DataFrame, clean: DataFrame) -> DataFrame:
         OneHotEncoder(inputCols=["_hour"], outputCols=["_hour_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=feats, outputCol="_x", handleInvalid="skip"),
     ])
-    train = fare_model_rows(clean).filter(F.col("_minutes").between(0.5, 360))
+    # Written once: the encoder, the model and the residuals each read it.
+    train = materialize(fare_model_rows(clean).filter(F.col("_minutes").between(0.5, 360)).select(
+        "pu_location_id", "_miles", "_minutes", "_hour", "_fare"), "fare-model-rows")
     fitted_prep = prep.fit(train)
     lr = LinearRegression(featuresCol="_x", labelCol="_fare", loss="huber").fit(fitted_prep.transform(train))
     resid = lr.transform(fitted_prep.transform(train)).select(

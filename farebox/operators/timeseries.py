@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import hour_of, timestamp_lit
+from farebox.session import materialize
 
 
 def hourly_zone_trips(silver: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def dense_hourly_series(silver: DataFrame, year: int) -> DataFrame:
     grid is joined to the sparse counts on (zone, hour).  The grid is bounded
     by zones x 8,784 hours whatever the trip volume.
     """
-    counts = hourly_zone_trips(silver)
+    # Written once: the zones and the counts both come from it.
+    counts = materialize(hourly_zone_trips(silver), "zone-hours")
     zones = counts.select("pu_location_id").distinct()
     grid = zones.select("pu_location_id", F.explode(year_hours(year)).alias("pickup_hour"))
     dense = grid.join(counts, ["pu_location_id", "pickup_hour"], "left")
@@ -74,9 +76,9 @@ def weekday_counts(year: int) -> dict[int, int]:
 def hour_of_week_profile(silver: DataFrame, year: int) -> DataFrame:
     """Average trips per zone for each weekday and hour of ``year``, empty slots counting as zero."""
     dow = (F.weekday(F.col("pickup_datetime")) + 1).alias("day_of_week")
-    slots = silver.groupBy("pu_location_id", dow, F.hour("pickup_datetime").alias("hour_of_day")).agg(
+    slots = materialize(silver.groupBy("pu_location_id", dow, F.hour("pickup_datetime").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("_trips")
-    )
+    ), "hours-of-week")
     zones = slots.select("pu_location_id").distinct()
     grid = zones.select(
         "pu_location_id",

@@ -7,8 +7,10 @@ Hadoop URI (local, HDFS, object stores) works.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +43,24 @@ def glob(spark: SparkSession, pattern: str) -> list[FileEntry]:
 def exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+@contextmanager
+def only_run(spark: SparkSession, root: str):
+    """Hold ``root`` for one run: a second one that starts meanwhile fails before it writes anything.
+
+    The mark is a file that only one run can create.  A run that was killed
+    leaves it behind; whoever knows that the run is gone deletes it.
+    """
+    mark = f"{root.rstrip('/')}/_running"
+    hpath, fs = _fs(spark, mark)
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError as exc:
+        if exists(spark, mark):
+            raise RuntimeError(f"another run is active; it holds {mark}") from exc
+        raise
+    try:
+        yield
+    finally:
+        fs.delete(hpath, False)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.catalog import common, gold, landing, ledger, trips
+from farebox.catalog import backfill, common, gold, landing, ledger, trips, zones
 from farebox.plans import jobs
+from farebox.plans.gold import checked_fact, valid_rows
 from farebox.plans.jobs import run_build_gold
 from farebox.plans.landing import land_units, missing_units, plan_units
 from farebox.plans.silver import build_silver as silver_plan
@@ -17,6 +19,7 @@ from farebox.session import work_dir
 from farebox.sinks.gold_store import GoldTarget, read_fact, write_fact
 from farebox.sinks.ledger import ERROR_LIMIT, Ledger, LedgerError, RunRecord
 from farebox.sinks.silver_store import read_silver, write_silver_year
+from farebox.sources import files
 from farebox.sources.bronze import read_bronze_feed, scan_raw_feed
 from farebox.sources.tables import read_feed_table
 
@@ -177,6 +180,32 @@ def test_silver_rerun_after_stopped_attempt(spark, small_tables):
     assert rebuilt.exceptAll(expected).isEmpty() and expected.exceptAll(rebuilt).isEmpty()
 
 
+def test_backfill_from_landed_files_equals_the_tables(spark, small_tables):
+    root = work_dir(spark, "test-lake")
+    facts = backfill.backfill(spark, small_tables, root, "first-run", CLOCK).drop("source_run_id")
+    raws = backfill.published_feeds(spark, small_tables)
+    both = silver_plan(raws, 2023).unionByName(silver_plan(raws, 2024))
+    dim = zones.refresh_zones(spark, small_tables)
+    expected = valid_rows(checked_fact(both, dim, "first-run", CLOCK)).drop("source_run_id")
+    first = facts.collect()
+    assert Counter(first) == Counter(expected.collect())
+    assert {r["pickup_hour"].year for r in first} == {2023, 2024}
+    assert backfill.land_published(spark, raws, f"{root}/bronze") == 0
+    again = backfill.backfill(spark, small_tables, root, "second-run", CLOCK).drop("source_run_id")
+    assert Counter(again.collect()) == Counter(first)
+
+
+def test_only_one_monthly_run_at_a_time(spark, small_tables):
+    root = work_dir(spark, "test-monthly")
+    with files.only_run(spark, root):
+        with pytest.raises(RuntimeError, match="another run is active"):
+            landing.ingest_previous_month(spark, small_tables, root, landing.LOGICAL_DATE)
+    assert not files.exists(spark, f"{root}/bronze")
+    rows = landing.ingest_previous_month(spark, small_tables, root, landing.LOGICAL_DATE).collect()
+    assert sorted(r["trip_type"] for r in rows) == ["green", "yellow"]
+    assert not files.exists(spark, f"{root}/_running")
+
+
 def dying_in_last_stage(df):
     """The same rows, but every task fails while it writes."""
     return df.filter(F.when(F.rand(1) >= 0, F.raise_error(F.lit("write stopped"))).otherwise(F.lit(True)))

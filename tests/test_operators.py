@@ -182,7 +182,7 @@ def test_connected_components_match_union_find(spark):
     df = silver_df(spark, rows)
     nodes = graph.flow_nodes(graph.flow_edges(df))
     got = {r["location_id"]: r["component"] for r in
-           graph.connected_components(graph.undirected_strong_edges(df, 1), nodes).collect()}
+           graph.connected_components(graph.undirected_strong_edges(graph.flow_edges(df), 1), nodes).collect()}
 
     parent = {}
 
