@@ -1,20 +1,21 @@
 """Removing passages of several lines that occur in more than one place of a corpus.
 
-Documents are cut into chunks of lines at places that depend only on the lines
-around them, so the same passage is cut alike wherever it stands.  A rolling hash
-runs over the hashes of two neighbouring lines; a chunk ends where it is smaller
-than at the lines before and after, so two cuts are never side by side.  A second set
-of chunks ends where it is larger, which covers most lines at the rims of a passage.
-A line of at least ``LONG_LINE`` words is a chunk by itself.
-
-A line leaves a document only if an earlier place has the same line, so the first
-place of every line stays.
-
-A chunk counts if it has several lines or a long one.  Of all places with the same
-chunk the first one (by document id, then line) keeps it.  Equal hashes only name
-suspects; a chunk is removed after its text proved equal to the first one's.
-
-A null text stays null.  Rows that repeat a document id are cut like one document.
+Two kinds of runs of lines are compared:
+
+* From every line the shortest run that reaches ``ENOUGH_WORDS`` words, and the shortest
+  one that ends there.  Together they cover every line of every repeated passage of that
+  many words, however few lines it has.
+* Chunks of at least two lines, cut at places that depend only on the lines around them,
+  so that the same passage is cut alike wherever it stands.  They find shorter passages.
+  A rolling hash runs over the hashes of two neighbouring lines; a chunk ends where it is
+  smaller than at the lines before and after.  A second set ends where it is larger.
+
+Of all places with the same run the first one (by document id, then line) keeps it.  Runs
+are the same if their SHA-256 digests are.  A line leaves a document only if an earlier
+place has the same line, so the first place of every line stays.  A run that overlaps its
+own first place is no second copy and stays.
+
+Blank lines belong to the line before them and leave with it.  A null text stays null.
 """
 
 from __future__ import annotations
@@ -22,70 +23,92 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import let, words
+from farebox.llm.words import SPACES, let, words
 from farebox.session import materialize
 
-LONG_LINE = 50
+ENOUGH_WORDS = 50
+# Line feeds before a line that is not blank.
+LINE_END = r"\n(?=[ \t\x0B\f\r]*+[^ \t-\r])"
+
+
+def lines_of(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it."""
+    return F.split(text, LINE_END)
+
 
+def runs_of(text: Column) -> Column:
+    """Runs of lines to compare: ``first_line`` and ``last_line`` (from 0), and ``digest``."""
 
-def chunks_of(text: Column) -> Column:
-    """Chunks that count: ``first_line`` (from 0), ``n_lines`` and ``hash``."""
+    def bare(lines: Column) -> Column:
+        return F.rtrim(lines, F.lit(SPACES))
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        long = F.transform(lines, lambda line: F.size(words(line)) >= LONG_LINE)
-        return let(F.struct(hashes.alias("h"), long.alias("long")), lambda x: let(
-            F.transform(x["h"], lambda h, i: F.xxhash64(F.get(x["h"], i - 1), h)),
-            lambda rolled: F.array_union(ends(x["long"], rolled, lines), ends(x["long"], F.transform(rolled, F.bitwise_not), lines)),
+    def runs(lines: Column) -> Column:
+        # More words than enough make no difference to where a run ends.
+        sizes = F.transform(lines, lambda line: F.least(F.size(words(line)), F.lit(ENOUGH_WORDS)))
+        hashes = F.transform(lines, lambda line: F.xxhash64(bare(line)))
+        return let(F.struct(sizes.alias("sizes"), hashes.alias("hashes")), lambda x: let(
+            F.struct(
+                F.transform(x["hashes"], lambda h, i: F.xxhash64(F.get(x["hashes"], i - 1), h)).alias("rolled"),
+                F.flatten(F.transform(x["sizes"], lambda size, i: F.array_repeat(i, size))).alias("line_of_word"),
+            ),
+            lambda y: F.array_union(
+                F.array_union(chunks(x["sizes"], y["rolled"]), chunks(x["sizes"], F.transform(y["rolled"], F.bitwise_not))),
+                F.array_union(*shortest(y["line_of_word"])),
+            ),
         ))
 
-    def ends(long: Column, rolled: Column, lines: Column) -> Column:
+    def span(first: Column, last: Column) -> Column:
+        """Both line numbers in one, which makes sets of them fast."""
+        return first.cast("long") * (1 << 32) + last
+
+    def shortest(line: Column) -> tuple[Column, Column]:
+        """The shortest runs with enough words from each line, and up to each line."""
+        reach = ENOUGH_WORDS - 1
+        onward = F.transform(line, lambda at, k: F.when(~F.get(line, k - 1).eqNullSafe(at), span(at, F.get(line, k + reach))))
+        back = F.transform(line, lambda at, k: F.when(~F.get(line, k + 1).eqNullSafe(at), span(F.get(line, k - reach), at)))
+        return F.array_compact(onward), F.array_compact(back)
+
+    def chunks(sizes: Column, rolled: Column) -> Column:
         def is_end(i: Column) -> Column:
             here = F.get(rolled, i)
             least = (here < F.get(rolled, i - 1)) & (here < F.get(rolled, i + 1))
-            return F.coalesce(least, F.lit(False)) | F.get(long, i) | F.coalesce(F.get(long, i + 1), F.lit(True))
+            long = F.get(sizes, i) >= ENOUGH_WORDS
+            return F.coalesce(least, F.lit(False)) | long | F.coalesce(F.get(sizes, i + 1) >= ENOUGH_WORDS, F.lit(True))
 
-        found = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
-        return let(found, lambda at: F.filter(F.transform(at, lambda end, k: chunk(at, end, k, lines)), lambda c: (c["n_lines"] > 1) | F.get(long, c["first_line"])))
+        found = F.filter(F.sequence(F.lit(0), F.size(sizes) - 1), is_end)
+        return let(found, lambda ends: F.array_compact(F.transform(ends, lambda end, k: let(
+            F.coalesce(F.get(ends, k - 1) + 1, F.lit(0)), lambda first: F.when(end > first, span(first, end))
+        ))))
 
-    def chunk(at: Column, end: Column, k: Column, lines: Column) -> Column:
-        first = F.coalesce(F.get(at, k - 1) + 1, F.lit(0))
-        size = end - first + 1
-        return F.struct(first.alias("first_line"), size.alias("n_lines"), F.xxhash64(F.slice(lines, first + 1, size)).alias("hash"))
+    def described(lines: Column, run: Column) -> Column:
+        first, last = F.shiftright(run, 32).cast("int"), (run % (1 << 32)).cast("int")
+        passage = bare(F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
+        return F.struct(first.alias("first_line"), last.alias("last_line"), F.unhex(F.sha2(passage, 256)).alias("digest"))
 
-    return let(F.split(text, "\n"), cut)
+    return let(lines_of(text), lambda lines: F.transform(runs(lines), lambda run: described(lines, run)))
 
 
-def lines_text(text: Column, first_line: Column, n_lines: Column) -> Column:
-    return F.array_join(F.slice(F.split(text, "\n"), first_line + 1, n_lines), "\n")
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """Runs to remove from ``texts`` (``row``, ``doc_id``, ``text``): ``row``, ``first_line`` and ``last_line``."""
+    found = texts.filter(F.col("text").isNotNull()).select("doc_id", "row", F.explode(runs_of(F.col("text"))).alias("run"))
+    runs = materialize(found.select("doc_id", "row", "run.*"), "runs")
+    place = F.struct("doc_id", "row", "first_line", "last_line")
+    repeated = runs.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("places")).filter("places > 1").drop("places")
+    overlaps = (F.col("row") == F.col("kept.row")) & (F.col("first_line") <= F.col("kept.last_line"))
+    return runs.join(repeated, "digest").filter(~overlaps).select("row", "first_line", "last_line")
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Chunks to remove: ``doc_id``, ``first_line``, ``n_lines``, and the place that keeps the text."""
-    texts = documents.filter(F.col("text").isNotNull()).select("doc_id", "text")
-    chunks = materialize(texts.select("doc_id", F.explode(chunks_of(F.col("text"))).alias("c")).select("doc_id", "c.*"), "chunks")
-    place = F.struct("doc_id", "first_line")
-    repeated = chunks.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("places")).filter("places > 1").drop("places")
-    suspects = chunks.join(repeated, "hash")
-    by_document = suspects.groupBy("doc_id").agg(F.collect_set(F.struct("first_line", "n_lines", "hash", "kept")).alias("suspects"))
-    with_text = materialize(
-        texts.dropDuplicates(["doc_id"]).join(by_document, "doc_id").select("doc_id", "text", F.explode("suspects").alias("s"))
-        .select("doc_id", "s.*", lines_text(F.col("text"), F.col("s.first_line"), F.col("s.n_lines")).alias("chunk")), "chunks"
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the ``text`` without repeated passages, and how many lines it lost."""
+    texts = documents.select("doc_id", "text", F.col("doc_id").alias("row"))
+    removed = repeated_runs(texts).groupBy("row").agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("gone")
     )
-    is_kept = place == F.col("kept")
-    kept = with_text.filter(is_kept).select("hash", F.col("chunk").alias("kept_chunk"))
-    removed = with_text.filter(~is_kept).join(kept, "hash").filter(F.col("chunk") == F.col("kept_chunk"))
-    return removed.select("doc_id", "first_line", "n_lines", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.first_line").alias("kept_first_line"))
 
+    def lines(gone: bool) -> Column:
+        return F.array_join(F.filter(lines_of(F.col("text")), lambda _, i: F.array_contains("gone", i) == gone), "\n")
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` without repeated chunks, and how many lines it lost."""
-    removed = repeated_chunks(documents).groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("first_line"), F.col("first_line") + F.col("n_lines") - 1)))).alias("gone")
-    )
-    gone = F.coalesce("gone", F.array().cast("array<int>"))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("gone"), i))
-    text = F.when(F.size("gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    return documents.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("gone", gone).select(
-        "doc_id", text.alias("text"), F.size("gone").alias("n_removed_lines")
+    return texts.join(removed, "row", "left").select(
+        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(lines(False)).alias("text"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size(F.split(lines(True), "\n"))).alias("n_removed_lines"),
     )

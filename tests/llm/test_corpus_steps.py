@@ -157,6 +157,25 @@ def test_repeated_passages_keep_their_first_place(texts):
     assert all(found[i].text == rows[i] for i in (7, 9, 10))
 
 
+def test_short_passages_with_enough_words_leave_whole(texts):
+    rng = random.Random(9)
+    passages = [[prose(rng, size) for size in sizes] for sizes in ([30, 30], [27, 4, 27], [60, 5], [5, 60], [20] * 4, [27] * 5, [27] * 6)]
+    own = lambda: [prose(rng, 9) for _ in range(3)]
+    for gap in ("\n", "\n\n"):
+        around = [(own(), own()) for _ in range(3 * len(passages))]
+        rows = [gap.join([*a, *passages[i % len(passages)], *b]) for i, (a, b) in enumerate(around)]
+        found = {r.doc_id: r for r in repeated_passages.without_repeats(texts(rows)).collect()}
+        for i, (a, b) in enumerate(around):
+            assert found[i].text == (rows[i] if i < len(passages) else gap.join([*a, *b]))
+            assert found[i].n_removed_lines == (0 if i < len(passages) else len(passages[i % len(passages)]) * len(gap))
+
+
+def test_overlapping_runs_are_no_copies(texts):
+    line = prose(random.Random(10), 10)
+    found = {r.doc_id: r.text for r in repeated_passages.without_repeats(texts(["\n".join([line] * 7)])).collect()}
+    assert found[0].count(line) >= 5
+
+
 def test_codes_give_any_token(tmp_path):
     rng = np.random.default_rng(9)
     ids = (rng.integers(0, 2**32, 5000) >> rng.integers(0, 32, 5000)).astype("<u4")
