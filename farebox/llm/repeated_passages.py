@@ -11,7 +11,7 @@ Two kinds of runs of lines are compared:
   smaller than at the lines before and after.  A second set ends where it is larger.
 
 Of all places with the same run the first one (by document id, then line) keeps it.  Runs
-are the same if their SHA-256 digests are.  A line leaves a document only if an earlier
+are the same if the first half of their SHA-256 digests is.  A line leaves a document only if an earlier
 place has the same line, so the first place of every line stays.  A run that overlaps its
 own first place is no second copy and stays.
 
@@ -27,6 +27,8 @@ from farebox.llm.words import SPACES, let, words
 from farebox.session import materialize
 
 ENOUGH_WORDS = 50
+# 128 bits: two different passages of a corpus do not share a digest by chance.
+DIGEST_BYTES = 16
 # Line feeds before a line that is not blank.
 LINE_END = r"\n(?=[ \t\x0B\f\r]*+[^ \t-\r])"
 
@@ -83,7 +85,8 @@ def runs_of(text: Column) -> Column:
     def described(lines: Column, run: Column) -> Column:
         first, last = F.shiftright(run, 32).cast("int"), (run % (1 << 32)).cast("int")
         passage = bare(F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
-        return F.struct(first.alias("first_line"), last.alias("last_line"), F.unhex(F.sha2(passage, 256)).alias("digest"))
+        digest = F.substring(F.unhex(F.sha2(passage, 256)), 1, DIGEST_BYTES)
+        return F.struct(first.alias("first_line"), last.alias("last_line"), digest.alias("digest"))
 
     return let(lines_of(text), lambda lines: F.transform(runs(lines), lambda run: described(lines, run)))
 
@@ -100,7 +103,8 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``text`` without repeated passages, and how many lines it lost."""
-    texts = documents.select("doc_id", "text", F.col("doc_id").alias("row"))
+    # Document ids may be missing or repeated, so each row gets a number, written once to stay the same.
+    texts = materialize(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-texts")
     removed = repeated_runs(texts).groupBy("row").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("gone")
     )

@@ -176,6 +176,17 @@ def test_overlapping_runs_are_no_copies(texts):
     assert found[0].count(line) >= 5
 
 
+def test_passages_leave_documents_with_missing_or_repeated_ids(spark):
+    rng = random.Random(11)
+    passage = "\n".join(prose(rng, 30) for _ in range(3))
+    own = [prose(rng, 9) for _ in range(6)]
+    rows = [(i, f"{o}\n{passage}") for i, o in zip((None, None, 1, 1, 2), own)] + [(1, f"{own[5]}\n" + "\n".join(prose(rng, 30) for _ in range(3)))]
+    found = [r.text for r in repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(t.split("\n")[0] for t in found) == sorted(own)
+    assert sum(passage in t for t in found) == 1 and sum(t in own for t in found) == 4
+    assert rows[5][1] in found
+
+
 def test_codes_give_any_token(tmp_path):
     rng = np.random.default_rng(9)
     ids = (rng.integers(0, 2**32, 5000) >> rng.integers(0, 32, 5000)).astype("<u4")
