@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words of which every known sentence has one, in lower case; other texts are not read further.
-CLUES = r"licen[cs]e|spdx|copyright|permission|redistribut|warrant|public domain|cc0|cc[ -]by"
+# Single words only, as a line break may stand between two.
+CLUES = r"licen[cs]e|spdx|copyright|permission|redistribut|warrant|domain|\bcc0?\b|commons|gpl|advertising|endorse|provided|reserved"
 
 # Known sentences by identifier.  Patterns may stand anywhere in a normalised sentence.
 SENTENCES = {
@@ -42,7 +43,7 @@ SENTENCES = {
     "public-domain": r"(?:in|into|to) the public domain",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose",
+    "isc-grant": r"permission to use, copy, modify,? and(?: or)? distribute this software for any purpose",
     "bsd-grant": r"redistribution and use in source and binary forms",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",

@@ -28,6 +28,31 @@ def test_licence_rules_follow_the_order_of_sentences():
     assert names("The licence plate was new. All rights reserved.") == []
 
 
+BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer.",
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software.",
+    "4. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software.",
+]
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+STATEMENTS = {
+    "\n".join([*BSD, AS_IS]): "BSD-4-Clause", "\n".join([*BSD[:3], BSD[4], AS_IS]): "BSD-3-Clause", "\n".join([*BSD[:3], AS_IS]): "BSD-2-Clause",
+    MIT: "MIT", MIT.partition("THE SOFTWARE")[0]: "MIT", f"{ISC}\n{AS_IS}": "ISC", ISC: "ISC", "SPDX-License-Identifier: MIT": "MIT",
+    "Under the GNU Affero General Public License, version 3.": "AGPL-3.0", "Under the GNU Lesser General Public License v2.1 or later.": "LGPL-2.1-or-later",
+    "Released under the GNU GPL v3.": "GPL-3.0", "Under the Apache License, Version 2.0.": "Apache-2.0", "Under the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "Under the Eclipse Public License - v 2.0.": "EPL-2.0", "Text: Creative Commons\nAttribution-ShareAlike 4.0.": "CC-BY-SA-4.0", "Given away as CC0.": "CC0-1.0",
+    "Under the Expat licence.": "MIT", "Under the 3-clause BSD license.": "BSD-3-Clause", "Under the ISC license.": "ISC",
+    "This is free and unencumbered software released into the public\ndomain.": "Unlicense", "The author put it into the public\ndomain.": "public-domain",
+}
+
+
+def test_every_licence_rule_finds_its_standard_text():
+    assert {text: names(text) for text in STATEMENTS} == {text: [name] for text, name in STATEMENTS.items()}
+
+
 def test_licence_scan_keeps_every_document(texts):
     rows = {r.doc_id: list(r.licences or []) for r in scan_licences(texts([None, "", "Released under the MIT License.", "x " * 50_000 + MIT])).collect()}
     assert rows == {0: [], 1: [], 2: ["MIT"], 3: ["MIT"]}
