@@ -27,10 +27,9 @@ CLUES = r"licen[cs]e|spdx|copyright|permission|redistribut|warrant|domain|\bcc0?
 
 # Known sentences by identifier.  Patterns may stand anywhere in a normalised sentence.
 SENTENCES = {
-    "spdx": r"spdx-license-identifier: ?(?P<name>[a-z0-9.+-]+)",
-    "agpl": r"gnu affero general public license(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>.*\b(?:or (?:\(at your option\) )?any later|or later))?",
-    "lgpl": r"gnu (?:lesser|library) general public license(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>.*\b(?:or (?:\(at your option\) )?any later|or later))?",
-    "gpl": r"gnu (?:general public license|gpl)(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>.*\b(?:or (?:\(at your option\) )?any later|or later))?",
+    "agpl": r"gnu affero general public license(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>(?:(?!\bgnu ).)*?\b(?:or (?:\(at your option\) )?any later|or later))?",
+    "lgpl": r"gnu (?:lesser|library) general public license(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>(?:(?!\bgnu ).)*?\b(?:or (?:\(at your option\) )?any later|or later))?",
+    "gpl": r"gnu (?:general public license|gpl)(?:,? (?:as published .*?)?(?:either )?v(?:ersion)? ?(?P<version>\d(?:\.\d)?))?(?P<later>(?:(?!\bgnu ).)*?\b(?:or (?:\(at your option\) )?any later|or later))?",
     "apache": r"apache(?: software)? license(?:,? v(?:ersion)? ?\.? ?(?P<version>\d(?:\.\d)?))?",
     "mpl": r"mozilla public license(?:,? v(?:ersion)?\.? ?(?P<version>\d(?:\.\d)?))?",
     "epl": r"eclipse public license(?:,? (?:- )?v(?:ersion)?\.? ?(?P<version>\d(?:\.\d)?))?",
@@ -47,7 +46,7 @@ SENTENCES = {
     "bsd-grant": r"redistribution and use in source and binary forms",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-names": r"neither the names? of .* may be used to endorse or promote products",
+    "bsd-names": r"neither the names? of .*? may be used to endorse or promote products",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
     "as-is": r"(?:software|work) is provided .{0,60}as is",
     "reserved": r"all rights reserved",
@@ -87,6 +86,11 @@ PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 CLUE = re.compile(CLUES, re.IGNORECASE)
 # A sentence ends at a mark before white space (not inside "v. 2" or "2.0"), or at an empty line.
 END = re.compile(r"(?<!\bv)(?<!\bversion)(?<!\bno)[.!?;](?=\s|$)|\n\s*\n", re.IGNORECASE)
+# The licence expression of an SPDX line; what follows "with" is an exception and names no licence.
+SPDX_NAME = r"[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?"
+SPDX_TERM = rf"[( \t]*{SPDX_NAME}(?:[ \t]+with[ \t]+{SPDX_NAME})?(?:[ \t]*\))*"
+SPDX = re.compile(rf"spdx-license-identifier:(?P<terms>{SPDX_TERM}(?:[ \t]*\b(?:and|or)\b{SPDX_TERM})*)", re.IGNORECASE)
+SPDX_LICENCE = re.compile(rf"(?<![^\s()])(?!(?:and|or)\b){SPDX_NAME}(?:[ \t]+with[ \t]+{SPDX_NAME})?", re.IGNORECASE)
 NOISE = re.compile(r"[\"'`*#/\\“”‘’]+|\s+")
 CC_WORDS = {"attribution": "by", "noncommercial": "nc", "non-commercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"}
 
@@ -96,19 +100,28 @@ def normalised(sentence: str) -> str:
     return " ".join(plain.split())
 
 
+def blanked(match: re.Match) -> str:
+    return "|" * len(match[0])
+
+
 def known_sentences(text: str) -> Iterator[tuple[str, dict[str, str], int, int]]:
-    """Identifier, named parts, start and end of the known sentences of a text."""
+    """Identifier, named parts, start and end of the known sentences of a text, in text order."""
     start = 0
     ends = [(m.start(), m.end()) for m in END.finditer(text)] + [(len(text), len(text))]
     for stop, after in ends:
         sentence = text[start:stop]
         if CLUE.search(sentence):
-            plain = normalised(sentence)
+            for line in SPDX.finditer(sentence):
+                for licence in SPDX_LICENCE.finditer(line["terms"]):
+                    yield "spdx", {"name": licence[0].lower().split()[0]}, start + line.start(), start + line.end()
+            plain = normalised(SPDX.sub(blanked, sentence))
+            found = []
             for name, pattern in PATTERNS.items():
-                if match := pattern.search(plain):
-                    yield name, {k: v for k, v in match.groupdict().items() if v}, start + len(sentence) - len(sentence.lstrip()), stop
-                    if name not in SILENT:
-                        plain = plain[: match.start()] + " | " + plain[match.end() :]
+                found += [(m.start(), name, {k: v for k, v in m.groupdict().items() if v}) for m in pattern.finditer(plain)]
+                if name not in SILENT:
+                    plain = pattern.sub(blanked, plain)
+            for _, name, parts in sorted(found, key=lambda x: x[0]):
+                yield name, parts, start + len(sentence) - len(sentence.lstrip()), stop
         start = after
 
 
@@ -143,7 +156,7 @@ def licences(text: str | None) -> list[tuple[str, int, int]]:
             found.append((licence_name(form, parts), left[used[0]][2], left[used[-1]][3]))
             left = [s for k, s in enumerate(left) if k not in used]
     found += [("unknown", start, end) for name, _, start, end in left if name not in SILENT]
-    return sorted(found, key=lambda x: (x[1], x[2], x[0]))
+    return sorted(set(found), key=lambda x: (x[1], x[2], x[0]))
 
 
 def licence_spans(text: Column) -> Column:

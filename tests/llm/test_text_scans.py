@@ -53,6 +53,15 @@ def test_every_licence_rule_finds_its_standard_text():
     assert {text: names(text) for text in STATEMENTS} == {text: [name] for text, name in STATEMENTS.items()}
 
 
+def test_all_licences_of_a_sentence_count():
+    assert names("// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: Apache-2.0\nor = 1") == ["MIT", "Apache-2.0"]
+    assert sorted(names("SPDX-License-Identifier: MIT OR Apache-2.0")) == ["Apache-2.0", "MIT"]
+    assert sorted(names("/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND (ISC) */")) == ["Apache-2.0", "ISC", "MIT"]
+    assert names("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0") == ["GPL-2.0-only"]
+    assert sorted(names("a: GNU GPL v2\nb: GNU GPL v3 or later\nc: Apache License v2.0\nd: Apache License v1.1")) == [
+        "Apache-1.1", "Apache-2.0", "GPL-2.0", "GPL-3.0-or-later"]
+
+
 def test_licence_scan_keeps_every_document(texts):
     rows = {r.doc_id: list(r.licences or []) for r in scan_licences(texts([None, "", "Released under the MIT License.", "x " * 50_000 + MIT])).collect()}
     assert rows == {0: [], 1: [], 2: ["MIT"], 3: ["MIT"]}
