@@ -5,7 +5,8 @@ them together:
 
 1. Each page scores its containers: a block of text counts for the container it
    stands in, half as much for the next one out, and linked text counts against it.
-   The best container's path (tags with their first class, without digits) is the
+   From the best one it goes outwards while that adds more text than links, so that
+   headings and leads beside the text come along.  That container's path (tags with their first class, without digits) is the
    page's vote.
 2. Spark adds up the votes per host.
 3. Each page gives the text of the containers on its host's winning path, or of its
@@ -13,7 +14,9 @@ them together:
 
 Menus, site headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand, by tag or by the words in their
-class and id.  Character references are decoded, white space becomes one space.
+class and id.  Such a word counts only if it names the element itself ("sidebar", not
+"has-sidebar"), and not for an element that holds the page's article and most of its
+text.  A page that would have no text gives what these words marked.  Character references are decoded, white space becomes one space.
 Broken and cut-off markup is read as far as it goes.  A null or empty page has the
 text "".  Pages without a readable address form a host of their own.
 """
@@ -21,9 +24,10 @@ text "".  Pages without a readable address form a host of their own.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -40,6 +44,11 @@ DROPPED_WORDS = frozenset(
     "newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar widget footer "
     "comment comments disqus respond replies share sharing social related recommended recommendations".split()
 )
+# Words beside a listed one that tell what an element has or allows, not what it is.
+HAVING = frozenset("has have with without no hide show".split())
+ALLOWING = frozenset("open closed enabled disabled on off".split())
+# Elements that an article has and the marked parts of a page have not.
+LANDMARKS = frozenset("h1 article main".split())
 # Elements without content, which never close.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -52,86 +61,125 @@ FAVOURED = {"article": 3.0, "main": 2.0}
 WORD = re.compile(r"[a-z]+")
 
 
+def names_dropped_part(names: str) -> bool:
+    """Whether a name in a class or id calls its element a part that is left out."""
+    for name in names.split():
+        words = WORD.findall(name)
+        if any(w in DROPPED_WORDS and HAVING.isdisjoint(words[:k]) and ALLOWING.isdisjoint(words[k + 1 :]) for k, w in enumerate(words)):
+            return True
+    return False
+
+
+class _Open(NamedTuple):
+    """An open element with all that it stands in."""
+
+    tag: str
+    path: str | None  # of a container
+    containers: tuple[str, ...] = ()
+    marked: tuple[int, ...] = ()  # elements marked by class or id
+
+
 class _Page(HTMLParser):
-    """Collects the text of a page by container; ``wanted`` limits the text to one path."""
+    """The text of a page in pieces, each with the containers and marked elements around it."""
 
-    def __init__(self, wanted: str | None = None):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.wanted = wanted
-        self.open: list[tuple[str, str | None]] = []  # tag, and the path of a container
-        self.dropped = self.inside = self.linked = 0
-        self.scores: dict[str, float] = defaultdict(float)
-        self.parts: list[str] = []
-
-    def containers(self) -> list[str]:
-        return [path for _, path in self.open if path]
+        self.open = [_Open("", None)]
+        self.dropped = self.linked = self.n_marked = 0
+        self.pieces: list[tuple[str, bool, tuple[str, ...], tuple[int, ...]]] = []
+        self.with_landmark: set[int] = set()
+        self.feed(html)
+        self.close()
+        held = Counter()
+        for data, _, _, marked in self.pieces:
+            for element in (-1, *marked):
+                held[element] += len(data.strip())
+        self.left_out = {k for k in range(self.n_marked) if k not in self.with_landmark or 2 * held[k] <= held[-1]}
 
     def handle_starttag(self, tag: str, attributes) -> None:
         if tag not in INLINE_TAGS:
-            self.parts.append(" ")
+            self.pieces.append((" ", False, (), ()))
         if tag in VOID_TAGS:
             return
+        around = self.open[-1]
         if self.dropped:
             self.dropped += 1
-            self.open.append((tag, None))
+            self.open.append(around._replace(tag=tag, path=None))
             return
         given = {k: (v or "").lower() for k, v in attributes if k in ("class", "id", "hidden")}
-        marks = set(WORD.findall(f"{given.get('class', '')} {given.get('id', '')}"))
-        outside = tag == "header" and not any("article" in path or "main" in path for path in self.containers())
-        if tag in DROPPED_TAGS or "hidden" in given or outside or (tag not in ("html", "body") and marks & DROPPED_WORDS):
+        outside = tag == "header" and not any("article" in path or "main" in path for path in around.containers)
+        if tag in DROPPED_TAGS or "hidden" in given or outside:
             self.dropped = 1
-            self.open.append((tag, None))
+            self.open.append(around._replace(tag=tag, path=None))
             return
-        path = None
+        path, containers, marked = None, around.containers, around.marked
+        if given and tag not in ("html", "body") and names_dropped_part(f"{given.get('class', '')} {given.get('id', '')}"):
+            marked += (self.n_marked,)
+            self.n_marked += 1
+        elif tag in LANDMARKS:
+            self.with_landmark.update(marked)
         if tag in CONTAINERS:
             first = re.sub(r"[\d_-]+", "", given.get("class", "").split()[0]) if given.get("class", "").strip() else ""
-            path = "/".join([*self.containers()[-1:], f"{tag}.{first}" if first else tag])
-            self.inside += path == self.wanted
+            path = "/".join([*containers[-1:], f"{tag}.{first}" if first else tag])
+            containers += (path,)
         self.linked += tag == "a"
-        self.open.append((tag, path))
+        self.open.append(_Open(tag, path, containers, marked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
-            self.parts.append(" ")
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
+            self.pieces.append((" ", False, (), ()))
+        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), None)
         # An end tag closes what was left open inside, but a stray one never closes a container.
-        if at is None or (tag not in CONTAINERS | DROPPED_TAGS and any(path for _, path in self.open[at + 1 :])):
+        if at is None or (tag not in CONTAINERS | DROPPED_TAGS and any(x.path for x in self.open[at + 1 :])):
             return
-        for closed, path in self.open[at:]:
-            self.inside -= path is not None and path == self.wanted
-            self.linked -= closed == "a" and not self.dropped
+        self.linked -= sum(x.tag == "a" for x in self.open[at:]) if not self.dropped else 0
         self.dropped = max(0, self.dropped - (len(self.open) - at))
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if self.dropped:
-            return
-        if self.wanted is None:
-            size = len(data.strip()) * (-1 if self.linked else 1)
-            for share, path in zip((1.0, 0.5), reversed(self.containers())):
-                self.scores[path] += share * size * FAVOURED.get(path.rpartition("/")[2].partition(".")[0], 1.0)
-        if self.wanted is None or self.inside:
-            self.parts.append(data)
-
-    def read(self, html: str) -> _Page:
-        self.feed(html)
-        self.close()
-        return self
-
-    def text(self) -> str:
-        return " ".join("".join(self.parts).split())
+        if not self.dropped:
+            self.pieces.append((data, self.linked > 0, self.open[-1].containers, self.open[-1].marked))
+
+    def text(self, path: str | None = None, marked_too: bool = False) -> str:
+        """The text in the containers at ``path``, or all of it."""
+        found = (
+            data for data, _, containers, marked in self.pieces
+            if data == " " or ((path is None or path in containers) and (marked_too or self.left_out.isdisjoint(marked)))
+        )
+        return " ".join("".join(found).split())
+
+    def best_path(self) -> str:
+        """Path of the container that holds the article; "" if no container has text."""
+        scores, sizes = defaultdict(float), Counter()
+        for data, linked, containers, marked in self.pieces:
+            if containers and self.left_out.isdisjoint(marked):
+                size = len(data.strip()) * (-1 if linked else 1)
+                for share, path in zip((1.0, 0.5), reversed(containers)):
+                    scores[path] += share * size * FAVOURED.get(tag_of(path), 1.0)
+                for path in containers if size else ():
+                    sizes[path] += size
+        best = outer = max(scores, key=lambda path: (scores[path], path)) if scores else ""
+        while tag_of(outer) not in FAVOURED:
+            outer = outer.rpartition("/")[0]
+            if tag_of(outer) in ("", "html", "body") or sizes[outer] < sizes[best]:
+                break
+            if sizes[outer] > sizes[best]:
+                best = outer
+        return best
+
+
+def tag_of(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def best_path(html: str | None) -> str:
-    """Path of the container with the highest score; "" if no container has text."""
-    scores = _Page().read(html or "").scores
-    return max(scores, key=lambda path: (scores[path], path)) if scores else ""
+    return _Page(html or "").best_path()
 
 
 def text_at(html: str | None, host_path: str | None) -> str:
     """Text of the host's container, else of the page's own best one, else of the whole page."""
-    page = html or ""
-    return (host_path and _Page(host_path).read(page).text()) or _Page(best_path(page) or None).read(page).text() or _Page().read(page).text()
+    page = _Page(html or "")
+    return (host_path and page.text(host_path)) or page.text(page.best_path() or None) or page.text() or page.text(marked_too=True)
 
 
 def host_of(url):

@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 
 from farebox.llm.license_rules import licences, scan_licences
-from farebox.llm.main_text import main_texts
+from farebox.llm.main_text import best_path, main_texts, text_at
 from farebox.llm.personal_data import known_spans, personal_data
 from farebox.llm.quality_votes import judge
 
@@ -120,3 +120,20 @@ def test_page_text_follows_the_host(spark):
     # By itself this page would give its longer list of teasers.
     assert found[3].text == "Short & sweet end" and found[3].n_chars == 17
     assert [found[i].text for i in (4, 5, 6)] == ["", "plain", "cut &am"]
+
+
+def test_wrappers_named_after_their_parts_keep_the_article():
+    story = "<h1>Title</h1><p>" + "A long story. " * 20 + "</p>"
+    text = " ".join(["Title", *["A long story."] * 20])
+    side = "<div class='sidebar'>Side</div><div id='comments'>Nice!</div>"
+    for wrapper in ("div class='layout has-sidebar'", "article class='post comments-open'", "div class='sidebar-layout'", "div class='no-ads'"):
+        page = f"<body><{wrapper}><div class='text'>{story}</div>{side}</{wrapper.split()[0]}></body>"
+        assert text_at(page, best_path(page)) == text, wrapper
+    assert text_at("<body><div class='widget'>All there is</div></body>", None) == "All there is"
+
+
+def test_heading_and_lead_beside_the_text_come_along():
+    links = "<div class='more'><a href='x'>Another story</a></div>"
+    page = f"<body><div class='page'><div class='post'><h1>Title</h1><div class='lead'>Lead.</div><div class='text'>{'Long text. ' * 20}</div></div>{links}</div></body>"
+    assert best_path(page) == "body/div.page/div.post"
+    assert text_at(page, best_path(page)) == " ".join(["Title Lead.", *["Long text."] * 20])
