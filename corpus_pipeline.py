@@ -8,7 +8,7 @@ stages learn from or compare with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import near_copies, toxicity
@@ -25,22 +25,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.filter(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart whose ids are missing or repeated, and sorts by id, missing ones last.
 
-    Of rows that repeat an id one stays.
+    Only rows with the same id and the same text share a key.
     """
+    text = F.coalesce(docs["text"], F.lit(""))
+    return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(text).alias("hash"), F.hash(text).alias("hash2"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
     prepare_workers(spark)
-    firsts = near_copies.near_copy_groups(docs).select(F.col("component_id").alias("first_of_group")).distinct()
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["first_of_group"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    groups = near_copies.near_copy_groups(docs.select(row_key(docs).alias("doc_id"), "text"))
+    firsts = groups.select(F.col("component_id").alias("first_of_group")).distinct()
+    keyed = docs.select(row_key(docs).alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    kept = keyed.join(firsts, keyed["row"] == firsts["first_of_group"], "left_semi")
+    return kept.dropDuplicates(["row"]).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, tables_dir, "benchmark"))
-    leaking = leaks.select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")
+    leaks = leaked_items(docs.select(row_key(docs).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaking = leaks.select(F.col("doc_id").alias("leaking_row")).distinct()
+    return docs.join(leaking, row_key(docs) == leaking["leaking_row"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
