@@ -18,6 +18,7 @@ from farebox.llm.license_rules import scan_licences
 from farebox.llm.main_text import main_texts
 from farebox.llm.personal_data import personal_data
 from farebox.llm.repeated_passages import without_repeats
+from farebox.llm.repeated_phrases import without_repeated_phrases
 from farebox.llm.words import words
 from farebox.llm.workers import prepare_workers
 from farebox.session import materialize, work_dir
@@ -121,3 +122,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     return without_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def texts_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of 20 words that occur earlier; ``kept_sha256`` sums up the words left."""
+    prepare_workers(spark)
+    left = without_repeated_phrases(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
