@@ -13,9 +13,10 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, mixing, near_copies, quality_votes, token_codes, toxicity
+from farebox.llm import decontamination, mixing, near_copies, quality_votes, spelling_variants as variants, token_codes, toxicity
 from farebox.llm.license_rules import scan_licences
 from farebox.llm.main_text import main_texts
+from farebox.llm.periodic_runs import without_periodic_runs
 from farebox.llm.personal_data import personal_data
 from farebox.llm.repeated_passages import without_repeats
 from farebox.llm.repeated_phrases import without_repeated_phrases
@@ -129,3 +130,26 @@ def texts_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> Data
     prepare_workers(spark)
     left = without_repeated_phrases(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How often each text repeats itself, its longest run, and digests of all runs and of the text without them."""
+    prepare_workers(documents.sparkSession)
+    found = without_periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter")
+    )))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digested = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(listed, 256).alias("runs_sha256"),
+                            F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return digested.select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).cast("long").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of all documents with the more frequent spelling that each may stand for."""
+    prepare_workers(documents.sparkSession)
+    return variants.spelling_variants(documents)
