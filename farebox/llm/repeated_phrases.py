@@ -22,7 +22,6 @@ stays null; a document with fewer words than a phrase stays whole.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -32,6 +31,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.word_numbers import numbered
+
 PHRASE_WORDS = 20
 ANCHOR_WORDS = 8
 # Passages whose phrases share one automaton, more only where one anchor has more.
@@ -108,53 +109,66 @@ def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]))
 
 
-def repeated_phrases(passages: list[tuple[int, ...]]) -> ahocorasick.Automaton | None:
-    """An automaton of the phrases found more than once, each with its first passage and place there."""
-    places = [(k, i) for k, words in enumerate(passages) for i in range(len(words) - PHRASE_WORDS + 1)]
-    counts = Counter(passages[k][i:i + PHRASE_WORDS] for k, i in places)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for k, i in places:
-        phrase = passages[k][i:i + PHRASE_WORDS]
-        if counts.pop(phrase, 1) > 1:
-            automaton.add_word(phrase, (k, i))
-    if not len(automaton):
-        return None
-    automaton.make_automaton()
-    return automaton
+def phrase_hashes(numbers: np.ndarray) -> np.ndarray:
+    """A hash of every ``PHRASE_WORDS`` numbers in a row."""
+    values = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(31)
+    total = np.zeros(max(len(values) - PHRASE_WORDS + 1, 0), np.uint64)
+    for i in range(PHRASE_WORDS):
+        total = total * np.uint64(0xBF58476D1CE4E5B9) + values[i:i + len(total)]
+    return total
 
 
 def later_phrases(passages: list[bytes]) -> list[list[int]]:
-    """For each passage, in corpus order, the phrases that start earlier too, by their first word in the passage."""
-    numbers: dict[bytes, int] = {}
-    coded = [tuple(numbers.setdefault(w, len(numbers)) for w in p.split(b" ")) for p in passages]
-    automaton = repeated_phrases(coded)
-    if automaton is None:
-        return [[] for _ in passages]
-    return [
-        [end - PHRASE_WORDS + 1 for end, first in automaton.iter(words) if first < (k, end - PHRASE_WORDS + 1)]
-        for k, words in enumerate(coded)
-    ]
+    """For each passage, in corpus order, the phrases that start earlier too, by their first word in the passage.
+
+    Hashes tell which phrases may be repeated; the automaton compares the words.
+    """
+    words = [p.split(b" ") for p in passages]
+    sizes = np.array([len(w) for w in words], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    numbers = numbered(words, sizes)
+    of_passage = np.repeat(np.arange(len(words)), np.maximum(sizes - PHRASE_WORDS + 1, 0))
+    place = np.arange(len(of_passage)) + (starts - np.cumsum(sizes - PHRASE_WORDS + 1) + sizes - PHRASE_WORDS + 1)[of_passage]
+    _, first, same, counts = np.unique(phrase_hashes(numbers)[place], return_index=True, return_inverse=True, return_counts=True)
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for at in place[first[counts > 1]].tolist():
+        automaton.add_word(tuple(numbers[at:at + PHRASE_WORDS].tolist()), at)
+    found: list[list[int]] = [[] for _ in passages]
+    if len(automaton):
+        automaton.make_automaton()
+        for k in np.unique(of_passage[counts[same] > 1]).tolist():
+            start = int(starts[k])
+            ends = automaton.iter(tuple(numbers[start:start + sizes[k]].tolist()))
+            found[k] = [i for i, at in ((end - PHRASE_WORDS + 1, at) for end, at in ends) if at < start + i]
+    return found
 
 
 def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words to remove, as ranges, from passages that come by shard and in corpus order."""
 
-    def removed(rows: list[dict]) -> pa.RecordBatch:
-        whole = [r for r in rows if r["passage"] is not None]
-        out = [(r["row"], r["first"], r["last"] + PHRASE_WORDS) for r in rows if r["passage"] is None]
-        for r, starts in zip(whole, later_phrases([r["passage"] for r in whole])):
+    def removed(rows: list[tuple]) -> pa.RecordBatch:
+        new: dict[bytes, tuple[int, int]] = {}
+        out = []
+        for _, row, first, last, passage in rows:
+            if passage is None or passage in new:
+                out.append((row, first, last + PHRASE_WORDS))
+            else:
+                new[passage] = row, first
+        for (row, first), starts in zip(new.values(), later_phrases(list(new))):
             for i, start in enumerate(starts):
                 if i and start == starts[i - 1] + 1:
-                    out[-1] = (r["row"], out[-1][1], r["first"] + start + PHRASE_WORDS)
+                    out[-1] = (row, out[-1][1], first + start + PHRASE_WORDS)
                 else:
-                    out.append((r["row"], r["first"] + start, r["first"] + start + PHRASE_WORDS))
+                    out.append((row, first + start, first + start + PHRASE_WORDS))
         columns = list(zip(*out)) if out else [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "from", "to"])
 
-    waiting: list[dict] = []
+    waiting: list[tuple] = []
     for batch in batches:
-        for row in batch.to_pylist():
-            if len(waiting) >= SHARD_PASSAGES and row["shard"] != waiting[-1]["shard"]:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "row", "first", "last", "passage"))):
+            if len(waiting) >= SHARD_PASSAGES and row[0] != waiting[-1][0]:
                 yield removed(waiting)
                 waiting = []
             waiting.append(row)
