@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.catalog.common import CLOCK, raw_feeds, table
+from farebox.catalog.planning import EARLIER_FEEDS
+from farebox.operators.profile import profile_columns
 from farebox.plans import jobs
 from farebox.plans.landing import (
     bronze_listing,
@@ -147,3 +149,9 @@ SELECT * FROM plan p WHERE NOT EXISTS (
     || lpad(CAST(p.month AS VARCHAR), 2, '0') || '/' || p.trip_type || '_tripdata_'
     || lpad(CAST(p.year AS VARCHAR), 4, '0') || '-' || lpad(CAST(p.month AS VARCHAR), 2, '0') || '.parquet'))
 """
+
+
+def profile_feed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distinct values and range of every raw column of every monthly file of two years."""
+    earlier = [(feed, table(spark, tables_dir, name)) for feed, name in EARLIER_FEEDS.items()]
+    return profile_columns([*raw_feeds(spark, tables_dir).items(), *earlier])

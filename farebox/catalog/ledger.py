@@ -23,6 +23,8 @@ from farebox.sources.zones import read_zone_table_text
 # DAG listed by the catalogue's run_history, and how many of its latest runs.
 HISTORY_DAG = "quarterly_aggregate"
 HISTORY_K = 10
+# Job that reads Bronze and builds Silver.
+SILVER_JOB = "bronze_to_silver"
 
 
 def append_run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +123,12 @@ def concurrent_runs_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrent_runs(table(spark, tables_dir, "pipeline_runs"))
 
 
+def files_changed_during_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze files with the Silver builds that ran while they changed, and the next good build after."""
+    changed = table(spark, tables_dir, "bronze_files").select("path", "modified_at")
+    return ledger_reports.files_during_runs(changed, table(spark, tables_dir, "pipeline_runs"), SILVER_JOB)
+
+
 # Reference SQL (DuckDB over the input tables) for the ledger reports.  Ledger
 # times are UTC instants.
 RUN_OUTCOMES_SQL = """
@@ -155,3 +163,10 @@ SELECT dag_id, count(*) AS runs, count_if(finished_at IS NULL) AS unfinished_run
        any_value(peak_from) AS peak_from, coalesce(any_value(secs), 0) AS overlap_seconds
 FROM pipeline_runs LEFT JOIN peaks USING (dag_id) GROUP BY dag_id
 """
+FILES_DURING_BUILDS_SQL = f"""
+WITH r AS (SELECT * FROM pipeline_runs WHERE job_name = '{SILVER_JOB}')
+SELECT path, modified_at,
+       coalesce((SELECT list(run_id ORDER BY run_id) FROM r WHERE started_at <= modified_at AND modified_at < finished_at), []),
+       (SELECT arg_min(run_id, (started_at, run_id)) FROM r WHERE status = 'success' AND started_at >= modified_at)
+FROM bronze_files
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.catalog.common import YEAR, raw_feeds
+from farebox.catalog.vehicles import SPELL_GAP, named_spells
 from farebox.plans.landing import land_units
 from farebox.session import work_dir
 from farebox.streaming import jobs as streams
@@ -60,6 +61,18 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_maintained(spark, fact)
 
 
+def trip_sessions_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy spells of each pickup zone as they follow streaming Silver, after every 2024 file arrived."""
+    base = work_dir(spark, "stream-spells")
+    raws = raw_feeds(spark, tables_dir)
+    silver, spells = f"{base}/silver", f"{base}/spells"
+    for months in LANDINGS:
+        _land(raws, f"{base}/bronze", months)
+        streams.run_silver_stream(_raw_streams(spark, raws, f"{base}/bronze"), silver, f"{base}/silver-checkpoint", YEAR)
+        streams.run_spell_stream(spark, silver, spells, f"{base}/spells-checkpoint", SPELL_GAP)
+    return named_spells(streams.read_spells(spark, spells, SPELL_GAP))
+
+
 def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours of 2024 that are final: no trip within the lateness bound can still change them."""
     base = work_dir(spark, "stream-final-hours")

@@ -7,6 +7,8 @@ group and task instead of the values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,3 +85,30 @@ def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 7,
     candidates = with_quota.filter((F.col("_u") < cut) | F.col("_short")).drop("_s", "_short")
     ranked = with_group_rank(candidates, [by], ["_u", *TRIP_KEY])
     return ranked.filter(F.col("_rank") <= F.col("_k")).select(*silver.columns)
+
+
+# Sketches of 2**15 registers: a standard error of about 0.6%.
+ROUTE_REGISTERS = 15
+
+
+def store_daily_routes(silver: DataFrame, path: str) -> DataFrame:
+    """Write one summary of the routes of each pickup day under ``path``, and return the summaries."""
+    route = F.shiftleft(F.col("pu_location_id").cast("int"), 16) + F.col("do_location_id")
+    daily = silver.groupBy("pickup_date").agg(F.hll_sketch_agg(route, F.lit(ROUTE_REGISTERS)).alias("routes"))
+    daily.write.parquet(path)
+    return silver.sparkSession.read.parquet(path)
+
+
+def distinct_in_periods(summaries: DataFrame, periods: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated different routes in each period (first and last date), from daily summaries alone.
+
+    A period meets its days by their dates, and summaries of the same period are merged on
+    each task before they are shuffled.
+    """
+    spark = summaries.sparkSession
+    asked = spark.createDataFrame(sorted(set(periods)), "first_date date, last_date date")
+    days = asked.select("*", F.explode(F.sequence("first_date", "last_date")).alias("pickup_date"))
+    merged = days.join(summaries, "pickup_date").groupBy("first_date", "last_date").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("routes")
+    )
+    return asked.join(merged, ["first_date", "last_date"], "left").select("first_date", "last_date", F.coalesce("routes", F.lit(0)).alias("routes"))

@@ -129,6 +129,7 @@ def run_build_gold(
     strict: bool = False,
     quarantine_path: str | None = None,
     mode: str = "overwrite",
+    carried: DataFrame | None = None,
 ) -> GoldRun:
     """Rebuild the hourly fact from Silver, check it, write it, and record the run.
 
@@ -136,7 +137,8 @@ def run_build_gold(
     ledger.  The checked fact is written once to the checkpoint folder; then violating rows are set
     aside (or, with ``strict``, the run fails and the old facts stay as they
     are), valid rows replace the fact table's rows, and one ledger row is
-    appended for the attempt.
+    appended for the attempt.  ``carried`` holds facts that ``silver`` has no trips
+    of and that stay in the table.
     """
     pin_utc(spark)
     result = GoldRun(run_id, 0, 0, 0, "failed")
@@ -158,7 +160,8 @@ def run_build_gold(
                 )
             if quarantine_path and result.set_aside:
                 set_aside_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-            write_fact(valid_rows(checked), target, mode)
+            facts = valid_rows(checked)
+            write_fact(facts.unionByName(carried) if carried else facts, target, mode)
             counts.rows_out = result.rows_out = int(totals["facts"]) - result.set_aside
         result.status = "success"
     except ConstraintViolation as exc:

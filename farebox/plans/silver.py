@@ -14,6 +14,8 @@ rebalanced on (feed, pickup day) so each day folder gets few, well-sized files.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +87,23 @@ def build_silver(raws: dict[str, DataFrame], year: int = DEFAULT_YEAR, for_layou
     return silver
 
 
+def silver_of_days(raws: dict[str, DataFrame], year: int, days: list[dt.date]) -> DataFrame:
+    """Silver trips picked up on ``days``, built from the raw rows of those days only.
+
+    Neighbouring days are joined to spans of the raw pickup time, by which the scan skips row groups.
+    """
+    firsts = [d for d in days if d - dt.timedelta(1) not in days]
+    lasts = [d for d in days if d + dt.timedelta(1) not in days]
+    midnight = dt.time()
+
+    def in_spans(pickup: str):
+        spans = [(F.col(pickup) >= ntz_lit(dt.datetime.combine(a, midnight)))
+                 & (F.col(pickup) < ntz_lit(dt.datetime.combine(b + dt.timedelta(1), midnight))) for a, b in zip(sorted(firsts), sorted(lasts))]
+        return reduce(or_, spans, F.lit(False))
+
+    return build_silver({feed: raw.filter(in_spans(FEEDS[feed].pickup)) for feed, raw in raws.items()}, year)
+
+
 def silver_projection(df: DataFrame) -> DataFrame:
     """Exactly the 13 Silver columns, in order, with their types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER.fields])

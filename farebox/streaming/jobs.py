@@ -11,6 +11,8 @@ after a run that failed part-way, so no file is lost or taken twice.
 * Hourly fact: follows the appended trips.  Each batch works out the days it
   touches from all trips stored so far, so a repeat never counts twice, and
   appends their groups to a change folder; a group's latest value counts.
+* Busy spells of a zone: follow the appended trips in the same way, day by day; spells that
+  run past midnight are put together when they are read.
 * Finalised hours: event-time windows, written once no trip within the lateness
   bound can change them; trips arriving later are dropped and counted.
 * Quality counts: a running aggregation of per-rule failures per feed.
@@ -18,6 +20,9 @@ after a run that failed part-way, so no file is lost or taken twice.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +34,7 @@ from farebox.operators.conform import FEEDS, conform, union_feeds
 from farebox.operators.dedup import dedup_trips
 from farebox.operators.derive import with_duration, with_pickup_date
 from farebox.operators.quality import RULE_NAMES, RULES, apply_rules, unpivot_rule_counts
+from farebox.operators.spells import joined, spells
 from farebox.schemas import FACT_GRAIN, HOURLY, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS, TRIP_KEY
 
 # How long a finalised hour waits for late trips.  Feeds arrive as monthly files, so a trip may
@@ -98,19 +104,20 @@ def read_streamed_silver(spark: SparkSession, silver_root: str, days: list | Non
 # ------------------------------------------------------------------ hourly rollup
 
 
-def run_hourly_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
-                      files_per_batch: int = 1000) -> None:
-    """Bring the hourly fact at ``table_path`` up to date with the trips appended to ``silver_root``.
+def follow_silver(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
+                  summarise: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000) -> None:
+    """Keep a summary at ``table_path`` up to date with the trips appended to ``silver_root``.
 
-    Each batch writes its own ``batch_id=N`` folder, so a batch that runs again
-    after a failure replaces only what it wrote itself.
+    ``summarise`` gets all trips of the days that a batch touches.  Each batch writes its own
+    ``batch_id=N`` folder, so a batch that runs again after a failure replaces only what it
+    wrote itself.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Partition values: at most one per day of the year.
         days = [r["pickup_date"] for r in batch.select("pickup_date").distinct().collect()]
         touched = read_streamed_silver(batch.sparkSession, silver_root, days)
-        hourly_rollup(touched).write.mode("overwrite").option("compression", "snappy").parquet(
+        summarise(touched).write.mode("overwrite").option("compression", "snappy").parquet(
             f"{table_path.rstrip('/')}/batch_id={batch_id}"
         )
 
@@ -118,6 +125,32 @@ def run_hourly_stream(spark: SparkSession, silver_root: str, table_path: str, ch
     catch_up(arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
+def run_hourly_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
+                      files_per_batch: int = 1000) -> None:
+    """Bring the hourly fact at ``table_path`` up to date with the trips appended to ``silver_root``."""
+    follow_silver(spark, silver_root, table_path, checkpoint, hourly_rollup, files_per_batch)
+
+
+def run_spell_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str, gap: dt.timedelta,
+                     files_per_batch: int = 1000) -> None:
+    """Bring the busy spells of pickup zones at ``table_path`` up to date with the trips appended to ``silver_root``."""
+
+    def daily(trips: DataFrame) -> DataFrame:
+        return spells(trips, ["pu_location_id", "pickup_date"], F.col("pickup_datetime"), gap)
+
+    follow_silver(spark, silver_root, table_path, checkpoint, daily, files_per_batch)
+
+
+def read_spells(spark: SparkSession, table_path: str, gap: dt.timedelta) -> DataFrame:
+    """Spells of each pickup zone (``start``, ``end``, ``events``): those of every day's latest batch, put together.
+
+    A batch writes all spells of a day that it touches.
+    """
+    written = spark.read.parquet(table_path)
+    latest = written.groupBy("pickup_date").agg(F.max("batch_id").alias("batch_id"))
+    return joined(written.join(latest, ["pickup_date", "batch_id"]), ["pu_location_id"], gap)
+
+
 def read_maintained(spark: SparkSession, table_path: str, grain: list[str] = FACT_GRAIN) -> DataFrame:
     """The maintained table: for every group, the value of the latest batch that changed it.
 

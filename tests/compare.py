@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("yellow_trips", "green_trips", "taxi_zones", "dim_location", "bronze_files", "pipeline_runs",
-          "yellow_trips_2023", "green_trips_2023")
+          "yellow_trips_2023", "green_trips_2023", "yellow_trips_revised")
 
 
 def _norm(value):

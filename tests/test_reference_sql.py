@@ -12,7 +12,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from farebox.catalog import common, gold, landing, ledger, planning, reports, trips
+from farebox.catalog import common, demand, gold, landing, ledger, planning, reports, republished, streams, trips, vehicles
 
 CASES = {
     "conform_yellow": (trips.conform_yellow, trips.CONFORMED_YELLOW_SQL),
@@ -63,6 +63,14 @@ CASES = {
     "vehicle_balance_by_zone_hour": (planning.vehicle_balance_by_zone_hour, planning.VEHICLE_BALANCE_SQL),
     "peak_trips_under_way": (planning.peak_trips_under_way, planning.PEAK_TRIPS_SQL),
     "concurrent_runs_audit": (ledger.concurrent_runs_audit, ledger.CONCURRENT_RUNS_SQL),
+    "apply_republished_months": (republished.apply_republished_months, republished.TRIP_CHANGES_SQL),
+    "republished_file_diff": (republished.republished_file_diff, republished.RAW_COPIES_SQL),
+    "poolable_trips": (vehicles.poolable_trips, vehicles.POOLABLE_TRIPS_SQL),
+    "zone_spells": (vehicles.zone_spells, vehicles.ZONE_SPELLS_SQL),
+    "trip_sessions_by_zone": (streams.trip_sessions_by_zone, vehicles.ZONE_SPELLS_SQL),
+    "wait_since_last_dropoff": (vehicles.wait_since_last_dropoff, vehicles.LAST_DROPOFF_SQL),
+    "files_changed_during_runs": (ledger.files_changed_during_runs, ledger.FILES_DURING_BUILDS_SQL),
+    "zones_that_peak_together": (demand.zones_that_peak_together, demand.COMMON_PEAKS_SQL),
     "dense_hourly_series": (reports.dense_hourly_series, reports.DENSE_SERIES_SQL),
 }
 
