@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.gold import CHECK_ORDER, checked_fact, set_aside_rows, valid_rows, violation_summary
+from farebox.plans.landing import IngestReport, ingest_months
 from farebox.plans.silver import build_silver
 from farebox.session import materialize, pin_utc
 from farebox.sinks.gold_store import GoldTarget, write_fact
@@ -98,6 +99,22 @@ def recorded_run(ledger: Ledger, run_id: str, dag_id: str, task_id: str, job_nam
     ledger.append(record, clock())
 
 
+# ---------------------------------------------------------------- landing
+
+
+def run_ingest_months(spark: SparkSession, raws: dict[str, DataFrame], listing: DataFrame, root: str, start: str, end: str,
+                      ledger: Ledger, run_id: str, dag_id: str = "manual", **options) -> IngestReport:
+    """Land every missing month of a range and record the run.
+
+    A month that fails doesn't stop the others, but the run then fails once all were tried.
+    """
+    with recorded_run(ledger, run_id, dag_id, "ingest", "ingest") as counts:
+        report = ingest_months(spark, raws, listing, root, start, end, **options)
+        counts.rows_in, counts.rows_out = report.planned, report.rows_uploaded
+        report.raise_on_failure()
+    return report
+
+
 # ---------------------------------------------------------------- Gold
 
 

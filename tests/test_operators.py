@@ -53,6 +53,12 @@ def test_dedup_keeps_smallest_survivor_with_nulls_last(spark):
         silver_row(2, 6, total=None, passengers=3),
         silver_row(2, 6, total=None, passengers=1),
         silver_row(3, 7, trip_type="green", passengers=4),
+        # The ends of what clean trips can hold.
+        silver_row(4, 8, passengers=8, distance="199.99", fare="999.99", tip=None),
+        silver_row(4, 8, passengers=8, distance="199.99", fare="999.99", tip="9999999999.99"),
+        silver_row(5, 8, passengers=8, distance="199.99", fare="999.99", tip="-0.01"),
+        silver_row(5, 8, passengers=8, distance="199.99", fare="999.99", tip="-9999999999.99"),
+        silver_row(6, 8, passengers=8, distance="0.01", fare="0.01", tip=None),
     ]
     got = dedup_trips(silver_df(spark, rows)).collect()
 
