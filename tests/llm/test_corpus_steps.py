@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -187,6 +188,23 @@ def test_passages_leave_documents_with_missing_or_repeated_ids(spark):
     assert rows[5][1] in found
 
 
+def test_passages_with_equal_hashes_but_other_words_stay(spark):
+    rng = random.Random(12)
+    first, other = ("\n".join(prose(rng, 30) for _ in range(3)) for _ in range(2))
+    texts = spark.createDataFrame([(1, first, 1), (2, other, 2), (3, first, 3)], "doc_id long, text string, row long")
+    runs = spark.createDataFrame([(i, i, 0, 2, 77) for i in (1, 2, 3)], "doc_id long, row long, first_line int, last_line int, hash long")
+    got = repeated_passages.without_copies(texts, repeated_passages.repeated_runs(runs)).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == {1: (first, 0), 2: (other, 0), 3: ("", 3)}
+
+
+def test_many_lines_take_little_time(texts):
+    lines = [f"line {i} of a long table" for i in range(100_000)]
+    start = time.monotonic()
+    found = {r.doc_id: r for r in repeated_passages.without_repeats(texts(["\n".join(lines), "\n".join(["new", *lines])])).collect()}
+    assert found[0].n_removed_lines == 0 and (found[1].text, found[1].n_removed_lines) == ("new", 100_000)
+    assert time.monotonic() - start < 60
+
+
 def test_codes_give_any_token(tmp_path):
     rng = np.random.default_rng(9)
     ids = (rng.integers(0, 2**32, 5000) >> rng.integers(0, 32, 5000)).astype("<u4")
