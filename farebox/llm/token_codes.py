@@ -27,10 +27,11 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -42,47 +43,68 @@ MAGIC = b"DACODES1"
 RANKED_BITS = 512
 TOKENS_PER_FILE = 1 << 24
 TOKENS_PER_READ = 1 << 20
-CACHED_WORDS = 200_000
-# ASCII marks after a letter or digit.  The encoder never joins the two, so they can be encoded apart.
-MARKS = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([!#$%&()*+,./:;<=>?@|-]+)")
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Parts of a text that are encoded apart, in lower case.
-
-    A text that may spell out a special token stays as it is.
-    """
-    raw = (text or "").encode("utf-8")
-    return raw.split() if b"<|" in raw else MARKS.sub(rb" \1", raw.lower()).split()
+KEPT_WORDS = 1 << 20
+# ASCII marks after a letter or digit.  The encoder never joins the two, so they count as words of their own.
+MARKS = r"([a-z0-9À-ÖØ-öø-ÿ])([!#$%&()*+,./:;<=>?@|-]+)"
+# Stands between words on their way through the encoder, which gives it an id that no other character has.
+BETWEEN = "\x01"
+WORDS_AT_ONCE = 10_000
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a vocabulary file that ignores case and never joins words.
+    """Encodes texts by their words, with a vocabulary file that ignores case and never joins words.
 
-    Words seen lately keep their ids, so the encoder runs only on new words.
+    The words of a batch are numbered, so that each different one is looked up once.
+    Words seen before keep their ids, so the encoder runs only on new ones.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(vocabulary)
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids (little-endian, 32 bits) of each text."""
-        split = [words_of(text) for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            # Words in use come back from the older half; the others are forgotten at the next turn.
-            self.known, self.before = {}, self.known
-        new = set().union(*split) - self.known.keys()
-        seen = new & self.before.keys()
-        self.known.update((word, self.before[word]) for word in seen)
-        unseen = list(new - seen)
-        encoded = self.encoder.encode_batch_fast([word.decode("utf-8") for word in unseen], add_special_tokens=False)
-        self.known.update((word, array("I", found.ids).tobytes()) for word, found in zip(unseen, encoded))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        (self.between,) = self.encoder.encode(BETWEEN, add_special_tokens=False).ids
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, in one array, and where each text ends in it."""
+        texts = texts.fill_null("")
+        # Special tokens are known in lower case only, so a text that may spell one out stays as it is.
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), MARKS, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
+        stops = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        numbered = words.flatten().dictionary_encode()
+        encoded = pa.concat_arrays([self.ids_of(numbered.dictionary), pa.array([[end_id]], self.ids.type)])
+        places = np.insert(numbered.indices.to_numpy(zero_copy_only=False), stops, len(encoded) - 1)
+        found = encoded.take(pa.array(places))
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[1:][stops + np.arange(len(stops))].astype(np.int64)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these different words."""
+        places = pc.index_in(words, value_set=self.words)
+        if len(self.words) + places.null_count > KEPT_WORDS:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+            places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        places = places.fill_null(-1).to_numpy().copy()
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, *self.encoded(new.to_pylist())])
+        return self.ids.take(pa.array(places))
+
+    def encoded(self, words: list[str]) -> Iterator[pa.Array]:
+        """The ids of each word.  Many words go through the encoder as one text."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            text = f" {BETWEEN} ".join(some)
+            if "<|" in text or text.count(BETWEEN) >= len(some):
+                yield pa.array([found.ids for found in self.encoder.encode_batch_fast(some, add_special_tokens=False)], self.ids.type)
+            else:
+                (found,) = self.encoder.encode_batch_fast([text], add_special_tokens=False)
+                ids = np.array(found.ids, np.uint32)
+                between = ids == self.between
+                ends = np.append(np.flatnonzero(between), len(ids)) - np.arange(len(some))
+                yield pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~between])
 
 
 @cache
@@ -191,39 +213,34 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
     executors reach.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         tokenizer = tokenizer_of(vocabulary)
-        closing = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
-        doc_ids, encoded, size, number = [], [], 0, 0
+        doc_ids, ends, ids, size, number = [], [], [], 0, 0
 
-        def close() -> pd.DataFrame:
+        def close() -> pa.RecordBatch:
             name = f"part-{part:06d}-{number:04d}-{uuid.uuid4().hex}.dac"
-            ends = [n // 4 for n in accumulate(map(len, encoded))]
-            write_codes(system, f"{root}/{name}", doc_ids, ends, np.frombuffer(b"".join(encoded), "<u4"))
-            return pd.DataFrame({"part": [part], "number": [number], "name": [name], "documents": [len(ends)], "tokens": [ends[-1]]})
+            write_codes(system, f"{root}/{name}", doc_ids, ends, np.concatenate(ids))
+            return pa.RecordBatch.from_pylist([{"part": part, "number": number, "name": name, "documents": len(ends), "tokens": size}], manifest)
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
-                for doc_id, ids in zip(some["doc_id"], tokenizer.encode(some["text"])):
-                    doc_ids.append(int(doc_id) if doc_id else None)
-                    encoded.append(ids + closing)
-                    size += len(encoded[-1]) // 4
-                    if size >= TOKENS_PER_FILE:
-                        yield close()
-                        doc_ids, encoded, size, number = [], [], 0, number + 1
-        if encoded:
+            if batch.num_rows:
+                found, stops = tokenizer.encode(batch["text"], end_id)
+                doc_ids += batch["place"].to_pylist()
+                ends += (stops + size).tolist()
+                ids.append(found)
+                size += len(found)
+            if size >= TOKENS_PER_FILE:
+                yield close()
+                doc_ids, ends, ids, size, number = [], [], [], 0, number + 1
+        if ends:
             yield close()
 
-    ordered = documents.select(F.col("doc_id").cast("string"), "text", F.col("doc_id").alias("place"))
-    written = materialize(
-        ordered.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
-        .mapInPandas(write, "part int, number int, name string, documents long, tokens long"),
-        "token-manifest",
-    )
+    manifest = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("name", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())])
+    ordered = documents.select(F.col("doc_id").cast("long").alias("place"), "text").repartitionByRange("place").sortWithinPartitions("place")
+    written = materialize(ordered.mapInArrow(write, "part int, number int, name string, documents long, tokens long"), "token-manifest")
     # One row per file of many million tokens, so one task can add them up.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return written.select(

@@ -223,7 +223,7 @@ def test_token_files_hold_what_the_encoder_gives(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = ["It's the END... of 3.14% café! é. ×. x…. İI", None, "", "a<|endoftext|>B C.", "'tis    b\x0bc 'S don't.'s", "word " * 3000, "ΣΣ. 中文,ß"]
+    rows = ["It's the END... of 3.14% café! é. ×. x…. İI", None, "", "a<|endoftext|>B C.", "'tis    b\x0bc 'S don't.'s", "word " * 3000, "ΣΣ. 中文,ß", "a \x01 b\x01,c 1,2 (3)"]
     manifest = token_codes.write_token_files(texts(rows), str(tmp_path / "tokens"), vocabulary, 2)
     found = token_codes.read_documents(manifest, lambda ids: (zlib.crc32(ids.tobytes()),), "crc long").orderBy("doc_id").collect()
     encoder, start = Tokenizer.from_file(vocabulary), 0
