@@ -24,15 +24,17 @@ text "".  Pages without a readable address form a host of their own.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import materialize
+
 CONTAINERS = frozenset("html body main article section div td center".split())
 # Elements whose text never belongs to an article.
 DROPPED_TAGS = frozenset(
@@ -51,11 +53,17 @@ ALLOWING = frozenset("open closed enabled disabled on off".split())
 LANDMARKS = frozenset("h1 article main".split())
 # Elements without content, which never close.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+# Elements that begin a line of their own; all others stand inside a line, even inside a word.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body br center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "head header hr html legend li main menu nav ol optgroup option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
+# Elements that a new one of the key's kind closes, if they are still open in the same table.
+CLOSED_BY = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 # Parts that the pages of one host are split into when they meet their host's path.
 HOST_PARTS = 64
+# The paths of all hosts go to every executor only up to this many characters in all.
+SHARED_CHARS = 1 << 24
 # Elements that usually hold the article count more.
 FAVOURED = {"article": 3.0, "main": 2.0}
 WORD = re.compile(r"[a-z]+")
@@ -71,105 +79,148 @@ def names_dropped_part(names: str) -> bool:
 
 
 class _Open(NamedTuple):
-    """An open element with all that it stands in."""
+    """An open element."""
 
     tag: str
-    path: str | None  # of a container
-    containers: tuple[str, ...] = ()
-    marked: tuple[int, ...] = ()  # elements marked by class or id
+    path: int  # of the container it is or stands in
+    mark: int  # the element marked by class or id that it is or stands in
+    linked: bool = False
+    in_article: bool = False
 
 
 class _Page(HTMLParser):
-    """The text of a page in pieces, each with the containers and marked elements around it."""
+    """The text of a page in pieces, each with the container and the marked element it stands in.
+
+    Paths and marked elements are numbered in page order and know only the one
+    around them, so that deeply nested pages take no more room than flat ones.
+    Number 0 stands around all others.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", None)]
-        self.dropped = self.linked = self.n_marked = 0
-        self.pieces: list[tuple[str, bool, tuple[str, ...], tuple[int, ...]]] = []
-        self.with_landmark: set[int] = set()
+        self.open = [_Open("", 0, 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
+        self.containers: list[int] = []  # places of the open containers
+        self.dropped_at = 0  # place of the open element whose text is left out
+        self.paths = [(0, "")]  # (path around it, tag and class)
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.marks = [0]  # mark around each
+        self.with_landmark = {0}
+        self.pieces: list[tuple[str, bool, int, int]] = []
         self.feed(html)
         self.close()
-        held = Counter()
-        for data, _, _, marked in self.pieces:
-            for element in (-1, *marked):
-                held[element] += len(data.strip())
-        self.left_out = {k for k in range(self.n_marked) if k not in self.with_landmark or 2 * held[k] <= held[-1]}
+        held = [0] * len(self.marks)
+        for data, _, _, mark in self.pieces:
+            held[mark] += len(data.strip())
+        for mark in range(len(held) - 1, 0, -1):
+            held[self.marks[mark]] += held[mark]
+            if mark in self.with_landmark:
+                self.with_landmark.add(self.marks[mark])
+        self.left_out = [False]
+        for mark in range(1, len(held)):
+            small = mark not in self.with_landmark or 2 * held[mark] <= held[0]
+            self.left_out.append(small or self.left_out[self.marks[mark]])
+
+    def close_from(self, place: int) -> None:
+        """Close the open element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+        while self.containers and self.containers[-1] >= place:
+            self.containers.pop()
+        if self.dropped_at >= place:
+            self.dropped_at = 0
+
+    def last(self, *tags: str) -> int:
+        """Place of the innermost open element with one of these tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def handle_starttag(self, tag: str, attributes) -> None:
-        if tag not in INLINE_TAGS:
-            self.pieces.append((" ", False, (), ()))
+        if tag in BLOCK_TAGS:
+            self.pieces.append((" ", False, 0, 0))
         if tag in VOID_TAGS:
             return
-        around = self.open[-1]
-        if self.dropped:
-            self.dropped += 1
-            self.open.append(around._replace(tag=tag, path=None))
+        if tag in CLOSED_BY and self.last(*CLOSED_BY[tag]) > self.last("table"):
+            self.close_from(self.last(*CLOSED_BY[tag]))
+        around, place = self.open[-1], len(self.open)
+        self.places[tag].append(place)
+        if self.dropped_at:
+            self.open.append(around._replace(tag=tag))
             return
         given = {k: (v or "").lower() for k, v in attributes if k in ("class", "id", "hidden")}
-        outside = tag == "header" and not any("article" in path or "main" in path for path in around.containers)
-        if tag in DROPPED_TAGS or "hidden" in given or outside:
-            self.dropped = 1
-            self.open.append(around._replace(tag=tag, path=None))
+        if tag in DROPPED_TAGS or "hidden" in given or (tag == "header" and not around.in_article):
+            self.dropped_at = place
+            self.open.append(around._replace(tag=tag))
             return
-        path, containers, marked = None, around.containers, around.marked
+        path, mark = around.path, around.mark
         if given and tag not in ("html", "body") and names_dropped_part(f"{given.get('class', '')} {given.get('id', '')}"):
-            marked += (self.n_marked,)
-            self.n_marked += 1
+            self.marks.append(mark)
+            mark = len(self.marks) - 1
         elif tag in LANDMARKS:
-            self.with_landmark.update(marked)
+            self.with_landmark.add(mark)
         if tag in CONTAINERS:
-            first = re.sub(r"[\d_-]+", "", given.get("class", "").split()[0]) if given.get("class", "").strip() else ""
-            path = "/".join([*containers[-1:], f"{tag}.{first}" if first else tag])
-            containers += (path,)
-        self.linked += tag == "a"
-        self.open.append(_Open(tag, path, containers, marked))
+            first = re.sub(r"[\d/_-]+", "", given.get("class", "").split()[0]) if given.get("class", "").strip() else ""
+            step = (path, f"{tag}.{first}" if first else tag)
+            path = self.numbers.setdefault(step, len(self.paths))
+            if path == len(self.paths):
+                self.paths.append(step)
+            self.containers.append(place)
+        self.open.append(_Open(tag, path, mark, around.linked or tag == "a", around.in_article or tag in FAVOURED))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE_TAGS:
-            self.pieces.append((" ", False, (), ()))
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), None)
+        if tag in BLOCK_TAGS:
+            self.pieces.append((" ", False, 0, 0))
+        place = self.last(tag)
         # An end tag closes what was left open inside, but a stray one never closes a container.
-        if at is None or (tag not in CONTAINERS | DROPPED_TAGS and any(x.path for x in self.open[at + 1 :])):
-            return
-        self.linked -= sum(x.tag == "a" for x in self.open[at:]) if not self.dropped else 0
-        self.dropped = max(0, self.dropped - (len(self.open) - at))
-        del self.open[at:]
+        if place and (tag in CONTAINERS or tag in DROPPED_TAGS or not self.containers or self.containers[-1] <= place):
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
-            self.pieces.append((data, self.linked > 0, self.open[-1].containers, self.open[-1].marked))
+        if not self.dropped_at:
+            _, path, mark, linked, _ = self.open[-1]
+            self.pieces.append((data, linked, path, mark))
 
     def text(self, path: str | None = None, marked_too: bool = False) -> str:
         """The text in the containers at ``path``, or all of it."""
+        target = 0
+        for name in path.split("/") if path else ():
+            target = self.numbers.get((target, name), -1)
+        inside = [target == 0]
+        for number in range(1, len(self.paths)):
+            inside.append(number == target or inside[self.paths[number][0]])
         found = (
-            data for data, _, containers, marked in self.pieces
-            if data == " " or ((path is None or path in containers) and (marked_too or self.left_out.isdisjoint(marked)))
+            data for data, _, number, mark in self.pieces
+            if data == " " or (inside[number] and (marked_too or not self.left_out[mark]))
         )
         return " ".join("".join(found).split())
 
     def best_path(self) -> str:
         """Path of the container that holds the article; "" if no container has text."""
-        scores, sizes = defaultdict(float), Counter()
-        for data, linked, containers, marked in self.pieces:
-            if containers and self.left_out.isdisjoint(marked):
+        tags = [name.partition(".")[0] for _, name in self.paths]
+        scores, sizes = [0.0] * len(tags), [0] * len(tags)
+        seen = set()
+        for data, linked, path, mark in self.pieces:
+            if path and not self.left_out[mark]:
                 size = len(data.strip()) * (-1 if linked else 1)
-                for share, path in zip((1.0, 0.5), reversed(containers)):
-                    scores[path] += share * size * FAVOURED.get(tag_of(path), 1.0)
-                for path in containers if size else ():
-                    sizes[path] += size
-        best = outer = max(scores, key=lambda path: (scores[path], path)) if scores else ""
-        while tag_of(outer) not in FAVOURED:
-            outer = outer.rpartition("/")[0]
-            if tag_of(outer) in ("", "html", "body") or sizes[outer] < sizes[best]:
+                sizes[path] += size
+                for share, number in ((1.0, path), (0.5, self.paths[path][0])):
+                    if number:
+                        scores[number] += share * size * FAVOURED.get(tags[number], 1.0)
+                        seen.add(number)
+        for number in range(len(tags) - 1, 0, -1):
+            sizes[self.paths[number][0]] += sizes[number]
+        # Of equal containers, the first on the page.
+        best = outer = max(seen, key=lambda number: (scores[number], -number), default=0)
+        while tags[outer] not in FAVOURED:
+            outer = self.paths[outer][0]
+            if tags[outer] in ("", "html", "body") or sizes[outer] < sizes[best]:
                 break
             if sizes[outer] > sizes[best]:
                 best = outer
-        return best
-
-
-def tag_of(path: str) -> str:
-    return path.rpartition("/")[2].partition(".")[0]
+        names = []
+        while best:
+            best, name = self.paths[best]
+            names.append(name)
+        return "/".join(reversed(names))
 
 
 def best_path(html: str | None) -> str:
@@ -201,12 +252,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     counts = hosted.groupBy("host", votes("html").alias("own_path")).agg(F.count("*").alias("pages")).filter("own_path <> ''")
-    most = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "own_path"))
-    winners = counts.withColumn("place", most).filter("place = 1").select("host", F.col("own_path").alias("host_path"))
+    most = F.min(F.struct(-F.col("pages"), "own_path"))["own_path"]
+    winners = materialize(counts.groupBy("host").agg(most.alias("host_path")), "host-paths")
+    chars = winners.agg(F.sum(F.length("host") + F.length("host_path"))).first()[0] or 0
+    if chars <= SHARED_CHARS:
+        joined = hosted.join(F.broadcast(winners), "host", "left")
+    else:
+        # A host may have most of all pages, so its path is repeated for each part of them.
+        parted = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+        winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        joined = parted.join(winners, ["host", "part"], "left")
     kinds = dict(pages.dtypes)
-    # A host may have most of all pages, so its path is repeated for each part of them.
-    parted = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
-    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "host_path").mapInPandas(
+    return joined.select("page_id", "url", "html", "host_path").mapInPandas(
         extract, f"page_id {kinds['page_id']}, url string, text string, n_chars long"
     )

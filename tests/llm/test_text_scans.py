@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 
+import pytest
+
 from farebox.llm.license_rules import licences, scan_licences
 from farebox.llm.main_text import best_path, main_texts, text_at
 from farebox.llm.personal_data import known_spans, personal_data
@@ -137,3 +140,27 @@ def test_heading_and_lead_beside_the_text_come_along():
     page = f"<body><div class='page'><div class='post'><h1>Title</h1><div class='lead'>Lead.</div><div class='text'>{'Long text. ' * 20}</div></div>{links}</div></body>"
     assert best_path(page) == "body/div.page/div.post"
     assert text_at(page, best_path(page)) == " ".join(["Title Lead.", *["Long text."] * 20])
+
+
+def test_only_lines_and_blocks_part_words():
+    page = "<body><div class='domain'><header>Site name</header></div><article><p>super<wbr>cali<img src=x>fragile <b>wo</b>rd<br>next</p><p>end</p></article>"
+    assert text_at(page, best_path(page)) == "supercalifragile word next end"
+
+
+def test_cells_without_end_tags_stand_side_by_side():
+    page = f"<table><tr><td>Menu<td class=text>{'Long story. ' * 20}<tr><td>Foot</table>"
+    assert best_path(page) == "td.text" and text_at(page, "td.text") == " ".join(["Long story."] * 20)
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 100_000, "<td>x" * 100_000, "<div class=sidebar>x" * 100_000, "<p><a>x" * 100_000, "</div>x" * 100_000])
+def test_time_grows_with_the_page_alone(page):
+    start = time.process_time()
+    assert "x" in text_at(page, best_path(page))
+    assert time.process_time() - start < 20
+
+
+def test_pages_in_odd_tables(spark):
+    rows = [(1, "http://a", "<p>One</p>"), (1, "http://a", "<p>One</p>"), (None, "http://a", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' AS host", "'x' AS host_path", "'x' AS text", "1 AS part")
+    assert sorted((r.page_id or 0, r.text) for r in main_texts(pages).collect()) == [(0, ""), (1, "One"), (1, "One")]
+    assert main_texts(pages.filter("false")).collect() == []
