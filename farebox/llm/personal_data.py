@@ -4,13 +4,16 @@ Four kinds have a known form: e-mail addresses, IP addresses, card numbers that
 the Luhn test, and phone numbers with a country code.  They seed a search for
 identifiers in other forms:
 
-1. Each text is read once.  Besides the known spans it gives every other token that
-   could be an identifier (at least four digits, or an "@" or "at" sign), each with
-   its lexical patterns: the two words before it, and the word before with the word after.
-2. Spark scores the graph of patterns and values in turns.  A pattern is as sure of a
-   kind as the share of its distinct values believed to be of that kind, if at least
-   ``MIN_SEEDS`` known values support it.  A value in no known form is as likely of a
-   kind as its sure patterns together make it.  This goes on until no value joins.
+1. Each text is read once.  Besides the known spans it gives everything else that
+   could be an identifier (at least four digits, in one group or in neighbouring ones,
+   or an "@"), each with its lexical patterns: the two words before it, and the word
+   before with the word after.
+2. Spark scores the graph of patterns and values in turns.  At least ``MIN_SEEDS``
+   known values of a kind must support a pattern.  Known values of other kinds speak
+   against it, and so do values that mostly stand in other contexts.  A value that is
+   merely undecided counts little, as it may be what the search is for.  A value in no
+   known form is as likely of a kind as its patterns together make it, if it has a
+   fitting number of digits.  This goes on until no value joins.
 3. Mentions of the values found this way become further spans.
 
 A null text counts as empty.  Positions count code points; ends are exclusive.
@@ -23,7 +26,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.session import materialize
@@ -36,13 +39,22 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-# A token that may be an identifier, without the punctuation around it.
-OTHER = re.compile(r"[^\s\"'<>()\[\]{},;:=]*(?:[0-9@][^\s\"'<>()\[\]{},;:=]*)+")
+# A token that has a digit or "@", without the punctuation around it.  It can only start where no other token goes on,
+# so that long texts without blanks are read once.
+TOKEN = re.compile(r"(?<![^\s\"'<>()\[\]{},;:=])[^\s\"'<>()\[\]{},;:=0-9@]*+[0-9@][^\s\"'<>()\[\]{},;:=]*+")
+MARKS = "!?*#$%&|.-"
+# Groups of digits that belong together if only these characters part them.
+DIGITS = re.compile(r"\+?[0-9][0-9.-]*+")
+GAP = re.compile(r"[ ().-]{1,3}")
+# No identifier has fewer or more digits, or more characters.
+FEWEST_DIGITS, MOST_DIGITS, MOST_CHARS = 4, 20, 254
 CONTEXT_CHARS = 60
 WORD = re.compile(r"[^\W\d_]+")
 
 MIN_SEEDS = 5
 SURE = 0.9
+# Weight against a pattern of a value that nothing else is known of.
+UNDECIDED = 0.1
 
 
 def luhn(digits: str) -> bool:
@@ -79,17 +91,36 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def other_spans(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Tokens that could be identifiers and touch no known span."""
+    """Places that could hold identifiers and touch no known span."""
     taken = sorted((a, b) for _, a, b in known)
-    k = 0
-    for m in re.finditer(r"\S*[0-9@]\S*", text):
-        token = OTHER.search(m[0])
-        if token and ("@" in token[0] or sum(map(str.isdigit, token[0])) >= 4):
-            start, end = m.start() + token.start(), m.start() + len(m[0][: token.end()].rstrip(".!?*#$%&|"))
-            while k < len(taken) and taken[k][1] <= start:
-                k += 1
-            if start < end and (k == len(taken) or end <= taken[k][0]):
-                yield start, end
+    k, groups = 0, []
+    for m in TOKEN.finditer(text):
+        start, end = m.span()
+        if end - start > MOST_CHARS:
+            continue
+        start, end = end - len(m[0].lstrip(MARKS)), start + len(m[0].rstrip(MARKS))
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if start >= end or (k < len(taken) and taken[k][0] < end):
+            continue
+        if DIGITS.fullmatch(text, start, end):
+            if groups and not GAP.fullmatch(text, groups[-1][1], start):
+                yield from numbers(text, groups)
+                groups = []
+            groups.append((start, end))
+        elif "@" in text[start:end] or sum(map(str.isdigit, text[start:end])) >= FEWEST_DIGITS:
+            yield start, end
+    yield from numbers(text, groups)
+
+
+def numbers(text: str, groups: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Neighbouring groups of digits as one number, or each alone if they are too many."""
+    sizes = [sum(map(str.isdigit, text[a:b])) for a, b in groups]
+    if sum(sizes) > MOST_DIGITS:
+        yield from (group for group, size in zip(groups, sizes) if FEWEST_DIGITS <= size <= MOST_DIGITS)
+    elif sum(sizes) >= FEWEST_DIGITS:
+        start, end = groups[0][0], groups[-1][1]
+        yield start - (text[max(0, start - 1) : start] == "(" and ")" in text[start:end]), end
 
 
 def patterns(text: str, start: int, end: int) -> list[str]:
@@ -126,29 +157,44 @@ def scan(documents: DataFrame) -> DataFrame:
     )
 
 
+def fits(kind: Column, value: Column) -> Column:
+    """Whether a value in no known form can be of a kind at all."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return (
+        F.when(kind == KINDS.index("email"), value.contains("@"))
+        .when(kind == KINDS.index("ip"), digits.between(4, 12))
+        .when(kind == KINDS.index("card"), digits.between(12, 19))
+        .otherwise(digits.between(7, 15))
+    )
+
+
 def discovered_values(mentions: DataFrame) -> DataFrame:
     """Values in no known form that sure patterns make identifiers: ``value`` and ``kind``."""
     edges = materialize(
-        mentions.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy("value", "pattern").agg(F.max("kind").alias("kind")), "patterns"
+        mentions.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy("value", "pattern").agg(F.max("kind").alias("known_kind")), "patterns"
     )
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("values"))
-    known = edges.filter("kind >= 0")
-    seeded = known.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
+    known, undecided = edges.filter("known_kind >= 0"), edges.filter("known_kind < 0").select("value", "pattern")
+    seeded = known.groupBy("pattern", F.col("known_kind").alias("kind")).agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
     # Only patterns with enough known values can ever be sure, so the turns work on their edges alone.
-    graph = materialize(
-        edges.withColumnRenamed("kind", "known_kind").join(seeded, "pattern").join(sizes, "pattern")
-        .select("pattern", "kind", "value", "known_kind", "seeds", "values"), "patterns"
+    useful = seeded.select("pattern", F.lit(True).alias("useful")).distinct()
+    contexts = undecided.join(useful, "pattern", "left").groupBy("value").agg(F.count("*").alias("all"), F.count("useful").alias("useful"))
+    weight = F.when(F.col("useful") * 2 < F.col("all"), 1.0).otherwise(UNDECIDED).alias("weight")
+    weighed = undecided.join(useful.select("pattern"), "pattern").join(contexts.filter("useful > 0").select("value", weight), "value")
+    against = (
+        known.join(useful.select("pattern"), "pattern").select("pattern", F.lit(1.0).alias("weight"))
+        .unionByName(weighed.select("pattern", "weight")).groupBy("pattern").agg(F.sum("weight").alias("total"))
     )
-    open_edges = graph.filter("known_kind < 0")
+    rated = materialize(seeded.join(against, "pattern"), "patterns")
+    open_edges = materialize(weighed.join(seeded.select("pattern", "kind"), "pattern").filter(fits(F.col("kind"), F.col("value"))), "patterns")
     found, before = None, 0
     while True:
-        sure = graph.select("pattern", "kind", "seeds", "values").distinct()
-        if found is not None:
-            joined_in = open_edges.join(found, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("belief").alias("more"))
-            sure = sure.join(joined_in, ["pattern", "kind"], "left")
+        if found is None:
+            sure = rated.withColumns({"more": F.lit(0.0), "less": F.lit(0.0)})
         else:
-            sure = sure.withColumn("more", F.lit(0.0))
-        sure = sure.select("pattern", "kind", ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / F.col("values")).alias("trust"))
+            joined_in = open_edges.join(found, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("belief").alias("more"), F.sum("weight").alias("less"))
+            sure = rated.join(joined_in, ["pattern", "kind"], "left").fillna(0.0, ["more", "less"])
+        support = F.col("seeds") + F.col("more")
+        sure = sure.select("pattern", "kind", (support / (F.col("total") - F.col("less") + F.col("more"))).alias("trust"))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
         beliefs = open_edges.join(sure, ["pattern", "kind"]).groupBy("value", "kind").agg((1 - doubt).alias("belief"))
         found = materialize(beliefs.filter(F.col("belief") >= SURE), "patterns")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pytest
 
 from farebox.llm.license_rules import licences, scan_licences
 from farebox.llm.main_text import best_path, main_texts, text_at
-from farebox.llm.personal_data import known_spans, personal_data
+from farebox.llm.personal_data import known_spans, other_spans, personal_data
 from farebox.llm.quality_votes import judge
 
 PROSE = "The harbour was quiet when the first boats came in, and nobody on the pier knew how many of them were still out at sea. "
@@ -102,6 +103,56 @@ def test_known_forms_match_plain_patterns():
     ]
 
 
+PLAIN_FORMS = (
+    (0, r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), (1, r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    (2, r"[0-9]([\x20-]?[0-9])+"), (3, r"\+[0-9][\x20().0-9-]+[0-9]"),
+)
+
+
+def spans_by_hand(text):
+    for kind, form in PLAIN_FORMS:
+        for m in re.finditer(form, text):
+            digits = [int(c) for c in re.sub("[^0-9]", "", m[0])]
+            luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            if (kind == 0 or (kind == 1 and all(int(p) <= 255 for p in m[0].split("."))) or (kind == 2 and 13 <= len(digits) <= 19 and luhn % 10 == 0)
+                    or (kind == 3 and 9 <= len(digits) <= 15)):
+                yield kind, *m.span()
+
+
+def test_known_forms_equal_plain_patterns_on_random_text():
+    rng = random.Random(4)
+    for _ in range(20_000):
+        text = "".join(rng.choice(("0", "1", "25", "4", "9", "1234567", "a", "é", ".", ".", "-", "@", " ", "+", "(", ")", "%", "\n", "\u0663")) for _ in range(rng.randint(0, 30)))
+        assert known_spans(text) == list(spans_by_hand(text)), text
+
+
+def test_numbers_are_found_whole():
+    def others(text):
+        return [text[a:b] for a, b in other_spans(text, known_spans(text))]
+
+    assert others("Call (555)123-4567 now") == ["(555)123-4567"]
+    assert others("id=77,phone=5551234567.") == ["5551234567"]
+    assert others("Ask 555 123 4567, or (212) 555-2001!") == ["555 123 4567", "(212) 555-2001"]
+    assert others("a@b and x12345y, room 12") == ["a@b", "x12345y"]
+    assert others("1234 " * 9) == ["1234"] * 9
+
+
+@pytest.mark.parametrize("text", ["中文字" * 400_000, "a1" * 500_000, "1 " * 500_000, "+1 (" * 250_000, "a@" * 500_000, "1." * 500_000])
+def test_time_grows_with_the_text_alone(text):
+    start = time.process_time()
+    known = known_spans(text)
+    assert sum(1 for _ in other_spans(text, known)) < len(text)
+    assert time.process_time() - start < 10
+
+
+def test_unseen_forms_in_two_of_five_places_are_found(texts):
+    # Phone numbers made up for the test.
+    rows = [f"Story {i}. You can call me at {'+1 (212) 555-' if i % 5 < 3 else '555-'}{1000 + i}" for i in range(50)]
+    years = [f"Nobody could call me at {1950 + i} feet of height" for i in range(5)]
+    found = [r.n_found_by_context for r in personal_data(texts(rows + years)).orderBy("doc_id").collect()]
+    assert found == [int(i % 5 >= 3) for i in range(50)] + [0] * 5
+
+
 def test_contexts_of_known_phones_find_other_phones(texts):
     # Phone numbers made up for the test.
     seeds = [f"Story {i}. You can call me at +1 (212) 555-{1000 + i} today" for i in range(40)]
