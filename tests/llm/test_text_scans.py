@@ -53,10 +53,35 @@ STATEMENTS = {
 }
 
 
+SHORT = {
+    "Licensed under Apache 2.0": "Apache-2.0", "Licensed under the GPLv3": "GPL-3.0", "Licence: LGPL-2.1+": "LGPL-2.1-or-later", "Released under the GPL.": "GPL",
+    "Licensed under MIT": "MIT", "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "Under the PostgreSQL License": "PostgreSQL",
+    "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted": "PostgreSQL",
+}
+
+
 def test_every_licence_rule_finds_its_standard_text():
     assert {text: names(text) for text in STATEMENTS} == {text: [name] for text, name in STATEMENTS.items()}
 
 
+def test_short_names_and_further_texts():
+    zlib = """This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this
+    software for any purpose, including commercial applications, and to alter it. 1. The origin of this software must not be misrepresented;"""
+    assert {text: names(text) for text in SHORT} == {text: [name] for text, name in SHORT.items()}
+    assert names(zlib) == ["Zlib"]
+    assert names("\n".join(f"-- {line}" for line in MIT.split("\n"))) == ["MIT"]
+    assert names("The licence of the server, Apache 2.4.1, is on the wall.") == []
+
+
+@pytest.mark.parametrize("phrase", [
+    "Under the GNU General Public License as published by the foundation ", "neither the name of the license ", "SPDX-License-Identifier: MIT or ",
+    "Under the MIT License. ", MIT, "permission is hereby granted, free of charge, to any person obtaining a copy. ", "licence(" * 9])
+def test_time_grows_with_the_repeated_phrases_alone(phrase):
+    start = time.process_time()
+    licences(phrase * (1_000_000 // len(phrase)))
+    assert time.process_time() - start < 20
+
+
 def test_all_licences_of_a_sentence_count():
     assert names("// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: Apache-2.0\nor = 1") == ["MIT", "Apache-2.0"]
     assert sorted(names("SPDX-License-Identifier: MIT OR Apache-2.0")) == ["Apache-2.0", "MIT"]
