@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.catalog.common import SILVER_TRIPS_SQL, YEAR, silver, table
+from farebox.catalog.zones import refreshed_zones
 from farebox.operators import overlap, planning
+from farebox.operators.release import release_counts
+from farebox.operators.travel_times import travel_times
 from farebox.plans.silver import build_silver
 
 # The feed tables of the year before.
@@ -33,6 +36,16 @@ def vehicle_balance_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFr
     return planning.vehicle_balance(silver(spark, tables_dir))
 
 
+def release_trip_counts(spark: SparkSession, tables_dir: str, smallest: int = 10) -> DataFrame:
+    """Trip counts for publication, as fine as possible without a group of fewer than ``smallest`` trips."""
+    return release_counts(silver(spark, tables_dir), refreshed_zones(spark, tables_dir), smallest)
+
+
+def zone_travel_time_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected travel time between any two zones that a chain of trips joins."""
+    return travel_times(silver(spark, tables_dir))
+
+
 def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most trips under way at one instant of each day: the least fleet that could have served it."""
     return overlap.trips_under_way(silver(spark, tables_dir))

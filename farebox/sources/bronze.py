@@ -45,8 +45,8 @@ def landed_month(spark: SparkSession, root: str, feed: str, year: int, month: in
 
 def canonical_raw(df: DataFrame, feed: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The feed's used columns in its canonical raw types (values that do not fit become null), then ``carry``."""
-    types = FEEDS[feed].raw_types
-    return df.select(*[F.col(c).try_cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+    types, given = FEEDS[feed].raw_types, {c.lower() for c in df.columns}
+    return df.select(*[F.col(c).try_cast(t).alias(c) if c.lower() in given else F.lit(None).cast(t).alias(c)
                        for c, t in types.items()], *carry)
 
 

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from farebox.catalog import common, demand, gold, landing, ledger, planning, reports, republished, streams, trips, vehicles
+from farebox.catalog import audits, common, demand, gold, landing, ledger, planning, reports, republished, streams, trips, vehicles
 
 CASES = {
     "conform_yellow": (trips.conform_yellow, trips.CONFORMED_YELLOW_SQL),
@@ -62,6 +62,8 @@ CASES = {
     "zone_year_over_year": (planning.zone_year_over_year, planning.ZONE_YEAR_OVER_YEAR_SQL),
     "vehicle_balance_by_zone_hour": (planning.vehicle_balance_by_zone_hour, planning.VEHICLE_BALANCE_SQL),
     "peak_trips_under_way": (planning.peak_trips_under_way, planning.PEAK_TRIPS_SQL),
+    "gate_monthly_files": (audits.gate_monthly_files, audits.FILE_CHECKS_SQL),
+    "account_for_every_row": (audits.account_for_every_row, audits.ROW_ACCOUNTS_SQL),
     "concurrent_runs_audit": (ledger.concurrent_runs_audit, ledger.CONCURRENT_RUNS_SQL),
     "apply_republished_months": (republished.apply_republished_months, republished.TRIP_CHANGES_SQL),
     "republished_file_diff": (republished.republished_file_diff, republished.RAW_COPIES_SQL),
