@@ -58,10 +58,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Documents without words add nothing to any source and are left out.
     """
     copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
-    mixed = mixed_documents(docs).filter("taken > 0").groupBy(
-        F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")
+    mixed = mixed_documents(docs.select(row_key(docs).alias("doc_id"), "source", "text")).filter("taken > 0").groupBy(
+        F.col("doc_id").alias("mixed_row"), F.col("source").alias("mixed_source")
     ).agg(copies.alias("copies"))
-    same = docs["doc_id"].eqNullSafe(mixed["mixed_id"]) & docs["source"].eqNullSafe(mixed["mixed_source"])
+    same = (row_key(docs) == mixed["mixed_row"]) & docs["source"].eqNullSafe(mixed["mixed_source"])
     repeated = F.explode(F.array_repeat(F.lit(True), mixed["copies"])).alias("copy")
     return docs.join(mixed, same).select(*(docs[c] for c in docs.columns), repeated).select(*(docs[c] for c in docs.columns))
 
