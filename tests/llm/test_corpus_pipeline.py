@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from farebox.session import materialize
@@ -35,3 +36,10 @@ def test_clean_documents_with_missing_or_repeated_ids_stay(spark, small_tables):
     docs = spark.createDataFrame([*zip(ids, own), (None, item), (1, item)], "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, small_tables).collect()
     assert sorted(r.text for r in kept) == sorted(own)
+
+
+def test_mix_tells_documents_without_ids_apart(spark, small_tables):
+    rows = [(None, f"text number {i} of forty", "web") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, docs, small_tables).collect())
+    assert len(copies) == 40 and set(copies.values()) == {1, 2}
