@@ -133,12 +133,13 @@ def with_first_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
     """Per ``row`` its ``copies``: the first and last line of each, and the text of the place that keeps it."""
     length = (F.col("last_line") - F.col("first_line")).alias("more_lines")
     asked = copies.groupBy("kept_row", "kept_id").agg(F.collect_set(F.struct("kept_line", length)).alias("asked"))
-    owner = (texts["row"] == asked["kept_row"]) & texts["doc_id"].eqNullSafe(asked["kept_id"])
+    own = F.col("doc_id").eqNullSafe(F.col("kept_id"))
     cut = let(lines_of(F.col("text")), lambda lines: F.transform("asked", lambda a: F.struct(
         a["kept_line"].alias("from_line"), a["more_lines"].alias("more"),
         passage(lines, a["kept_line"], a["kept_line"] + a["more_lines"]).alias("passage"),
     )))
-    first_texts = texts.join(asked, owner).select(F.col("kept_row").alias("owner"), F.inline(cut))
+    # Joined by row alone, as in the removal, so that Spark shuffles the texts once for both.
+    first_texts = texts.join(asked, F.col("row") == F.col("kept_row")).select(F.col("kept_row").alias("owner"), F.inline(F.when(own, cut)))
     same = (F.col("kept_row") == F.col("owner")) & (F.col("kept_line") == F.col("from_line")) & (length == F.col("more"))
     return copies.join(first_texts, same).groupBy(F.col("row").alias("copy_row")).agg(
         F.collect_list(F.struct("first_line", "last_line", "passage")).alias("copies")
