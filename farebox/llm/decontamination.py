@@ -8,11 +8,12 @@ shingles of five words with their repeats.  Case and punctuation don't count.
    knows; all other shingles weigh nothing.  A stretch is fingerprinted only
    where known shingles lie densely enough to reach the similarity, starting at
    one of them: moving a stretch up to its first known shingle loses none.
-2. Fingerprints meet through a multi-index: in eight blocks of eight bits, two
-   fingerprints within ``RADIUS`` bits have a block that differs in at most two.
+2. Fingerprints meet through a multi-index: of four blocks of 16 bits, two
+   fingerprints within ``RADIUS`` bits have one that differs in at most two.
    Items are listed under every such change of each block, stretches look up
-   their blocks as they are.  At similarity 0.8 about 7 bits differ, so the
-   radius is wide enough not to lose stretches.
+   their blocks as they are, so unlike pairs meet less than once in a hundred.
+   At similarity 0.8 about 7 bits differ.  Most pairs beyond the radius have
+   such a block as well, and are kept.
 3. The exact similarity of each found pair decides.
 
 Items of fewer than five words have no shingle and are never found.  Null and
@@ -28,10 +29,10 @@ from farebox.llm.words import let, words
 from farebox.session import materialize
 
 SHINGLE = 5
-BLOCKS, BLOCK_BITS, CHANGED = 8, 8, 2
+BLOCKS, BLOCK_BITS, CHANGED = 4, 16, 2
 RADIUS = BLOCKS * (CHANGED + 1) - 1
 # Every change of at most two bits of a block.
-CHANGES = sorted({(1 << a | 1 << b) & 0xFF for a in range(9) for b in range(9)})
+CHANGES = sorted({(1 << a | 1 << b) % (1 << BLOCK_BITS) for a in range(BLOCK_BITS + 1) for b in range(BLOCK_BITS + 1)})
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -57,6 +58,24 @@ def block(fingerprint: Column, number: Column) -> Column:
     return F.call_function("shiftright", fingerprint, number * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
 
 
+def first_near_block(a: Column, b: Column) -> Column:
+    """Number of the first block in which two fingerprints differ in at most ``CHANGED`` bits."""
+    apart = a.bitwiseXOR(b)
+    return F.coalesce(*(F.when(F.bit_count(block(apart, F.lit(n))) <= CHANGED, n) for n in range(BLOCKS)))
+
+
+def candidates(stretches: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of ``stretches`` with each near ``item_print`` of an item of their length, once for each."""
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("number")
+    changes = F.explode(F.array(*map(F.lit, CHANGES))).alias("change")
+    listed = items.select("length", "item_print").distinct().select("*", numbers).select("*", changes).select(
+        "length", "item_print", "number", block(F.col("item_print"), F.col("number")).bitwiseXOR(F.col("change").cast("long")).alias("value")
+    )
+    looked_up = stretches.select("*", numbers).withColumn("value", block(F.col("print"), F.col("number")))
+    met = looked_up.join(listed, ["length", "number", "value"])
+    return met.filter(F.col("number") == first_near_block(F.col("print"), F.col("item_print"))).drop("number", "value")
+
+
 def common_weight(a: Column, b: Column) -> Column:
     """Number of hashes two lists share, repeats included."""
     times = lambda found, h: F.size(F.filter(found, lambda x: x == h))
@@ -100,17 +119,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, similarity: float =
     """Benchmark items found in documents: ``doc_id``, ``item_id``, the best ``similarity`` and its ``first_word``."""
     items = benchmark_index(benchmark)
     stretches = materialize(item_sized_stretches(documents, items, similarity), "stretches")
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("number")
-    listed = items.select("*", numbers).withColumn(
-        "value", F.explode(F.transform(F.array(*map(F.lit, CHANGES)), lambda c: block(F.col("item_print"), F.col("number")).bitwiseXOR(c.cast("long"))))
-    )
     # One look-up for each different stretch, however many documents repeat it.
     different = materialize(stretches.select("length", "hashes").distinct().withColumn("print", simhash(F.col("hashes"))), "stretches")
-    looked_up = different.select("*", numbers).withColumn("value", block(F.col("print"), F.col("number")))
     shared = common_weight(F.col("hashes"), F.col("item_hashes"))
     found = (
-        looked_up.join(listed, ["length", "number", "value"])
-        .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        candidates(different, items)
+        .join(items, ["length", "item_print"])
         .select("length", "hashes", "item_id", (shared / (2 * F.col("length") - shared)).alias("similarity"))
         .filter(F.col("similarity") >= similarity)
         .distinct()

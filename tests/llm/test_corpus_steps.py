@@ -141,6 +141,25 @@ def test_benchmark_leaks_against_all_windows(spark, texts):
     assert found == want and len(want) > 15
 
 
+def test_index_selects_few_pairs_and_finds_all_near_ones(spark):
+    rng = random.Random(11)
+    flip = lambda print_, bits: print_ ^ sum(1 << b for b in rng.sample(range(64), bits))
+    signed = lambda print_: print_ - (1 << 64) if print_ >> 63 else print_
+    items = [rng.getrandbits(64) for _ in range(150)]
+    near = [(flip(rng.choice(items), i % (decontamination.RADIUS + 1))) for i in range(600)]
+    far = [rng.getrandbits(64) for _ in range(2000)]
+    found = decontamination.candidates(
+        spark.createDataFrame([(7, signed(p)) for p in near + far] + [(8, signed(items[0]))], "length int, print long"),
+        spark.createDataFrame([(7, signed(p)) for p in items], "length int, item_print long"),
+    ).collect()
+    pairs = Counter((r["print"], r["item_print"]) for r in found)
+    assert {r["length"] for r in found} == {7}
+    assert all((signed(p), signed(i)) in pairs for p in near for i in items if (p ^ i).bit_count() <= decontamination.RADIUS)
+    assert sum((signed(p), signed(i)) in pairs for p in far for i in items) < 0.02 * len(far) * len(items)
+    repeats = Counter(near + far)
+    assert all(times == repeats[p % (1 << 64)] for (p, _), times in pairs.items())
+
+
 def test_repeated_passages_keep_their_first_place(texts):
     rng = random.Random(8)
     passage = [prose(rng, 12) for _ in range(12)]
