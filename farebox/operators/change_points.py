@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from farebox.workers import share_package
+
 LEAST_DAYS = 7
 # Cost of a cut, in variances of the whole series.
 CUT_VARIANCES = 18.0
@@ -46,6 +48,7 @@ def change_points(daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
     A zone has at most one row for each date, so it fits one task.
     """
+    share_package(daily.sparkSession)
     dates = pd.date_range(first, last).date
 
     def periods(zone: pd.DataFrame) -> pd.DataFrame:
