@@ -1,7 +1,7 @@
 """The text operations over a folder of corpus tables, with the settings used in production.
 
 Tables are Parquet datasets named ``{table}.parquet``: ``documents`` (``doc_id``,
-``text``, ``source``), ``labels`` (``doc_id``, ``toxic``), ``benchmark``
+``text``, ``source``, ``lang``), ``labels`` (``doc_id``, ``toxic``), ``benchmark``
 (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import decontamination, mixing, near_copies, quality_votes, spelling_variants as variants, token_codes, toxicity
+from farebox.llm.corpus_growth import growth_by_source
 from farebox.llm.license_rules import scan_licences
 from farebox.llm.main_text import main_texts
 from farebox.llm.periodic_runs import without_periodic_runs
@@ -114,6 +115,12 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return personal_data(read_table(spark, tables_dir, "documents"))
 
 
+def corpus_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, words and near copies per source and language, to see which sources still add new text."""
+    prepare_workers(spark)
+    return growth_by_source(read_table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     prepare_workers(spark)
