@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import defaultdict
 
+import regex
+
 from farebox.llm.corpus_growth import growth_by_source
 
-WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE = regex.compile(r"\p{White_Space}+")
 SCHEMA = "doc_id long, text string, source string, lang string, words string, key string"
 
 
@@ -49,7 +50,7 @@ def test_counts_equal_a_comparison_of_all_pairs(spark):
 
 def test_odd_rows(spark):
     rows = [
-        (5, "One two　three", "a", "en"), (6, " one TWO\n\tthree ", "a", "en"), (7, "one two", "a", "en"),
+        (5, "One two\N{IDEOGRAPHIC SPACE}three", "a", "en"), (6, " one TWO\n\tthree ", "a", "en"), (7, "one two", "a", "en"),
         (8, None, "a", "en"), (9, None, "a", "en"), (10, "", "b", None), (11, "  \n", "b", None),
         (12, "one\x1ftwo three", "b", None), (None, "one two three", "b", None), (None, "no id at all", "b", None),
         (13, "no id at all", "b", None), (14, "same row", None, None), (14, "same row", None, None), (15, "long " * 300000, None, "de"),
