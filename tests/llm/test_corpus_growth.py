@@ -51,7 +51,7 @@ def test_counts_equal_a_comparison_of_all_pairs(spark):
 def test_odd_rows(spark):
     rows = [
         (5, "One two\N{IDEOGRAPHIC SPACE}three", "a", "en"), (6, " one TWO\n\tthree ", "a", "en"), (7, "one two", "a", "en"),
-        (8, None, "a", "en"), (9, None, "a", "en"), (10, "", "b", None), (11, "  \n", "b", None),
+        (8, None, "a", "en"), (9, None, "a", "en"), (10, "", "b", None), (11, "\N{EM SPACE} \n", "b", None),
         (12, "one\x1ftwo three", "b", None), (None, "one two three", "b", None), (None, "no id at all", "b", None),
         (13, "no id at all", "b", None), (14, "same row", None, None), (14, "same row", None, None), (15, "long " * 300000, None, "de"),
         (16, "long " * 200000, None, "de"),
