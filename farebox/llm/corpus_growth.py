@@ -79,24 +79,35 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return met.filter(shared / either >= SIMILARITY).select("key").distinct()
 
 
-def texts_with_earlier_copy(texts: DataFrame) -> DataFrame:
-    """Those of the different texts (``key``, ``first_id``, ``sequences``, ``signature``) that are near copies of an earlier one."""
+def measured(documents: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept`` with the text's ``words``, its ``sequences`` and a ``key`` that only texts with the same sequences share."""
+    found = let(unicode_words(F.lower("text")), lambda w: F.struct(F.size(w).cast("long").alias("words"), sequences(w).alias("sequences")))
+    read = documents.select(*kept, found.alias("found")).select(*kept, "found.*")
+    # Two hashes with different starts make a chance match of two texts practically impossible.
+    key = F.concat(F.hex(F.xxhash64("sequences")), F.lit("-"), F.hex(F.xxhash64(F.lit(1), "sequences")))
+    return read.withColumn("key", F.when(F.col("sequences").isNotNull(), key))
+
+
+def texts_with_earlier_copy(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the different texts (``key``, ``first_id``, ``signature``) of ``documents`` that are near copies of an earlier one."""
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_HASHES + 1, BAND_HASHES)))
     banded = materialize(texts.select("key", "first_id", F.explode(band).alias("band")), "bands")
     first = F.min(F.struct("first_id", "key"))
     firsts = banded.groupBy("band").agg(first.alias("first"), F.count("*").alias("members")).filter("members > 1").select("band", "first")
     shared = materialize(banded.join(firsts, "band"), "bands")
-    # Texts that share no band can't be near copies; the rest is mostly a small part.
-    compared = materialize(texts.join(shared.select("key").distinct(), "key", "left_semi"), "texts")
+    # Only texts that share a band are read again for their sequences, mostly a small part.
+    sharing = shared.select(F.col("key").alias("shared_key"), F.col("first_id").alias("doc_id")).distinct()
+    again = documents.select("doc_id", "text").join(sharing, "doc_id")
+    compared = materialize(measured(again, "shared_key").filter("key = shared_key").select("key", "sequences"), "texts")
     with_first = shared.filter("first.first_id < first_id").select("key", F.col("first.key").alias("earlier_key")).distinct()
     found = materialize(confirmed(with_first, compared), "copies")
 
-    open_keys = with_first.select("key").distinct().join(found, "key", "left_anti")
-    signed = shared.select("band", "key", "first_id").join(compared.select("key", "signature"), "key")
+    unsettled = with_first.select("key").distinct().join(found, "key", "left_anti")
+    signed = shared.select("band", "key", "first_id").join(texts.select("key", "signature"), "key")
     earlier = signed.toDF("earlier_key", "band", "earlier_id", "earlier_signature")
     equal = F.size(F.filter(F.zip_with("signature", "earlier_signature", lambda a, b: a == b), lambda same: same))
-    likely = signed.join(open_keys, "key").join(earlier, "band").filter(F.col("earlier_id") < F.col("first_id"))
-    likely = materialize(likely.select("key", "earlier_key", equal.alias("equal")).filter(F.col("equal") >= LIKELY).distinct(), "pairs")
+    likely = signed.join(unsettled, "key").join(earlier, "band").filter((F.col("earlier_id") < F.col("first_id")) & (equal >= LIKELY))
+    likely = materialize(likely.select("key", "earlier_key", equal.alias("equal")).distinct(), "pairs")
     likest = likely.groupBy("key").agg(F.max_by("earlier_key", "equal").alias("earlier_key"))
     found_next = materialize(confirmed(likest, compared), "copies")
     found_last = confirmed(likely.join(found_next, "key", "left_anti"), compared)
@@ -105,15 +116,12 @@ def texts_with_earlier_copy(texts: DataFrame) -> DataFrame:
 
 def growth_by_source(documents: DataFrame) -> DataFrame:
     """One row per ``source`` and ``lang``: ``documents``, ``words``, ``near_copies`` and ``near_copy_share``."""
-    measured = let(unicode_words(F.lower("text")), lambda w: F.struct(F.size(w).cast("long").alias("words"), sequences(w).alias("sequences")))
-    read = documents.select("doc_id", "source", "lang", measured.alias("m")).select("doc_id", "source", "lang", "m.*")
-    # Two hashes with different starts, so that different texts never share a key.
-    key = F.when(F.col("sequences").isNotNull(), F.concat(F.hex(F.xxhash64("sequences")), F.lit("-"), F.hex(F.xxhash64(F.lit(1), "sequences"))))
-    marked = materialize(read.withColumn("key", key), "documents")
-    firsts = materialize(marked.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id")).filter("first_id is not null"), "texts")
-    of_first = marked.select("key", F.col("doc_id").alias("first_id"), "sequences").join(firsts, ["key", "first_id"]).dropDuplicates(["key"])
-    copies = texts_with_earlier_copy(materialize(of_first.withColumn("signature", signature(F.col("sequences"))), "texts"))
-    known = firsts.join(copies.withColumn("copied", F.lit(True)), "key", "left")
+    read = measured(documents, "doc_id", "source", "lang").withColumn("signature", signature(F.col("sequences")))
+    marked = materialize(read.drop("sequences"), "documents")
+    by_key = marked.filter("key is not null and doc_id is not null").groupBy("key")
+    texts = materialize(by_key.agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("key", F.col("first.doc_id").alias("first_id"), "first.signature"), "texts")
+    copies = texts_with_earlier_copy(texts, documents)
+    known = texts.select("key", "first_id").join(copies.withColumn("copied", F.lit(True)), "key", "left")
     near = F.coalesce((F.col("doc_id") > F.col("first_id")) | (F.col("copied") & F.col("doc_id").isNotNull()), F.lit(False))
     counted = marked.select("doc_id", "source", "lang", "words", "key").join(known, "key", "left").groupBy("source", "lang").agg(
         F.count("*").alias("documents"), F.sum("words").alias("words"), F.count_if(near).alias("near_copies")
