@@ -98,7 +98,8 @@ def texts_with_earlier_copy(texts: DataFrame, documents: DataFrame) -> DataFrame
     # Only texts that share a band are read again for their sequences, mostly a small part.
     sharing = shared.select(F.col("key").alias("shared_key"), F.col("first_id").alias("doc_id")).distinct()
     again = documents.select("doc_id", "text").join(sharing, "doc_id")
-    compared = materialize(measured(again, "shared_key").filter("key = shared_key").select("key", "sequences"), "texts")
+    # Keys are compared after the write, else the join would work out the sequences of all documents.
+    compared = materialize(measured(again, "shared_key").select("key", "shared_key", "sequences"), "texts").filter("key = shared_key")
     with_first = shared.filter("first.first_id < first_id").select("key", F.col("first.key").alias("earlier_key")).distinct()
     found = materialize(confirmed(with_first, compared), "copies")
 
