@@ -9,7 +9,8 @@ and white space don't count.
    similar as the limit share a band in all but one of 500 cases.
 3. Each text is compared with the first one of every band it shares.  Texts that
    these don't settle look through all earlier ones in their bands, the one with
-   the likest signature first.  Copies of one text thus never meet in pairs.
+   the likest signature first.  In a large group of texts close to the limit,
+   these pairs grow with the square of its size.
 4. Only the sequences themselves decide, so no document is counted wrongly.
 
 Null, empty and blank texts have no words and are never near copies.  Rows
