@@ -21,6 +21,7 @@ after a run that failed part-way, so no file is lost or taken twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,21 +37,31 @@ from farebox.operators.derive import with_duration, with_pickup_date
 from farebox.operators.quality import RULE_NAMES, RULES, apply_rules, unpivot_rule_counts
 from farebox.operators.spells import joined, spells
 from farebox.schemas import FACT_GRAIN, HOURLY, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS, TRIP_KEY
+from farebox.sources import files
 
 # How long a finalised hour waits for late trips.  Feeds arrive as monthly files, so a trip may
 # come a whole month after one that is in the same file.
 LATENESS = "32 days"
 
 
+def month_files(spark: SparkSession, feed_root: str) -> int:
+    """The most files that a landed month of a feed has: a large month is written by many tasks."""
+    parts = files.glob(spark, f"{feed_root}/year=*/month=*/*.parquet/*.parquet")
+    return max(Counter(p.path.rsplit("/", 1)[0] for p in parts).values(), default=1)
+
+
 def raw_feed_stream(spark: SparkSession, bronze_root: str, feed: str, schema: T.StructType,
-                    files_per_batch: int = 1) -> DataFrame:
-    """A feed's Bronze monthly files as a stream, with ``year`` and ``month`` from the folders."""
+                    files_per_batch: int | None = None) -> DataFrame:
+    """A feed's Bronze monthly files as a stream, with ``year`` and ``month`` from the folders.
+
+    A batch takes about a month unless told otherwise, so larger months don't mean more batches.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("year", T.IntegerType()),
                                                T.StructField("month", T.IntegerType())])
     root = f"{bronze_root.rstrip('/')}/{feed}"
     return (
         spark.readStream.schema(full)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or month_files(spark, root))
         .option("basePath", root)
         .option("recursiveFileLookup", "false")
         .parquet(f"{root}/year=*/month=*/*.parquet")

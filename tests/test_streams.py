@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duckdb_rows
 from farebox.catalog import common, gold, streams as catalog, trips
 from farebox.session import work_dir
+from farebox.sources import files
 from farebox.streaming import jobs as streams
 
 
@@ -18,6 +19,14 @@ def landed(spark, tables, months):
     return raws, root
 
 
+def test_a_month_in_many_files_is_one_batch(spark, small_tables):
+    raws = {feed: raw.repartition(3) for feed, raw in common.raw_feeds(spark, small_tables).items()}
+    base = work_dir(spark, "test-stream-batches")
+    catalog._land(raws, f"{base}/bronze", range(1, 3))
+    streams.run_silver_stream(catalog._raw_streams(spark, raws, f"{base}/bronze"), f"{base}/silver", f"{base}/checkpoint")
+    assert len(files.glob(spark, f"{base}/checkpoint/commits/[0-9]*")) == 2
+
+
 def test_silver_stream_goes_on_after_a_stopped_write(spark, small_tables):
     raws, bronze = landed(spark, small_tables, range(1, 13))
     base = work_dir(spark, "test-stream-silver")
