@@ -116,12 +116,13 @@ def read_streamed_silver(spark: SparkSession, silver_root: str, days: list | Non
 
 
 def follow_silver(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
-                  summarise: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000) -> None:
+                  summarise: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None) -> None:
     """Keep a summary at ``table_path`` up to date with the trips appended to ``silver_root``.
 
-    ``summarise`` gets all trips of the days that a batch touches.  Each batch writes its own
-    ``batch_id=N`` folder, so a batch that runs again after a failure replaces only what it
-    wrote itself.
+    ``summarise`` gets all trips of the days that a batch touches.  A batch takes all that has
+    arrived unless told otherwise, since a day whose files were split over several batches
+    would be summarised anew in each.  Each batch writes its own ``batch_id=N`` folder, so a
+    batch that runs again after a failure replaces only what it wrote itself.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -132,18 +133,21 @@ def follow_silver(spark: SparkSession, silver_root: str, table_path: str, checkp
             f"{table_path.rstrip('/')}/batch_id={batch_id}"
         )
 
-    arrivals = spark.readStream.schema(SILVER).option("maxFilesPerTrigger", files_per_batch).parquet(silver_root)
+    reader = spark.readStream.schema(SILVER)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    arrivals = reader.parquet(silver_root)
     catch_up(arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def run_hourly_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str,
-                      files_per_batch: int = 1000) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Bring the hourly fact at ``table_path`` up to date with the trips appended to ``silver_root``."""
     follow_silver(spark, silver_root, table_path, checkpoint, hourly_rollup, files_per_batch)
 
 
 def run_spell_stream(spark: SparkSession, silver_root: str, table_path: str, checkpoint: str, gap: dt.timedelta,
-                     files_per_batch: int = 1000) -> None:
+                     files_per_batch: int | None = None) -> None:
     """Bring the busy spells of pickup zones at ``table_path`` up to date with the trips appended to ``silver_root``."""
 
     def daily(trips: DataFrame) -> DataFrame:
