@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.aggregate import hourly_rollup, stamp_run_id
 from farebox.plans.silver import build_silver, conformed_feeds, conformed_trips
-from farebox.session import pin_utc
+from farebox.session import pin_utc, work_dir
 from farebox.sources.tables import FEED_TABLES, read_feed_table, read_table
 
 # Job year of the Silver build.
@@ -25,6 +25,13 @@ def raw_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {feed: read_feed_table(spark, tables_dir, feed) for feed in FEED_TABLES}
 
 
+def by_month(raw: DataFrame) -> DataFrame:
+    """A raw feed written into one folder a month, so that landing a month reads no other."""
+    path = work_dir(raw.sparkSession, "feed-months")
+    raw.write.partitionBy("year", "month").parquet(path)
+    return raw.sparkSession.read.schema(raw.schema).parquet(path)
+
+
 def conformed(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
     return conformed_trips(raw_feeds(spark, tables_dir), year)
 

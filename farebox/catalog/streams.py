@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farebox.catalog.common import YEAR, raw_feeds
+from farebox.catalog.common import YEAR, by_month, raw_feeds
 from farebox.catalog.vehicles import SPELL_GAP, named_spells
 from farebox.plans.landing import land_units
 from farebox.session import work_dir
@@ -27,6 +27,10 @@ def _raw_schema(raw: DataFrame) -> T.StructType:
     return T.StructType([f for f in raw.schema.fields if f.name not in ("year", "month")])
 
 
+def _monthly_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {feed: by_month(raw) for feed, raw in raw_feeds(spark, tables_dir).items()}
+
+
 def _land(raws: dict[str, DataFrame], root: str, months) -> None:
     """Land the months one after the other, so that the streams meet them in this order."""
     results = land_units(raws, [(feed, YEAR, m) for m in months for feed in raws], root, parallelism=1)
@@ -42,7 +46,7 @@ def _raw_streams(spark: SparkSession, raws: dict[str, DataFrame], bronze: str) -
 def stream_silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver as the streaming job keeps it, after every 2024 file arrived."""
     base = work_dir(spark, "stream-silver")
-    raws = raw_feeds(spark, tables_dir)
+    raws = _monthly_feeds(spark, tables_dir)
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
         streams.run_silver_stream(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/silver", f"{base}/checkpoint", YEAR)
@@ -52,7 +56,7 @@ def stream_silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly fact as it follows streaming Silver, after every 2024 file arrived."""
     base = work_dir(spark, "stream-hourly")
-    raws = raw_feeds(spark, tables_dir)
+    raws = _monthly_feeds(spark, tables_dir)
     silver, fact = f"{base}/silver", f"{base}/fact"
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
@@ -64,7 +68,7 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_sessions_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busy spells of each pickup zone as they follow streaming Silver, after every 2024 file arrived."""
     base = work_dir(spark, "stream-spells")
-    raws = raw_feeds(spark, tables_dir)
+    raws = _monthly_feeds(spark, tables_dir)
     silver, spells = f"{base}/silver", f"{base}/spells"
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
@@ -76,7 +80,7 @@ def trip_sessions_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours of 2024 that are final: no trip within the lateness bound can still change them."""
     base = work_dir(spark, "stream-final-hours")
-    raws = raw_feeds(spark, tables_dir)
+    raws = _monthly_feeds(spark, tables_dir)
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
         late = streams.run_final_hours(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/hours",
@@ -89,7 +93,7 @@ def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> Data
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-feed, per-rule rejection counts as the raw feed streams keep them."""
     base = work_dir(spark, "stream-quality")
-    raws = raw_feeds(spark, tables_dir)
+    raws = _monthly_feeds(spark, tables_dir)
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
         streams.run_quality_stream(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/counts", f"{base}/checkpoint", YEAR)

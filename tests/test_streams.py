@@ -27,6 +27,14 @@ def test_a_month_in_many_files_is_one_batch(spark, small_tables):
     assert len(files.glob(spark, f"{base}/checkpoint/commits/[0-9]*")) == 2
 
 
+def test_a_feed_by_month_keeps_its_rows_in_a_folder_a_month(spark, small_tables):
+    raw = common.raw_feeds(spark, small_tables)["green"]
+    sorted_in = common.by_month(raw)
+    assert sorted_in.schema == raw.schema
+    assert sorted_in.exceptAll(raw).isEmpty() and raw.exceptAll(sorted_in).isEmpty()
+    assert all(f"/month={r['month']}/" in r["file"] for r in sorted_in.select("month", F.input_file_name().alias("file")).distinct().collect())
+
+
 def test_silver_stream_goes_on_after_a_stopped_write(spark, small_tables):
     raws, bronze = landed(spark, small_tables, range(1, 13))
     base = work_dir(spark, "test-stream-silver")
