@@ -7,6 +7,7 @@ Features are built with DataFrame expressions and assembled with
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from farebox.functions import timestamp_lit
 from farebox.session import materialize
 
+# Training rows that one task keeps in memory and reads again for every level of every tree.
+TASK_ROWS = 1_000_000
+
+
 # ----------------------------------------------------------------- tipping
 
 
@@ -55,6 +60,12 @@ TIP_FEATURES = ["payment_type", "vendor", "passengers", "ratecode", "distance",
                 "congestion", "airport_fee", "pu", "do", "hour", "seconds"]
 
 
+def spread(rows: DataFrame, per_task: int) -> DataFrame:
+    """The rows in partitions of about ``per_task`` at most; a compact file may hold far more in one."""
+    parts = math.ceil(rows.count() / per_task)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def tip_classifier(yellow: DataFrame, train_months=range(1, 10), test_months=range(10, 13)) -> DataFrame:
     """Train on the earlier file months, score the later ones; one row: test rows and accuracy."""
     rows = tip_training_rows(yellow)
@@ -63,7 +74,7 @@ def tip_classifier(yellow: DataFrame, train_months=range(1, 10), test_months=ran
     model = Pipeline(stages=[
         VectorAssembler(inputCols=TIP_FEATURES, outputCol="features", handleInvalid="keep"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=11),
-    ]).fit(train)
+    ]).fit(spread(train, TASK_ROWS))
     scored = model.transform(test)
     return scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("test_rows"),

@@ -352,3 +352,12 @@ def test_hourly_diff_reports_added_removed_and_changed_grains(spark):
         for i, m in enumerate(HOURLY_MEASURES):
             assert r[f"{m}_before"] == (old[key][i] if key in old else None)
             assert r[f"{m}_after"] == (new[key][i] if key in new else None)
+
+
+def test_training_rows_are_spread_over_enough_tasks(spark):
+    rows = spark.range(1000).coalesce(1)
+    parts = models.spread(rows, 300)
+    sizes = parts.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and max(r["count"] for r in sizes) <= 300
+    assert parts.distinct().count() == 1000
+    assert models.spread(rows, 1000).rdd.getNumPartitions() == 1
