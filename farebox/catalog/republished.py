@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.catalog.backfill import land_published
-from farebox.catalog.common import CLOCK, RUN_ID, SILVER_TRIPS_SQL, YEAR, table
+from farebox.catalog.common import CLOCK, RUN_ID, SILVER_TRIPS_SQL, YEAR, by_month, table
 from farebox.operators.changes import copy_changes
 from farebox.plans import jobs
 from farebox.plans.republish import apply_republished
@@ -24,7 +24,7 @@ REPUBLISHED_RUN_ID = "manual-2024a1b2c3d5"
 
 def fill_yellow_lake(spark: SparkSession, tables_dir: str, root: str) -> tuple[GoldTarget, Ledger]:
     """Land the yellow months of the year as first published, and build Silver and Gold from them."""
-    land_published(spark, {"yellow": table(spark, tables_dir, "yellow_trips")}, f"{root}/bronze")
+    land_published(spark, {"yellow": by_month(table(spark, tables_dir, "yellow_trips"))}, f"{root}/bronze")
     jobs.run_build_silver(spark, {"yellow": read_bronze_feed(spark, f"{root}/bronze", "yellow", YEAR)}, f"{root}/silver", YEAR)
     target, ledger = GoldTarget(path=f"{root}/fact_trips_hourly"), Ledger(spark, f"{root}/pipeline_run")
     jobs.run_build_gold(spark, read_silver(spark, f"{root}/silver"), table(spark, tables_dir, "dim_location"), target, ledger, RUN_ID, CLOCK)
