@@ -17,6 +17,8 @@ YEAR = 2024
 RUN_ID = "manual-2024a1b2c3d4"
 # Clock of the catalogue's jobs (UTC): the run's insertion time.
 CLOCK = dt.datetime(2025, 1, 1, 6, 0, 0)
+# Rows in a file of a feed sorted by month: a few MB, which is one task's share of a month.
+ROWS_PER_FILE = 200_000
 
 
 def raw_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -25,10 +27,14 @@ def raw_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {feed: read_feed_table(spark, tables_dir, feed) for feed in FEED_TABLES}
 
 
-def by_month(raw: DataFrame) -> DataFrame:
-    """A raw feed written into one folder a month, so that landing a month reads no other."""
+def by_month(raw: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """A raw feed written into one folder a month, so that landing a month reads no other.
+
+    Feeds are often stored month after month, so one task may hold a whole month.  It writes
+    several files then, since one file would be read again by one task.
+    """
     path = work_dir(raw.sparkSession, "feed-months")
-    raw.write.partitionBy("year", "month").parquet(path)
+    raw.write.partitionBy("year", "month").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return raw.sparkSession.read.schema(raw.schema).parquet(path)
 
 

@@ -97,4 +97,4 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for months in LANDINGS:
         _land(raws, f"{base}/bronze", months)
         streams.run_quality_stream(_raw_streams(spark, raws, f"{base}/bronze"), f"{base}/counts", f"{base}/checkpoint", YEAR)
-    return streams.read_latest_counts(spark, f"{base}/counts")
+    return streams.read_running_counts(spark, f"{base}/counts")

@@ -15,7 +15,7 @@ after a run that failed part-way, so no file is lost or taken twice.
   run past midnight are put together when they are read.
 * Finalised hours: event-time windows, written once no trip within the lateness
   bound can change them; trips arriving later are dropped and counted.
-* Quality counts: a running aggregation of per-rule failures per feed.
+* Quality counts: each batch adds its per-rule failures per feed, and readers sum them up.
 """
 
 from __future__ import annotations
@@ -208,10 +208,8 @@ def run_final_hours(raw_streams: dict[str, DataFrame], out_path: str, checkpoint
 # ------------------------------------------------------------------ quality counts
 
 
-def quality_counts_stream(raw_streams: dict[str, DataFrame], year: int) -> DataFrame:
-    """Running per-feed counts of trips failing each rule, and trips checked."""
-    feeds = [conform(s.filter(F.col("year") == year), FEEDS[name]) for name, s in raw_streams.items()]
-    trips = union_feeds(*feeds)
+def quality_counts(trips: DataFrame, year: int) -> DataFrame:
+    """Per feed: trips failing each rule, and trips checked."""
     return trips.groupBy("trip_type").agg(
         F.count(F.lit(1)).alias("checked_rows"),
         *[count_where(~is_true(r.predicate(year))).alias(r.name) for r in RULES],
@@ -220,25 +218,23 @@ def quality_counts_stream(raw_streams: dict[str, DataFrame], year: int) -> DataF
 
 def run_quality_stream(raw_streams: dict[str, DataFrame], table_path: str, checkpoint: str,
                        year: int = 2024) -> None:
-    """Publish the running per-rule counts after every batch (complete output, one row per rule).
+    """Add the per-rule counts of newly arrived feed files to those at ``table_path``.
 
     Each batch's counts go to their own ``batch_id=N`` folder, so a replayed
-    batch rewrites only its own output; readers take the latest batch.
+    batch rewrites only its own output; readers add the batches up.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        unpivot_rule_counts(batch).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        # One row per feed and rule.
+        counts = unpivot_rule_counts(quality_counts(batch, year)).coalesce(1)
+        counts.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
-    writer = (
-        quality_counts_stream(raw_streams, year).writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    catch_up(writer)
+    feeds = [conform(s.filter(F.col("year") == year), FEEDS[name]) for name, s in raw_streams.items()]
+    catch_up(union_feeds(*feeds).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
-def read_latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The counts published by the latest batch."""
-    counts = spark.read.parquet(table_path)
-    last = counts.agg(F.max("batch_id")).first()[0]
-    return counts.filter(F.col("batch_id") == last).drop("batch_id")
+def read_running_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts over all batches so far."""
+    return spark.read.parquet(table_path).groupBy("trip_type", "rule").agg(
+        F.sum("failed_rows").alias("failed_rows"), F.sum("checked_rows").alias("checked_rows")
+    )

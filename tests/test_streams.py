@@ -35,6 +35,24 @@ def test_a_feed_by_month_keeps_its_rows_in_a_folder_a_month(spark, small_tables)
     assert all(f"/month={r['month']}/" in r["file"] for r in sorted_in.select("month", F.input_file_name().alias("file")).distinct().collect())
 
 
+def test_a_large_month_is_written_in_several_files(spark, small_tables):
+    raw = common.raw_feeds(spark, small_tables)["green"].coalesce(1)
+    sorted_in = common.by_month(raw, rows_per_file=10)
+    per_file = sorted_in.groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] == 10
+    assert sorted_in.exceptAll(raw).isEmpty() and raw.exceptAll(sorted_in).isEmpty()
+
+
+def test_quality_counts_are_one_row_per_batch_feed_and_rule(spark, small_tables):
+    raws, bronze = landed(spark, small_tables, range(1, 3))
+    base = work_dir(spark, "test-quality")
+    for _ in range(2):  # the second run finds nothing new
+        streams.run_quality_stream(catalog._raw_streams(spark, raws, bronze), f"{base}/counts", f"{base}/checkpoint")
+    assert len(files.glob(spark, f"{base}/counts/batch_id=*/*.parquet")) == 2
+    counted = streams.read_running_counts(spark, f"{base}/counts").groupBy("trip_type").agg(F.max("checked_rows").alias("n"))
+    assert {r["trip_type"]: r["n"] for r in counted.collect()} == {f: raw.filter("year = 2024 AND month < 3").count() for f, raw in raws.items()}
+
+
 def test_silver_stream_goes_on_after_a_stopped_write(spark, small_tables):
     raws, bronze = landed(spark, small_tables, range(1, 13))
     base = work_dir(spark, "test-stream-silver")
