@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.aggregate import hourly_rollup, stamp_run_id
 from farebox.plans.silver import build_silver, conformed_feeds, conformed_trips
-from farebox.session import pin_utc, work_dir
+from farebox.session import bound_tasks, pin_utc, work_dir
 from farebox.sources.tables import FEED_TABLES, read_feed_table, read_table
 
 # Job year of the Silver build.
@@ -23,7 +23,7 @@ ROWS_PER_FILE = 200_000
 
 def raw_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The raw yellow and green feeds, in that order."""
-    pin_utc(spark)
+    bound_tasks(pin_utc(spark))
     return {feed: read_feed_table(spark, tables_dir, feed) for feed in FEED_TABLES}
 
 
@@ -56,7 +56,7 @@ def stamped_fact(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID) ->
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    pin_utc(spark)
+    bound_tasks(pin_utc(spark))
     return read_table(spark, tables_dir, name)
 
 

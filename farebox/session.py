@@ -18,6 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+# What a task reads at most from a shuffle.  Aggregations keep the rows of their
+# task in memory, where a trip takes about ten times its size in a file.
+TASK_SHARES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -27,6 +32,14 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def bound_tasks(spark: SparkSession) -> SparkSession:
+    """Give larger tables more tasks, not larger ones; sizes that the session names itself stay."""
+    for name, share in TASK_SHARES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, share)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a private one if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
