@@ -18,9 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
-# What a task reads at most from a shuffle.  Aggregations keep the rows of their
+# What a task reads at most from files and from a shuffle.  Aggregations keep the rows of their
 # task in memory, where a trip takes about ten times its size in a file.
 TASK_SHARES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
