@@ -94,9 +94,13 @@ def clean_stream(raw_streams: dict[str, DataFrame], year: int) -> DataFrame:
 
 
 def run_silver_stream(raw_streams: dict[str, DataFrame], silver_root: str, checkpoint: str, year: int = 2024) -> None:
-    """Append the clean trips of newly arrived feed files to ``silver_root``."""
+    """Append the clean trips of newly arrived feed files to ``silver_root``.
+
+    A batch's trips of a day go to one file.  Else every task would write a file for every
+    day, and most of the time would go into listing and opening them.
+    """
     catch_up(
-        clean_stream(raw_streams, year).writeStream.format("parquet")
+        clean_stream(raw_streams, year).repartition(*SILVER_PARTITIONS).writeStream.format("parquet")
         .partitionBy(*SILVER_PARTITIONS)
         .option("compression", "snappy")
         .option("path", silver_root)

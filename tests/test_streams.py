@@ -27,6 +27,15 @@ def test_a_month_in_many_files_is_one_batch(spark, small_tables):
     assert len(files.glob(spark, f"{base}/checkpoint/commits/[0-9]*")) == 2
 
 
+def test_a_batch_writes_one_file_a_day(spark, small_tables):
+    raws = {feed: raw.repartition(3) for feed, raw in common.raw_feeds(spark, small_tables).items()}
+    base = work_dir(spark, "test-stream-days")
+    catalog._land(raws, f"{base}/bronze", range(1, 2))
+    streams.run_silver_stream(catalog._raw_streams(spark, raws, f"{base}/bronze"), f"{base}/silver", f"{base}/checkpoint")
+    written = files.glob(spark, f"{base}/silver/*/*/*.parquet")
+    assert len(written) == len({f.path.rsplit("/", 1)[0] for f in written}) > 0
+
+
 def test_a_feed_by_month_keeps_its_rows_in_a_folder_a_month(spark, small_tables):
     raw = common.raw_feeds(spark, small_tables)["green"]
     sorted_in = common.by_month(raw)
